@@ -28,6 +28,7 @@ from siteload.operators.parsing import (
     parse_to_map,
 )
 from siteload.operators.relational import (
+    bounded_broadcast,
     deny_tokens,
     enrich_lookup,
     filtered_key_counts,
@@ -36,6 +37,7 @@ from siteload.operators.relational import (
 from siteload.schema import (
     AUDIT_SCHEMA,
     DESCRIPTION_FIELD,
+    KEY_COUNT_SCHEMA,
     PLAIN_INTEGER_FIELDS,
     SENTINEL_FIELD,
     SITE_FIELDS,
@@ -44,7 +46,6 @@ from siteload.schema import (
 )
 from siteload.sinks import (
     append_new_rows,
-    append_rows,
     path_exists_or_empty,
     publish_version,
     remove_own_folder,
@@ -105,12 +106,91 @@ def _first_bad(spark: SparkSession, bad_dir: str, schema) -> str:
     return f"{row['uri']} line {row['line_no']}: {row['reason']}" if row else "unknown record"
 
 
-def _audit_row(spark: SparkSession, audit_id: str, file_name: str, record_count: int) -> DataFrame:
-    return spark.createDataFrame([(audit_id, file_name, int(record_count))], "id string, FileName string, RecordCount bigint").select(
-        "id", "FileName", "RecordCount", F.current_timestamp().alias("LoadTimeStamp")
+@dataclass
+class WrittenLoad:
+    """A load written to its own folder but not yet published."""
+
+    folder: str
+    good_dir: str
+    bad_dir: str
+    quarantine_schema: object
+    lines: int
+    records: int
+    bad: int
+
+    @property
+    def good(self) -> int:
+        return self.records - self.bad
+
+
+def write_load(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, targets: LoadTargets) -> WrittenLoad:
+    """Check and enrich the records of ``lines`` and write them, good and bad apart, in one pass.
+
+    Each file's line 1 is dropped. Line, record and bad-record counts are
+    observed during the write, so validation can never be optimised away and
+    the input is read once.
+    """
+    folder = f"{targets.root}/loads/{uuid.uuid4().hex}"
+    line_stats = Observation("lines")
+    record_stats = Observation("records")
+    observed_lines = lines.observe(line_stats, F.count(F.lit(1)).alias("lines"))
+    checked = check_records(file_records(observed_lines))
+    enriched = enrich_lookup(checked, merge_lookup(parse_lookup(lookup_lines)))
+    observed = enriched.observe(
+        record_stats,
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("is_bad"), 1)).alias("bad"),
+    )
+    site_cols = SITE_FIELDS + [DESCRIPTION_FIELD]
+    good_dir, bad_dir, q_schema = _split_write(spark, observed, site_cols, site_table_schema(), folder)
+    return WrittenLoad(
+        folder,
+        good_dir,
+        bad_dir,
+        q_schema,
+        line_stats.get.get("lines", 0) or 0,
+        record_stats.get.get("records", 0) or 0,
+        record_stats.get.get("bad", 0) or 0,
+    )
+
+
+def publish_load(spark: SparkSession, written: WrittenLoad, deny_lines: DataFrame, targets: LoadTargets) -> DataFrame:
+    """Write the key counts of a written load, then repoint the site and key-count tables.
+
+    The counts are computed from the written site version (one column read
+    back), not from the input, so the lineage is cut at the first write.
+    """
+    site_schema = site_table_schema()
+    written_site = spark.read.schema(site_schema).parquet(written.good_dir)
+    counts = filtered_key_counts(written_site.select("TLD"), deny_tokens(deny_lines))
+    counts_dir = f"{written.folder}/counts"
+    counts.write.parquet(counts_dir)
+    site = publish_version(spark, targets.site_table, written.good_dir, site_schema)
+    publish_version(spark, targets.counts_table, counts_dir, KEY_COUNT_SCHEMA)
+    return site
+
+
+def quarantine_rows(rows: DataFrame, targets: LoadTargets) -> None:
+    """Store bad records (``load_id, FileName`` and the quarantine fields) by load.
+
+    Each load's rows replace that load's partition only, so writing a load's
+    rows again (a replayed batch) leaves one copy.
+    """
+    (
+        rows.select("FileName", *QUARANTINE_FIELDS, "load_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(targets.quarantine_path)
     )
 
 
+def append_audit(spark: SparkSession, rows: DataFrame, targets: LoadTargets) -> None:
+    """Append audit rows (``id, FileName, RecordCount``) stamped now; ids already held are skipped."""
+    stamped = rows.select("id", "FileName", F.col("RecordCount").cast("bigint"), F.current_timestamp().alias("LoadTimeStamp"))
+    append_new_rows(spark, stamped, targets.audit_path)
+
+
 def ingest_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -131,7 +211,7 @@ def ingest_lines(
 
     ``on_error='fail'`` (default) rejects the load on any bad record or lookup
     line without a comma, publishing nothing. ``on_error='quarantine'`` keeps
-    the good records and appends the bad ones, with their reason, to
+    the good records and stores the bad ones, with their reason, under
     ``targets.quarantine_path``. ``audit_id`` makes the audit append
     idempotent (a replay with the same id adds nothing); by default a random
     UUID is used, so every load adds a row. ``require_lines`` fails a load
@@ -145,43 +225,68 @@ def ingest_lines(
             raise LoadError(f"lookup line {reject['line_no']} has no comma: {reject['value']!r}")
 
     load_id = audit_id or str(uuid.uuid4())
-    folder = f"{targets.root}/loads/{uuid.uuid4().hex}"
-    line_stats = Observation("lines")
-    record_stats = Observation("records")
-    observed_lines = lines.observe(line_stats, F.count(F.lit(1)).alias("lines"))
-    checked = check_records(file_records(observed_lines))
-    enriched = enrich_lookup(checked, merge_lookup(parse_lookup(lookup_lines)))
-    observed = enriched.observe(
-        record_stats,
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("is_bad"), 1).otherwise(0)).alias("bad"),
-    )
-    site_schema = site_table_schema()
-    site_cols = SITE_FIELDS + [DESCRIPTION_FIELD]
-    good_dir, bad_dir, q_schema = _split_write(spark, observed, site_cols, site_schema, folder)
-    n_lines = line_stats.get.get("lines", 0) or 0
-    records = record_stats.get.get("records", 0) or 0
-    bad = record_stats.get.get("bad", 0) or 0
-    if require_lines and n_lines == 0:
-        remove_own_folder(spark, folder)
+    written = write_load(spark, lines, lookup_lines, targets)
+    if require_lines and written.lines == 0:
+        remove_own_folder(spark, written.folder)
         raise LoadError(f"no landed file matches {file_name!r}")
-    if on_error == "fail" and bad:
-        first = _first_bad(spark, bad_dir, q_schema)
-        remove_own_folder(spark, folder)
-        raise LoadError(f"{bad} bad record(s) in {file_name}; first: {first}")
-
-    written = spark.read.schema(site_schema).parquet(good_dir)
-    counts = filtered_key_counts(written.select("TLD"), deny_tokens(deny_lines))
-    counts_dir = f"{folder}/counts"
-    counts.write.parquet(counts_dir)
-    site = publish_version(spark, targets.site_table, good_dir, site_schema)
-    publish_version(spark, targets.counts_table, counts_dir, spark.read.parquet(counts_dir).schema)
-    if bad:
-        quarantined = spark.read.schema(q_schema).parquet(bad_dir).select(
-            F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS
+    if on_error == "fail" and written.bad:
+        first = _first_bad(spark, written.bad_dir, written.quarantine_schema)
+        remove_own_folder(spark, written.folder)
+        raise LoadError(f"{written.bad} bad record(s) in {file_name}; first: {first}")
+
+    site = publish_load(spark, written, deny_lines, targets)
+    if written.bad:
+        bad_rows = spark.read.schema(written.quarantine_schema).parquet(written.bad_dir)
+        quarantine_rows(
+            bad_rows.select(F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS),
+            targets,
         )
-        append_rows(quarantined, targets.quarantine_path)
-    append_new_rows(spark, _audit_row(spark, load_id, file_name, records - bad), targets.audit_path)
+    audit = spark.createDataFrame([(load_id, file_name, written.good)], "id string, FileName string, RecordCount bigint")
+    append_audit(spark, audit, targets)
+    return site
+
+
+def ingest_sequence(
+    spark: SparkSession,
+    loads: DataFrame,
+    lines: DataFrame,
+    lookup_lines: DataFrame,
+    deny_lines: DataFrame,
+    targets: LoadTargets,
+) -> DataFrame:
+    """Run one enriched load per row of ``loads`` (``load_id, uri, seq``), in ``seq`` order.
+
+    Every load replaces both tables, so after the sequence they hold the last
+    load's result; loads before it would be replaced at once and are not
+    published. What each load leaves behind is produced for all loads
+    together: one aggregation gives every load's audit count and one write
+    stores every load's bad records. The last load is published first, then
+    all audit rows are appended, keyed by ``load_id`` (a replay adds nothing).
+    A uri without lines loads as an empty file. Returns the site table.
+    """
+    last = loads.orderBy(F.col("seq").desc()).select("uri").first()
+    if last is None:
+        return None
+    written = write_load(spark, lines_of(lines, last["uri"]), lookup_lines, targets)
+    site = publish_load(spark, written, deny_lines, targets)
+
+    load_uris = bounded_broadcast(loads.select("uri").distinct())
+    own_lines = lines.join(load_uris, "uri", "left_semi")
+    checked = check_records(file_records(own_lines))
+    per_file = checked.groupBy("uri").agg(F.count(F.when(~F.col("is_bad"), 1)).alias("good"))
+    bad = checked.where("is_bad").select(*QUARANTINE_FIELDS)
+    quarantine_rows(
+        bad.join(loads.select("uri", "load_id"), "uri").select(
+            "load_id", F.col("uri").alias("FileName"), *QUARANTINE_FIELDS
+        ),
+        targets,
+    )
+    audit = loads.join(per_file, "uri", "left").select(
+        F.col("load_id").alias("id"),
+        F.col("uri").alias("FileName"),
+        F.coalesce("good", F.lit(0)).alias("RecordCount"),
+    )
+    append_audit(spark, audit, targets)
     return site
 
 
@@ -260,7 +365,12 @@ def ingest_plain(
     good_dir, bad_dir, q_schema = _split_write(spark, checked, SITE_FIELDS, schema, folder)
     quarantined = spark.read.schema(q_schema).parquet(bad_dir)
     if quarantined.limit(1).count():
-        append_rows(quarantined, quarantine_path or f"{root}/Quarantine")
+        targets = LoadTargets(root, quarantine_path=quarantine_path)
+        load_id = str(uuid.uuid4())
+        quarantine_rows(
+            quarantined.select(F.lit(load_id).alias("load_id"), F.lit(uri).alias("FileName"), *QUARANTINE_FIELDS),
+            targets,
+        )
     return publish_version(spark, table, good_dir, schema)
 
 

@@ -7,15 +7,12 @@ file, and the small side inputs (lookup, deny tokens) are broadcast only after
 their size is checked.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import (
-    CHECKED_RECORDS_SQL if False else LANDED_LINES_SQL,
+    LANDED_LINES_SQL,
     PARSE_LOOKUP_SQL,
-    apply_schema,
     check_records,
     file_records,
     flatten_tokens,
@@ -247,9 +244,6 @@ def exclusion_impact(lines: DataFrame, deny_lines: DataFrame) -> DataFrame:
 
 # --- whole-file comparison ---------------------------------------------------------
 
-_TWO_64 = Decimal(2) ** 64
-
-
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Order-sensitive content fingerprint per file: line count and two independent hash sums."""
     h1 = F.xxhash64(F.col("line_no"), F.col("value")).cast("decimal(38,0)")
@@ -262,27 +256,24 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 def duplicate_files(lines: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Files identical line for line to at least one other file, with their group's smallest uri.
 
-    Candidates share line count and content fingerprint; each candidate is then
-    verified line by line against its group's smallest uri (a join on line
-    number, never all pairs). A file that fails verification (a fingerprint
-    collision) is regrouped in another round without the failed representative.
+    Files are grouped by line count and two independent content fingerprints;
+    each member of a group is then verified line by line against the group's
+    smallest uri (a join on line number, never all pairs). Members that fail
+    verification (a fingerprint collision) are regrouped without that
+    representative in another round, so the result is exact.
     """
-    prints = _fingerprints(lines)
-    pending = prints
+    pending = _fingerprints(lines)
     results = None
     for _ in range(max_rounds):
-        grouped = pending.withColumn(
-            "_rep", F.min("uri").over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy("lines", "_h1", "_h2", "_maxno"))
-        ) if False else _assign_representatives(pending)
-        candidates = grouped.where(F.col("_size") >= 2).select("uri", "_rep", "lines")
+        candidates = _assign_representatives(pending).where(F.col("_size") >= 2).select("uri", "_rep", "lines")
         if candidates.limit(1).count() == 0:
             break
         verified = _verify_against_representative(lines, candidates)
         matched = verified.where("_same")
-        group_members = matched.select("uri", F.col("_rep").alias("group_uri"), "lines").unionByName(
+        members = matched.select("uri", F.col("_rep").alias("group_uri"), "lines").unionByName(
             matched.select(F.col("_rep").alias("uri"), F.col("_rep").alias("group_uri"), "lines")
         ).distinct()
-        results = group_members if results is None else results.unionByName(group_members)
+        results = members if results is None else results.unionByName(members)
         failed = verified.where(~F.col("_same")).select("uri")
         if failed.limit(1).count() == 0:
             break

@@ -99,3 +99,9 @@ QUARANTINE_SCHEMA = StructType(
         StructField("is_bad", BooleanType(), True),
     ]
 )
+
+# Storage notifications: the event type of a completely written object, the
+# bucket files land in, and the scheme of object addresses.
+FINALIZE_EVENT = "object.finalize"
+LANDING_BUCKET = "rank-landing-01"
+URI_SCHEME = "objstore://"

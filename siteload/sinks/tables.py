@@ -10,6 +10,7 @@ Old versions are kept: the library removes only folders it made in the same
 run (an unpublished version after a rejected load).
 """
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -18,12 +19,18 @@ from pyspark.sql import functions as F
 
 
 def working_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required. A local-mode session without it (a
+    single machine, as in tests) gets a fresh temporary folder, which is then
+    set on the session so every later call uses the same one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="siteload-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
 
 
@@ -102,21 +109,18 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str = "id") -> int:
+def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str = "id") -> None:
     """Append only rows whose ``key`` the history folder does not hold yet.
 
     Makes replays idempotent when ``key`` is derived from what is being
-    replayed. Meant for audit rows, one per load, so the new rows are fixed
-    once on the driver before the append. Returns the number of rows appended.
+    replayed (a load id, a stream batch). Only the key column of the history
+    is read for the check.
     """
     new = df
     if path_exists(spark, path):
         held = spark.read.schema(df.schema).parquet(path).select(key)
-        new = df.join(held, key, "left_anti")
-    rows = new.select(*df.columns).collect()
-    if rows:
-        append_rows(df.sparkSession.createDataFrame(rows, df.schema), path)
-    return len(rows)
+        new = df.join(held, key, "left_anti").select(*df.columns)
+    append_rows(new, path)
 
 
 def path_exists_or_empty(spark: SparkSession, path: str, schema) -> None:

@@ -1,5 +1,6 @@
 """Sources: the landed-line tables and folders of landed text files."""
 
 from siteload.sources.tables import read_table, stream_table
+from siteload.sources.text import list_landed_files, scan_lines, scan_skip_header
 
-__all__ = ["read_table", "stream_table"]
+__all__ = ["list_landed_files", "read_table", "scan_lines", "scan_skip_header", "stream_table"]
