@@ -36,6 +36,6 @@ _ENTRIES = ", ".join(f"'{n}:' || {n}" for n in SITE_FIELDS)
 # Sorted name:value entries of each second-parser row (DuckDB).
 CANONICAL_ROWS_SQL = f"""
 SELECT uri, line_no,
-       array_to_string(list_sort(list_filter([{_ENTRIES}], x -> x IS NOT NULL)), ',') AS row_text
+       array_to_string(list_sort(list_filter([{_ENTRIES}], lambda x: x IS NOT NULL)), ',') AS row_text
 FROM ({LINES_TO_ROWS_SQL})
 """
