@@ -1,21 +1,21 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from siteload.functions.text import (
+    any_bad_integer,
     canonical_text,
     integer_check,
     positional_fields,
     split_fields,
     split_fields_trailing_trimmed,
     strip_one_cr,
-    trim_control,
 )
 
 __all__ = [
+    "any_bad_integer",
     "canonical_text",
     "integer_check",
     "positional_fields",
     "split_fields",
     "split_fields_trailing_trimmed",
     "strip_one_cr",
-    "trim_control",
 ]

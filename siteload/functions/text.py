@@ -7,11 +7,8 @@ stay inside whole-stage code generation; none of them runs Python per row.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters from U+0000 to U+0020, the set Java's String.trim removes.
-_CONTROL_EDGES = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
-
-# An optional sign followed by ASCII digits, nothing else.
-_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+# U+007F, which Spark's cast trims like a control character but the integer rule does not.
+_DELETE = "\x7f"
 
 
 def strip_one_cr(c: Column) -> Column:
@@ -19,11 +16,6 @@ def strip_one_cr(c: Column) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
-def trim_control(c: Column) -> Column:
-    """Trim characters up to U+0020 (spaces, tabs, CR, other controls) from both ends."""
-    return F.regexp_replace(c, _CONTROL_EDGES, "")
-
-
 def split_fields(c: Column) -> Column:
     """Split at every comma, keeping empty fields, also trailing ones.
 
@@ -38,7 +30,7 @@ def split_fields_trailing_trimmed(c: Column) -> Column:
     Trailing commas are removed first; a non-empty line of only commas gives
     an empty array, a blank line gives one empty field.
     """
-    trimmed = F.regexp_replace(c, r",+\z", "")
+    trimmed = F.rtrim(c, F.lit(","))
     return F.when((c != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1)
     )
@@ -55,15 +47,36 @@ def integer_check(c: Column):
     Returns ``(value, valid)``: ``value`` is the bigint of the field trimmed of
     characters up to U+0020, NULL when the field is NULL, empty or invalid;
     ``valid`` is false exactly when the field is non-empty and is not an
-    optional sign and ASCII digits within signed 64 bits.
+    optional sign and ASCII digits within signed 64 bits once trimmed.
+
+    Spark's own cast implements this rule (it trims characters up to U+0020,
+    takes an optional sign and ASCII digits, and rejects decimals, exponents
+    and overflow) except that it also trims U+007F, so a field holding U+007F
+    is refused explicitly. No regular expression runs per field.
     """
-    t = trim_control(c)
-    parsed = F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("bigint"))
+    cast = c.try_cast("bigint")
+    parsed = F.when(~c.contains(_DELETE), cast)
     empty = c.isNull() | (c == F.lit(""))
     valid = empty | parsed.isNotNull()
     return parsed, valid
 
 
+def any_bad_integer(fields: Column, is_integer) -> Column:
+    """Whether a field at a position flagged in ``is_integer`` fails the integer rule.
+
+    ``fields`` is read once, as the argument of a single ``zip_with``.
+    Catalyst copies a projected column into every expression that uses it,
+    for example into a filter pushed below the projection, and a filter
+    shares no common subexpressions; a check naming each field separately
+    would split the line once per field. Positions past ``is_integer`` are
+    not checked.
+    """
+    mask = F.array(*[F.lit(bool(b)) for b in is_integer])
+    # zip_with pads the shorter array with NULL; a surplus field is not checked.
+    flags = F.zip_with(fields, mask, lambda x, m: F.coalesce(m, F.lit(False)) & ~integer_check(x)[1])
+    return F.array_contains(flags, True)
+
+
 def canonical_text(columns) -> Column:
     """Render ``name:value`` for each non-NULL column, sorted as whole strings, joined by commas."""
     entries = F.array(*[F.concat(F.lit(n + ":"), F.col(n)) for n in columns])

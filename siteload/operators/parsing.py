@@ -8,10 +8,11 @@ wherever they stand. Both are pure column expressions: one narrow stage, no
 shuffle, no Python.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteload.functions import (
+    any_bad_integer,
     integer_check,
     positional_fields,
     split_fields,
@@ -122,10 +123,29 @@ def drop_header_rows(df: DataFrame, sentinel: str = SENTINEL_FIELD, column: str
 
 
 def lines_to_rows(lines: DataFrame, names=SITE_FIELDS) -> DataFrame:
-    """Second loader: map parse, twelve columns, header rows dropped by value."""
-    return drop_header_rows(
-        map_to_columns(parse_to_map(lines, names), names), column=SENTINEL_FIELD
-    )
+    """Second loader: header rows dropped by value, map parse, twelve columns.
+
+    The header test runs on the raw line's first comma field, which equals the
+    parsed ``GlobalRank`` whenever that is the sentinel (removing trailing
+    commas never changes a non-empty first field), so no map is built for a
+    dropped line.
+    """
+    return map_to_columns(parse_to_map(drop_header_rows(lines), names), names)
+
+
+def record_fault(fields: Column, names=SITE_FIELDS, integer_fields=MAIN_INTEGER_FIELDS, min_fields: int = MIN_FIELDS):
+    """Why a split record does not fit the schema, or NULL when it fits.
+
+    Bad: fewer than ``min_fields`` fields, or a non-empty integer field that
+    is not an optional sign and ASCII digits within signed 64 bits once
+    trimmed of characters up to U+0020. The first cause found is named.
+    """
+    reasons = [F.when(F.size(fields) < F.lit(min_fields), F.lit(f"fewer than {min_fields} fields"))]
+    for i, n in enumerate(names):
+        if n in integer_fields:
+            _, valid = integer_check(F.get(fields, i))
+            reasons.append(F.when(~valid, F.lit(f"{n} is not a 64-bit integer")))
+    return F.coalesce(*reasons)
 
 
 def check_records(
@@ -136,26 +156,21 @@ def check_records(
 ) -> DataFrame:
     """Parse by position, convert integer columns and flag records that do not fit.
 
-    Bad: fewer than ``min_fields`` fields, or a non-empty integer field that is
-    not an optional sign and ASCII digits within signed 64 bits once trimmed of
-    characters up to U+0020. Returns the input's other columns, ``value``, the
-    typed fields, ``is_bad`` and ``reason`` (NULL for good records).
+    Bad records are defined by ``record_fault``. Returns the input's other
+    columns, ``value``, the typed fields, ``is_bad`` and ``reason`` (NULL for
+    good records). The split line is bound once for the check, so a filter on
+    ``is_bad`` splits each line once.
     """
     keep = [c for c in lines.columns if c != "value"]
     split = lines.select(*keep, "value", split_fields(F.col("value")).alias("_f"))
-    typed, reasons = [], []
-    too_short = F.size("_f") < F.lit(min_fields)
-    reasons.append(F.when(too_short, F.lit(f"fewer than {min_fields} fields")))
+    typed = []
     for i, n in enumerate(names):
         raw = F.get(F.col("_f"), i)
-        if n in integer_fields:
-            value, valid = integer_check(raw)
-            typed.append(value.alias(n))
-            reasons.append(F.when(~valid, F.lit(f"{n} is not a 64-bit integer")))
-        else:
-            typed.append(raw.alias(n))
-    reason = F.coalesce(*reasons)
-    return split.select(*keep, "value", *typed, reason.isNotNull().alias("is_bad"), reason.alias("reason"))
+        typed.append(integer_check(raw)[0].alias(n) if n in integer_fields else raw.alias(n))
+    fields = F.col("_f")
+    is_bad = (F.size(fields) < F.lit(min_fields)) | any_bad_integer(fields, [n in integer_fields for n in names])
+    reason = record_fault(fields, names, integer_fields, min_fields)
+    return split.select(*keep, "value", *typed, is_bad.alias("is_bad"), reason.alias("reason"))
 
 
 def apply_schema(lines: DataFrame, integer_fields=MAIN_INTEGER_FIELDS) -> DataFrame:

@@ -19,13 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from siteload.functions import integer_check
+from siteload.functions import any_bad_integer, integer_check, split_fields_trailing_trimmed
 from siteload.operators.parsing import (
     check_records,
+    drop_header_rows,
     file_records,
     lookup_rejects,
     parse_lookup,
-    parse_to_map,
 )
 from siteload.operators.relational import (
     bounded_broadcast,
@@ -39,7 +39,6 @@ from siteload.schema import (
     DESCRIPTION_FIELD,
     KEY_COUNT_SCHEMA,
     PLAIN_INTEGER_FIELDS,
-    SENTINEL_FIELD,
     SITE_FIELDS,
     site_table_schema,
     typed_site_schema,
@@ -326,27 +325,36 @@ def ingest_pattern(spark, lines, lookup_lines, deny_lines, pattern, targets, on_
 # --- the plain load ----------------------------------------------------------
 
 
+def plain_fault(fields, names=SITE_FIELDS, integer_fields=PLAIN_INTEGER_FIELDS):
+    """Why a second-parser line does not fit, or NULL: only commas, or a bad integer field."""
+    reasons = [F.when(F.size(fields) == F.lit(0), F.lit("line holds only commas"))]
+    for i, n in enumerate(names):
+        if n in integer_fields:
+            _, valid = integer_check(F.get(fields, i))
+            reasons.append(F.when(~valid, F.lit(f"{n} is not a 64-bit integer")))
+    return F.coalesce(*reasons)
+
+
 def check_plain_rows(lines: DataFrame, integer_fields=PLAIN_INTEGER_FIELDS) -> DataFrame:
     """Second-parser rows with header rows dropped, typed, and flagged.
 
-    Every line counts, line 1 included. A line of only commas is bad; a
-    non-empty integer field that is not a signed 64-bit integer is bad.
+    Every line counts, line 1 included. A header row is a line whose first
+    comma field is exactly the sentinel name; removing trailing commas never
+    changes a non-empty first field, so the test runs on the raw line before
+    any parsing. Fields are the trailing-trimmed split bound by position,
+    which is what the name-to-value map holds. A line of only commas is bad;
+    a non-empty integer field that is not a signed 64-bit integer is bad.
     """
-    mapped = parse_to_map(lines.select("uri", "line_no", "value", F.col("value").alias("_line"))).withColumnRenamed(
-        "_line", "value"
-    )
-    kept = mapped.where(~F.try_element_at("fields", F.lit(SENTINEL_FIELD)).eqNullSafe(F.lit(SENTINEL_FIELD)))
-    typed, reasons = [], [F.when(F.size("fields") == 0, F.lit("line holds only commas"))]
-    for n in SITE_FIELDS:
-        raw = F.try_element_at("fields", F.lit(n))
-        if n in integer_fields:
-            value, valid = integer_check(raw)
-            typed.append(value.alias(n))
-            reasons.append(F.when(~valid, F.lit(f"{n} is not a 64-bit integer")))
-        else:
-            typed.append(raw.alias(n))
-    reason = F.coalesce(*reasons)
-    return kept.select("uri", "line_no", "value", *typed, reason.isNotNull().alias("is_bad"), reason.alias("reason"))
+    kept = drop_header_rows(lines.select("uri", "line_no", "value"))
+    split = kept.select("uri", "line_no", "value", split_fields_trailing_trimmed(F.col("value")).alias("_f"))
+    typed = []
+    for i, n in enumerate(SITE_FIELDS):
+        raw = F.get(F.col("_f"), i)
+        typed.append(integer_check(raw)[0].alias(n) if n in integer_fields else raw.alias(n))
+    fields = F.col("_f")
+    is_bad = (F.size(fields) == F.lit(0)) | any_bad_integer(fields, [n in integer_fields for n in SITE_FIELDS])
+    reason = plain_fault(fields, SITE_FIELDS, integer_fields)
+    return split.select("uri", "line_no", "value", *typed, is_bad.alias("is_bad"), reason.alias("reason"))
 
 
 def ingest_plain(
