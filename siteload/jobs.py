@@ -26,7 +26,14 @@ from siteload.operators import relational as rel_ops
 from siteload.plans import ingest as ingest_ops
 from siteload.plans import notifications as note_ops
 from siteload.plans import reports as report_ops
-from siteload.schema import KEY_FIELD, LANDING_BUCKET, URI_SCHEME
+from siteload.schema import (
+    DEFAULT_DESCRIPTION,
+    DESCRIPTION_FIELD,
+    KEY_FIELD,
+    LANDING_BUCKET,
+    SITE_FIELDS,
+    URI_SCHEME,
+)
 from siteload.sinks import fresh_folder, read_history
 from siteload.sources import read_table, stream_table
 from siteload.streaming import arrivals as stream_ops
@@ -171,6 +178,68 @@ def key_audit_rows(spark, tables_dir):
     return audit_ops.key_audit_rows(rows)
 
 
+# --- reference SQL of the loads (DuckDB) ----------------------------------------------
+
+# The landed file a load job picks: most lines, ties by uri; and the runner-up.
+LARGEST_FILE_SQL = "SELECT uri FROM rank_lines GROUP BY uri ORDER BY count(*) DESC, uri LIMIT 1"
+SECOND_FILE_SQL = "SELECT uri FROM rank_lines GROUP BY uri ORDER BY count(*) DESC, uri LIMIT 1 OFFSET 1"
+
+_SITE_COLUMNS = ", ".join(f"r.{n}" for n in SITE_FIELDS)
+
+
+def _enriched_rows_sql(uri_condition: str) -> str:
+    """Site rows an enriched load publishes for the files meeting ``uri_condition`` (on ``r.uri``)."""
+    return f"""
+WITH r AS ({parse_ops.TYPED_RECORDS_SQL}), m AS ({rel_ops.MERGE_LOOKUP_SQL})
+SELECT {_SITE_COLUMNS}, coalesce(m.value, '{DEFAULT_DESCRIPTION}') AS {DESCRIPTION_FIELD}
+FROM r LEFT JOIN m ON r.TLD = m.key
+WHERE NOT r.is_bad AND {uri_condition}
+"""
+
+
+# Site table after loading the largest file.
+INGEST_ENRICHED_SQL = _enriched_rows_sql(f"r.uri = ({LARGEST_FILE_SQL})")
+
+# Site table after loading the runner-up, then the largest file replacing it.
+SINK_REPLACE_TABLE_SQL = INGEST_ENRICHED_SQL
+
+# Site table after the runner-up's load and a strict load of the largest file,
+# which is rejected when the lookup or that file holds a bad line.
+INGEST_STRICT_SQL = _enriched_rows_sql(
+    f"""r.uri = (SELECT CASE WHEN EXISTS ({parse_ops.LOOKUP_REJECTS_SQL})
+                            OR EXISTS (SELECT 1 FROM ({parse_ops.TYPED_RECORDS_SQL}) t
+                                       WHERE t.is_bad AND t.uri = ({LARGEST_FILE_SQL}))
+                       THEN ({SECOND_FILE_SQL}) ELSE ({LARGEST_FILE_SQL}) END)"""
+)
+
+# Site table after loading every file of the landing bucket's dated folders as one batch.
+INGEST_PATTERN_SQL = _enriched_rows_sql(f"regexp_full_match(r.uri, '{ingest_ops.pattern_regex(LANDING_PATTERN)}')")
+
+_PLAIN_ROWS_OF_LARGEST = parse_ops.PLAIN_ROWS_SQL.format(
+    lines=f"(SELECT * FROM ({parse_ops.LANDED_LINES_SQL}) WHERE uri = ({LARGEST_FILE_SQL}))"
+)
+
+# Table of a plain load of the largest file.
+INGEST_PLAIN_SQL = f"SELECT {', '.join(SITE_FIELDS)} FROM ({_PLAIN_ROWS_OF_LARGEST}) WHERE NOT is_bad"
+
+# Row count of that table.
+QUERY_LOADED_TABLE_SQL = f"SELECT count(*) AS n FROM ({INGEST_PLAIN_SQL})"
+
+# Files a load stream must process.
+STREAM_FILE_ARRIVALS_SQL = note_ops.ANNOUNCED_FILES_SQL
+
+# Key counts left by the load stream: those of the last announced file that is not a folder.
+STREAM_FINAL_KEY_COUNTS_SQL = f"""
+WITH last AS (SELECT uri FROM ({note_ops.FINALIZES_SQL}) WHERE NOT suffix(uri, '/')
+              ORDER BY received_at DESC, event_id DESC LIMIT 1),
+r AS ({parse_ops.CHECKED_RECORDS_SQL})
+SELECT TLD, count(*) AS "Count" FROM r
+WHERE NOT is_bad AND uri = (SELECT uri FROM last)
+  AND TLD NOT IN (SELECT DISTINCT token FROM ({parse_ops.FLATTEN_TOKENS_SQL}))
+GROUP BY TLD
+"""
+
+
 # --- loads and sinks --------------------------------------------------------------------------
 
 

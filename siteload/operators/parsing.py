@@ -22,6 +22,7 @@ from siteload.functions import (
 from siteload.schema import (
     MAIN_INTEGER_FIELDS,
     MIN_FIELDS,
+    PLAIN_INTEGER_FIELDS,
     SENTINEL_FIELD,
     SITE_FIELDS,
 )
@@ -59,6 +60,16 @@ LINES_TO_ROWS_SQL = f"""
 SELECT * FROM ({MAP_TO_COLUMNS_SQL}) WHERE GlobalRank IS DISTINCT FROM 'GlobalRank'
 """
 
+# Every line as the second parser's name-to-value map.
+PARSE_TO_MAP_SQL = f"""
+WITH lines AS ({LANDED_LINES_SQL}),
+m AS (SELECT uri, line_no, {_TRAILING_TRIMMED_SQL} AS a FROM lines)
+SELECT uri, line_no,
+       map_from_entries(list_transform(range(1, least(len(a), {len(SITE_FIELDS)}) + 1),
+                                       lambda i: {{'k': {[n for n in SITE_FIELDS]}[i], 'v': a[i]}})) AS fields
+FROM m
+"""
+
 # Lines whose first comma field is not exactly the header name.
 DROP_HEADER_ROWS_SQL = f"""
 WITH lines AS ({LANDED_LINES_SQL})
@@ -193,6 +204,64 @@ def bad_records(lines: DataFrame) -> DataFrame:
     )
 
 
+# --- reference SQL of the record check (DuckDB) ------------------------------
+
+_TRIMMED_SQL = "regexp_replace({v}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _int_ok_sql(v: str) -> str:
+    t = _TRIMMED_SQL.format(v=v)
+    return f"({v} IS NULL OR {v} = '' OR (regexp_full_match({t}, '[+-]?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL))"
+
+
+def _int_value_sql(v: str) -> str:
+    t = _TRIMMED_SQL.format(v=v)
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+def _typed_columns_sql(integer_fields) -> str:
+    return ", ".join(
+        (_int_value_sql(f"a[{i + 1}]") if n in integer_fields else f"a[{i + 1}]") + f" AS {n}"
+        for i, n in enumerate(SITE_FIELDS)
+    )
+
+
+def _fault_sql(integer_fields, first: str) -> str:
+    causes = [first] + [
+        f"CASE WHEN NOT {_int_ok_sql(f'a[{i + 1}]')} THEN '{n} is not a 64-bit integer' END"
+        for i, n in enumerate(SITE_FIELDS)
+        if n in integer_fields
+    ]
+    return "coalesce(" + ", ".join(causes) + ")"
+
+
+# Records of the main load (line 1 of each file dropped), typed, with the first fault.
+TYPED_RECORDS_SQL = f"""
+WITH lines AS ({LANDED_LINES_SQL}),
+p AS (SELECT uri, line_no, value, string_split(value, ',') AS a FROM lines WHERE line_no <> 1),
+f AS (SELECT *, {_fault_sql(MAIN_INTEGER_FIELDS, f"CASE WHEN len(a) < {MIN_FIELDS} THEN 'fewer than {MIN_FIELDS} fields' END")} AS reason
+      FROM p)
+SELECT uri, line_no, value, {_typed_columns_sql(MAIN_INTEGER_FIELDS)}, reason IS NOT NULL AS is_bad, reason FROM f
+"""
+
+# Key and validity of every record of the main load.
+CHECKED_RECORDS_SQL = f"SELECT uri, line_no, value, TLD, is_bad FROM ({TYPED_RECORDS_SQL})"
+
+# Every record typed and flagged.
+APPLY_SCHEMA_SQL = f"SELECT uri, line_no, {', '.join(SITE_FIELDS)}, is_bad, reason FROM ({TYPED_RECORDS_SQL})"
+
+# Every bad record with its line and first fault.
+QUARANTINE_REPORT_SQL = f"SELECT uri, line_no, value, reason FROM ({TYPED_RECORDS_SQL}) WHERE is_bad"
+
+# Rows of the plain load over a set of lines given as a view or subquery named {lines}.
+PLAIN_ROWS_SQL = f"""
+WITH p AS (SELECT uri, line_no, value, {_TRAILING_TRIMMED_SQL} AS a FROM {{lines}}
+           WHERE split_part(value, ',', 1) <> '{SENTINEL_FIELD}'),
+f AS (SELECT *, {_fault_sql(PLAIN_INTEGER_FIELDS, "CASE WHEN len(a) = 0 THEN 'line holds only commas' END")} AS reason FROM p)
+SELECT uri, line_no, {_typed_columns_sql(PLAIN_INTEGER_FIELDS)}, reason IS NOT NULL AS is_bad FROM f
+"""
+
+
 # --- lookup and deny-list files -------------------------------------------
 
 # Lookup lines with a comma as key (before the first comma) and value (up to the second).

@@ -11,7 +11,7 @@ combined before the shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteload.operators.parsing import check_records
+from siteload.operators.parsing import CHECKED_RECORDS_SQL, check_records
 from siteload.schema import FINALIZE_EVENT, LANDING_BUCKET, URI_SCHEME
 
 
@@ -45,6 +45,18 @@ def finalize_events(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFr
     )
 
 
+# Distinct finalize notifications of the landing bucket (DuckDB).
+FINALIZES_SQL = f"""
+SELECT DISTINCT event_id, '{URI_SCHEME}' || data.bucket || '/' || data.name AS uri,
+       context.timestamp AS event_time, received_at, data.generation AS generation
+FROM arrivals
+WHERE context.event_type = '{FINALIZE_EVENT}' AND data.bucket = '{LANDING_BUCKET}' AND data.name IS NOT NULL
+"""
+
+# The announced files, one row per finalize event.
+ANNOUNCED_FILES_SQL = f"SELECT event_id, uri, received_at FROM ({FINALIZES_SQL})"
+
+
 def redelivered_notifications(arrivals: DataFrame) -> DataFrame:
     """Event ids delivered two or more times, with their delivery count and receive times."""
     return (
@@ -59,6 +71,13 @@ def redelivered_notifications(arrivals: DataFrame) -> DataFrame:
     )
 
 
+REDELIVERED_NOTIFICATIONS_SQL = """
+SELECT event_id, count(*) AS deliveries, any_value(context.event_type) AS event_type,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM arrivals GROUP BY event_id HAVING count(*) >= 2
+"""
+
+
 def overwritten_objects(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Landing objects finalized by two or more distinct events (rewritten in place)."""
     return (
@@ -74,6 +93,13 @@ def overwritten_objects(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> Da
     )
 
 
+OVERWRITTEN_OBJECTS_SQL = f"""
+SELECT uri, count(*) AS finalizations, count(DISTINCT generation) AS generations,
+       max(generation) AS last_generation, max(received_at) AS last_received
+FROM ({FINALIZES_SQL}) GROUP BY uri HAVING count(*) >= 2
+"""
+
+
 def ignored_notifications(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Distinct notifications that start no load, counted by event type, bucket and missing name."""
     return (
@@ -87,6 +113,16 @@ def ignored_notifications(arrivals: DataFrame, bucket: str = LANDING_BUCKET) ->
     )
 
 
+IGNORED_NOTIFICATIONS_SQL = f"""
+SELECT context.event_type AS event_type, data.bucket AS bucket, data.name IS NULL AS name_missing,
+       count(DISTINCT event_id) AS events
+FROM arrivals
+WHERE NOT coalesce(context.event_type = '{FINALIZE_EVENT}' AND data.bucket = '{LANDING_BUCKET}'
+                   AND data.name IS NOT NULL, false)
+GROUP BY ALL
+"""
+
+
 def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Per finalize: its delay and whether an earlier-received finalize has a later event time.
 
@@ -116,6 +152,19 @@ def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> Da
     )
 
 
+NOTIFICATION_DELAYS_SQL = f"""
+WITH f AS ({FINALIZES_SQL}),
+per_time AS (SELECT received_at, max(event_time) AS latest FROM f GROUP BY received_at),
+prior AS (SELECT received_at,
+                 max(latest) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+          FROM per_time)
+SELECT f.event_id, f.uri, f.event_time, f.received_at,
+       (epoch_us(f.received_at) - epoch_us(f.event_time)) / 1e6 AS delay_seconds,
+       coalesce(prior.before > f.event_time, false) AS out_of_order
+FROM f JOIN prior USING (received_at)
+"""
+
+
 def announcement_gaps(arrivals: DataFrame, lines: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Every uri with lines or a finalize: whether it has lines and how many finalizes announce it."""
     landed = lines.groupBy("uri").agg(F.lit(True).alias("has_lines"))
@@ -127,6 +176,14 @@ def announcement_gaps(arrivals: DataFrame, lines: DataFrame, bucket: str = LANDI
     )
 
 
+ANNOUNCEMENT_GAPS_SQL = f"""
+WITH l AS (SELECT DISTINCT uri FROM rank_lines),
+a AS (SELECT uri, count(*) AS finalizes FROM ({FINALIZES_SQL}) GROUP BY uri)
+SELECT coalesce(l.uri, a.uri) AS uri, l.uri IS NOT NULL AS has_lines, coalesce(a.finalizes, 0) AS finalizes
+FROM l FULL JOIN a ON l.uri = a.uri
+"""
+
+
 def good_bad_per_file(lines: DataFrame) -> DataFrame:
     """Good and bad record counts per uri (each file's line 1 is not a record)."""
     checked = check_records(lines.where(F.col("line_no") != F.lit(1))).select("uri", "is_bad")
@@ -154,3 +211,13 @@ def daily_load_volume(arrivals: DataFrame, lines: DataFrame, bucket: str = LANDI
         F.coalesce(F.sum("good"), F.lit(0)).cast("bigint").alias("good"),
         F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("bad"),
     )
+
+
+DAILY_LOAD_VOLUME_SQL = f"""
+WITH f AS ({FINALIZES_SQL}),
+g AS (SELECT uri, count(*) FILTER (WHERE NOT is_bad) AS good, count(*) FILTER (WHERE is_bad) AS bad
+      FROM ({CHECKED_RECORDS_SQL}) GROUP BY uri)
+SELECT CAST(timezone('UTC', f.event_time) AS DATE) AS day, count(*) AS files,
+       coalesce(sum(g.good), 0)::BIGINT AS good, coalesce(sum(g.bad), 0)::BIGINT AS bad
+FROM f LEFT JOIN g USING (uri) GROUP BY day
+"""

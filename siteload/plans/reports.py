@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import (
+    FLATTEN_TOKENS_SQL,
     LANDED_LINES_SQL,
     PARSE_LOOKUP_SQL,
     check_records,
@@ -22,7 +23,6 @@ from siteload.operators.parsing import (
 from siteload.functions import split_fields, split_fields_trailing_trimmed
 from siteload.operators.relational import (
     CHECKED_RECORDS_SQL,
-    FILTERED_KEY_COUNTS_SQL,
     _TOKENS_SQL,
     bounded_broadcast,
     count_by_key,
@@ -197,6 +197,19 @@ def parser_disagreement(lines: DataFrame, names=SITE_FIELDS) -> DataFrame:
     return parsed.select("uri", "line_no", total.cast("int").alias("differing")).where(F.col("differing") > 0)
 
 
+_DIFFERS = " + ".join(f"(p[{i}] IS DISTINCT FROM m[{i}])::INTEGER" for i in range(1, len(SITE_FIELDS) + 1))
+
+# Lines whose positional and map parses differ, with the number of differing fields.
+PARSER_DISAGREEMENT_SQL = f"""
+WITH lines AS ({LANDED_LINES_SQL}),
+x AS (SELECT uri, line_no, string_split(value, ',') AS p,
+             CASE WHEN value <> '' AND regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+                  ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS m
+      FROM lines)
+SELECT uri, line_no, CAST({_DIFFERS} AS INTEGER) AS differing FROM x WHERE {_DIFFERS} > 0
+"""
+
+
 # --- lookup and deny-list reports -------------------------------------------------
 
 
@@ -209,6 +222,15 @@ def lookup_misses(lines: DataFrame, lookup_lines: DataFrame) -> DataFrame:
     return per_file.groupBy(KEY_FIELD).agg(F.sum("n").alias("records"), F.count("uri").alias("files"))
 
 
+# Keys of good records missing from the merged lookup, with records and files.
+LOOKUP_MISSES_SQL = f"""
+WITH r AS ({CHECKED_RECORDS_SQL}), k AS (SELECT DISTINCT key FROM ({PARSE_LOOKUP_SQL}))
+SELECT TLD, count(*) AS records, count(DISTINCT uri) AS files
+FROM r WHERE NOT is_bad AND TLD NOT IN (SELECT key FROM k)
+GROUP BY TLD
+"""
+
+
 def lookup_conflicts(lookup_lines: DataFrame) -> DataFrame:
     """Keys defined on two or more lookup lines, with the winning (last) value."""
     return (
@@ -242,6 +264,14 @@ def exclusion_impact(lines: DataFrame, deny_lines: DataFrame) -> DataFrame:
     )
 
 
+# Per distinct deny token: its token rows and the good records it removes.
+EXCLUSION_IMPACT_SQL = f"""
+WITH t AS (SELECT token, count(*) AS occurrences FROM ({FLATTEN_TOKENS_SQL}) GROUP BY token),
+r AS (SELECT TLD FROM ({CHECKED_RECORDS_SQL}) WHERE NOT is_bad)
+SELECT t.token, t.occurrences, (SELECT count(*) FROM r WHERE r.TLD = t.token) AS removed FROM t
+"""
+
+
 # --- whole-file comparison ---------------------------------------------------------
 
 def _fingerprints(lines: DataFrame) -> DataFrame:

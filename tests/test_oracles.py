@@ -6,7 +6,7 @@ import pytest
 
 from siteload import jobs
 from siteload.operators import audit, parsing, relational
-from siteload.plans import reports
+from siteload.plans import notifications, reports
 from tests.compare import duck, rows_of, same_multiset
 
 CASES = {
@@ -32,6 +32,26 @@ CASES = {
     "header_anomalies": (jobs.header_anomalies, reports.HEADER_ANOMALIES_SQL),
     "lookup_conflicts": (jobs.lookup_conflicts, reports.LOOKUP_CONFLICTS_SQL),
     "duplicate_files": (jobs.duplicate_files, reports.DUPLICATE_FILES_SQL),
+    "parse_to_map": (jobs.parse_to_map, parsing.PARSE_TO_MAP_SQL),
+    "apply_schema": (jobs.apply_schema, parsing.APPLY_SCHEMA_SQL),
+    "quarantine_report": (jobs.quarantine_report, parsing.QUARANTINE_REPORT_SQL),
+    "parser_disagreement": (jobs.parser_disagreement, reports.PARSER_DISAGREEMENT_SQL),
+    "lookup_misses": (jobs.lookup_misses, reports.LOOKUP_MISSES_SQL),
+    "exclusion_impact": (jobs.exclusion_impact, reports.EXCLUSION_IMPACT_SQL),
+    "redelivered_notifications": (jobs.redelivered_notifications, notifications.REDELIVERED_NOTIFICATIONS_SQL),
+    "overwritten_objects": (jobs.overwritten_objects, notifications.OVERWRITTEN_OBJECTS_SQL),
+    "ignored_notifications": (jobs.ignored_notifications, notifications.IGNORED_NOTIFICATIONS_SQL),
+    "notification_delays": (jobs.notification_delays, notifications.NOTIFICATION_DELAYS_SQL),
+    "announcement_gaps": (jobs.announcement_gaps, notifications.ANNOUNCEMENT_GAPS_SQL),
+    "daily_load_volume": (jobs.daily_load_volume, notifications.DAILY_LOAD_VOLUME_SQL),
+    "ingest_enriched": (jobs.ingest_enriched, jobs.INGEST_ENRICHED_SQL),
+    "ingest_strict": (jobs.ingest_strict, jobs.INGEST_STRICT_SQL),
+    "ingest_pattern": (jobs.ingest_pattern, jobs.INGEST_PATTERN_SQL),
+    "ingest_plain": (jobs.ingest_plain, jobs.INGEST_PLAIN_SQL),
+    "query_loaded_table": (jobs.query_loaded_table, jobs.QUERY_LOADED_TABLE_SQL),
+    "sink_replace_table": (jobs.sink_replace_table, jobs.SINK_REPLACE_TABLE_SQL),
+    "stream_file_arrivals": (jobs.stream_file_arrivals, jobs.STREAM_FILE_ARRIVALS_SQL),
+    "stream_final_key_counts": (jobs.stream_final_key_counts, jobs.STREAM_FINAL_KEY_COUNTS_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TEST_SCALES", "odd,sf0.01").split(",") if s]
