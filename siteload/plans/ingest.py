@@ -102,7 +102,10 @@ def _split_write(spark: SparkSession, checked: DataFrame, good_cols, good_schema
 
 def _first_bad(spark: SparkSession, bad_dir: str, schema) -> str:
     row = spark.read.schema(schema).parquet(bad_dir).orderBy("uri", "line_no").first()
-    return f"{row['uri']} line {row['line_no']}: {row['reason']}" if row else "unknown record"
+    if row is None:
+        return "unknown record"
+    text = row["value"] if len(row["value"]) <= 200 else row["value"][:200] + "..."
+    return f"{row['uri']} line {row['line_no']} ({row['reason']}): {text!r}"
 
 
 @dataclass
