@@ -3,6 +3,7 @@
 from siteload.functions.text import (
     any_bad_integer,
     canonical_text,
+    count_differing,
     integer_check,
     positional_fields,
     split_fields,
@@ -13,6 +14,7 @@ from siteload.functions.text import (
 __all__ = [
     "any_bad_integer",
     "canonical_text",
+    "count_differing",
     "integer_check",
     "positional_fields",
     "split_fields",

@@ -78,7 +78,21 @@ def any_bad_integer(fields: Column, is_integer) -> Column:
 
 
 def canonical_text(columns) -> Column:
-    """Render ``name:value`` for each non-NULL column, sorted as whole strings, joined by commas."""
+    """Render ``name:value`` for each non-NULL column, sorted as whole strings, joined by commas.
+
+    ``sort_array`` orders strings by their UTF-8 bytes, which is code point
+    order, and ``array_join`` skips the NULL entries of NULL columns. No
+    lambda is involved, so the columns stay shared subexpressions.
+    """
     entries = F.array(*[F.concat(F.lit(n + ":"), F.col(n)) for n in columns])
-    kept = F.filter(entries, lambda e: e.isNotNull())
-    return F.array_join(F.array_sort(kept), ",")
+    return F.array_join(F.sort_array(entries), ",")
+
+
+def count_differing(left: Column, right: Column, n: int) -> Column:
+    """How many of the first ``n`` positions of two arrays hold different values.
+
+    A missing element is NULL; NULL differs from '' and equals NULL. Each
+    array is read once, as an argument of a single ``zip_with``.
+    """
+    pairs = F.zip_with(F.slice(left, 1, n), F.slice(right, 1, n), lambda x, y: (~x.eqNullSafe(y)).cast("int"))
+    return F.aggregate(pairs, F.lit(0), lambda acc, d: acc + d)

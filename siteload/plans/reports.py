@@ -20,7 +20,7 @@ from siteload.operators.parsing import (
     good_records,
     parse_lookup,
 )
-from siteload.functions import split_fields, split_fields_trailing_trimmed
+from siteload.functions import count_differing, split_fields, split_fields_trailing_trimmed
 from siteload.operators.relational import (
     CHECKED_RECORDS_SQL,
     _TOKENS_SQL,
@@ -188,13 +188,8 @@ def parser_disagreement(lines: DataFrame, names=SITE_FIELDS) -> DataFrame:
     parsed = lines.select(
         "uri", "line_no", split_fields(F.col("value")).alias("_p"), split_fields_trailing_trimmed(F.col("value")).alias("_m")
     )
-    diffs = [
-        F.when(~F.get(F.col("_p"), i).eqNullSafe(F.get(F.col("_m"), i)), 1).otherwise(0) for i in range(len(names))
-    ]
-    total = diffs[0]
-    for d in diffs[1:]:
-        total = total + d
-    return parsed.select("uri", "line_no", total.cast("int").alias("differing")).where(F.col("differing") > 0)
+    differing = count_differing(F.col("_p"), F.col("_m"), len(names))
+    return parsed.select("uri", "line_no", differing.cast("int").alias("differing")).where(F.col("differing") > 0)
 
 
 _DIFFERS = " + ".join(f"(p[{i}] IS DISTINCT FROM m[{i}])::INTEGER" for i in range(1, len(SITE_FIELDS) + 1))
