@@ -408,6 +408,10 @@ def exclusion_impact(spark, tables_dir):
     return report_ops.exclusion_impact(lines(spark, tables_dir), deny_lines(spark, tables_dir))
 
 
+def rank_movement(spark, tables_dir):
+    return report_ops.rank_movement(lines(spark, tables_dir))
+
+
 def duplicate_files(spark, tables_dir):
     return report_ops.duplicate_files(read_table(spark, tables_dir, "rank_lines"))
 
@@ -444,3 +448,7 @@ def announcement_gaps(spark, tables_dir):
 
 def daily_load_volume(spark, tables_dir):
     return note_ops.daily_load_volume(arrivals(spark, tables_dir), lines(spark, tables_dir))
+
+
+def notified_size_check(spark, tables_dir):
+    return note_ops.notified_size_check(arrivals(spark, tables_dir), read_table(spark, tables_dir, "rank_lines"))

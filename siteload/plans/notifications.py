@@ -184,6 +184,43 @@ FROM l FULL JOIN a ON l.uri = a.uri
 """
 
 
+def notified_size_check(arrivals: DataFrame, rank_lines: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """Per finalize, the object size it announced against the bytes of the file's landed lines.
+
+    ``landed_bytes`` is the UTF-8 length of every line of the uri, as stored
+    (a Windows line end included), plus one line feed per line; 0 when the
+    uri has no lines. ``matches`` is false for a rewritten object's earlier
+    version, a truncated delivery or an announced object that never landed.
+    Sizes are aggregated per file first, so one small row per file meets one
+    row per event.
+    """
+    sizes = rank_lines.groupBy("uri").agg(F.sum(F.octet_length("value") + F.lit(1)).alias("landed_bytes"))
+    events = distinct_events(arrivals.where(is_finalize(bucket))).select(
+        "event_id",
+        object_uri(F.col("data.bucket"), F.col("data.name")).alias("uri"),
+        F.col("data.generation").alias("generation"),
+        F.col("data.size").alias("notified_bytes"),
+    )
+    joined = events.join(sizes, "uri", "left")
+    landed = F.coalesce(F.col("landed_bytes"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "event_id", "uri", "generation", "notified_bytes", landed.alias("landed_bytes"),
+        F.coalesce(F.col("notified_bytes") == landed, F.lit(False)).alias("matches"),
+    )
+
+
+NOTIFIED_SIZE_CHECK_SQL = f"""
+WITH f AS (SELECT DISTINCT event_id, '{URI_SCHEME}' || data.bucket || '/' || data.name AS uri,
+                  data.generation AS generation, data.size AS notified_bytes
+           FROM arrivals
+           WHERE context.event_type = '{FINALIZE_EVENT}' AND data.bucket = '{LANDING_BUCKET}' AND data.name IS NOT NULL),
+s AS (SELECT uri, sum(strlen(value) + 1) AS landed_bytes FROM rank_lines GROUP BY uri)
+SELECT f.event_id, f.uri, f.generation, f.notified_bytes, coalesce(s.landed_bytes, 0)::BIGINT AS landed_bytes,
+       coalesce(f.notified_bytes = coalesce(s.landed_bytes, 0), false) AS matches
+FROM f LEFT JOIN s USING (uri)
+"""
+
+
 def good_bad_per_file(lines: DataFrame) -> DataFrame:
     """Good and bad record counts per uri (each file's line 1 is not a record)."""
     checked = check_records(lines.where(F.col("line_no") != F.lit(1))).select("uri", "is_bad")

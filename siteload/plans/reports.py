@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from siteload.operators.parsing import (
     FLATTEN_TOKENS_SQL,
     LANDED_LINES_SQL,
+    TYPED_RECORDS_SQL,
     PARSE_LOOKUP_SQL,
     check_records,
     file_records,
@@ -139,6 +140,43 @@ SELECT uri, good AS site_rows, good AS audit_count, good - excluded AS counted,
 """
 
 
+def rank_movement(lines: DataFrame) -> DataFrame:
+    """Per file, how its good records moved against the previous period.
+
+    ``new_entries`` have all four previous-period fields empty; ``rose``,
+    ``fell`` and ``unchanged`` compare ``PrevGlobalRank`` with
+    ``GlobalRank`` (a smaller rank is better) where both are present;
+    ``unranked`` are the rest. The five counts sum to ``records``. Ranks are
+    only compared, never subtracted, so extreme values cannot overflow.
+    """
+    good = good_records(lines)
+    prev = ["PrevGlobalRank", "PrevTldRank", "PrevRefSubNets", "PrevRefIPs"]
+    new = F.coalesce(*[F.col(c) for c in prev]).isNull()
+    both = ~new & F.col("GlobalRank").isNotNull() & F.col("PrevGlobalRank").isNotNull()
+    return good.groupBy("uri").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(new, 1)).alias("new_entries"),
+        F.count(F.when(both & (F.col("PrevGlobalRank") > F.col("GlobalRank")), 1)).alias("rose"),
+        F.count(F.when(both & (F.col("PrevGlobalRank") < F.col("GlobalRank")), 1)).alias("fell"),
+        F.count(F.when(both & (F.col("PrevGlobalRank") == F.col("GlobalRank")), 1)).alias("unchanged"),
+        F.count(F.when(~new & ~both, 1)).alias("unranked"),
+    )
+
+
+RANK_MOVEMENT_SQL = f"""
+WITH g AS (SELECT * FROM ({TYPED_RECORDS_SQL}) WHERE NOT is_bad),
+c AS (SELECT uri, GlobalRank AS r, PrevGlobalRank AS p,
+             coalesce(PrevGlobalRank, PrevTldRank, PrevRefSubNets, PrevRefIPs) IS NULL AS is_new FROM g)
+SELECT uri, count(*) AS records,
+       count(*) FILTER (WHERE is_new) AS new_entries,
+       count(*) FILTER (WHERE NOT is_new AND p > r) AS rose,
+       count(*) FILTER (WHERE NOT is_new AND p < r) AS fell,
+       count(*) FILTER (WHERE NOT is_new AND p = r) AS unchanged,
+       count(*) FILTER (WHERE NOT is_new AND (p IS NULL OR r IS NULL)) AS unranked
+FROM c GROUP BY uri
+"""
+
+
 # --- line-level checks -----------------------------------------------------------
 
 

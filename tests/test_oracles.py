@@ -52,6 +52,8 @@ CASES = {
     "sink_replace_table": (jobs.sink_replace_table, jobs.SINK_REPLACE_TABLE_SQL),
     "stream_file_arrivals": (jobs.stream_file_arrivals, jobs.STREAM_FILE_ARRIVALS_SQL),
     "stream_final_key_counts": (jobs.stream_final_key_counts, jobs.STREAM_FINAL_KEY_COUNTS_SQL),
+    "rank_movement": (jobs.rank_movement, reports.RANK_MOVEMENT_SQL),
+    "notified_size_check": (jobs.notified_size_check, notifications.NOTIFIED_SIZE_CHECK_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TEST_SCALES", "odd,sf0.01").split(",") if s]
