@@ -302,15 +302,17 @@ def sink_replace_table(spark, tables_dir):
 
 
 def sink_append_audit(spark, tables_dir):
-    """Load every landed file in uri order and the first one again; one audit row per load."""
+    """Load every landed file in uri order and the first one again; one audit row per load.
+
+    The load order is a sort key, ``(0, uri)`` for the pass over all files and
+    ``(1, uri)`` for the repeated first file, so no window numbers the files.
+    """
     targets = _targets(spark, "append-audit")
     uris = lines(spark, tables_dir).select("uri").distinct()
-    order = F.row_number().over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.orderBy("uri"))
-    numbered = uris.select("uri", order.alias("n"))
-    again = numbered.where(F.col("n") == F.lit(1)).select("uri", F.lit(1 << 40).cast("bigint").alias("n"))
-    loads = numbered.unionByName(again).select(
-        F.expr("uuid()").alias("load_id"), "uri", F.col("n").alias("seq")
-    )
+    again = uris.agg(F.min("uri").alias("uri")).where(F.col("uri").isNotNull())
+    loads = uris.select("uri", F.struct(F.lit(0).alias("round"), F.col("uri").alias("uri")).alias("seq")).unionByName(
+        again.select("uri", F.struct(F.lit(1).alias("round"), F.col("uri").alias("uri")).alias("seq"))
+    ).select(F.expr("uuid()").alias("load_id"), "uri", "seq")
     staged = f"{targets.root}/loads-requested"
     loads.write.parquet(staged)
     ingest_ops.ingest_sequence(
