@@ -250,3 +250,27 @@ def test_load_stream_job_audits_each_announced_file(spark, data_root):
     announced = [r for r in jobs.stream_file_arrivals(spark, tables).collect() if not r["uri"].endswith("/")]
     assert sorted(r["FileName"] for r in rows) == sorted(r["uri"] for r in announced)
     assert len({r["id"] for r in rows}) == len(rows)
+
+
+def test_announced_files_stream_restarts_without_repeats_or_gaps(spark, tmp_path):
+    from siteload.streaming import write_announced_files
+
+    incoming = tmp_path / "arrivals"
+    spark.createDataFrame(
+        [notification("1", 1, "a.csv"), notification("1", 1, "a.csv"), notification("2", 2, "_b [1].csv")], ARRIVALS
+    ).write.parquet(str(incoming / "part-1"))
+    schema = spark.read.parquet(str(incoming / "part-1")).schema
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(str(incoming) + "/*")
+        write_announced_files(stream, out, checkpoint).awaitTermination()
+        return sorted((r["event_id"], r["uri"]) for r in spark.read.parquet(out).collect())
+
+    first = run()
+    assert first == [("1", "objstore://rank-landing-01/a.csv"), ("2", "objstore://rank-landing-01/_b [1].csv")]
+    assert run() == first
+    spark.createDataFrame([notification("3", 3, "c.csv"), notification("4", 4, "d.csv", bucket="rank-landing-qa")], ARRIVALS).write.parquet(
+        str(incoming / "part-2")
+    )
+    assert run() == first + [("3", "objstore://rank-landing-01/c.csv")]
