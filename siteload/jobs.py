@@ -168,11 +168,11 @@ def load_metadata(spark, tables_dir):
 
 
 def key_audit_rows(spark, tables_dir):
+    """One audit row per landed file, as its load would describe it, each with a fresh UUID."""
     per_file = note_ops.good_bad_per_file(lines(spark, tables_dir))
-    all_files = lines(spark, tables_dir).select("uri").distinct()
-    rows = all_files.join(per_file, "uri", "left").select(
+    rows = per_file.select(
         F.col("uri").alias("FileName"),
-        F.coalesce("good", F.lit(0)).cast("bigint").alias("RecordCount"),
+        F.col("good").cast("bigint").alias("RecordCount"),
         F.current_timestamp().alias("LoadTimeStamp"),
     )
     return audit_ops.key_audit_rows(rows)

@@ -1,7 +1,7 @@
 """Relational operators: lookup merge and enrichment, exclusion and counts.
 
 Both side inputs of the load (the lookup and the deny list) are small
-reference files, but their size is checked before they are broadcast: a side
+files, but their size is checked before they are broadcast: a side
 over the limit falls back to a shuffled join that AQE may still convert or
 split for skew. Counts use Spark's two-phase aggregation, so a hot key is
 combined map-side before the shuffle.
@@ -19,7 +19,7 @@ from siteload.operators.parsing import (
 )
 from siteload.schema import DEFAULT_DESCRIPTION, DESCRIPTION_FIELD, KEY_FIELD
 
-# Rows a side may hold to be broadcast; both reference files are far below it.
+# Rows a side may hold to be broadcast; the lookup and deny-list files are far below it.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 

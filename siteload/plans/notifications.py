@@ -248,10 +248,15 @@ FROM f LEFT JOIN s USING (uri)
 
 
 def good_bad_per_file(lines: DataFrame) -> DataFrame:
-    """Good and bad record counts per uri (each file's line 1 is not a record)."""
-    checked = check_records(lines.where(F.col("line_no") != F.lit(1))).select("uri", "is_bad")
+    """Good and bad record counts of every uri with lines (each file's line 1 is not a record).
+
+    One pass over all lines: a header-only file gives a row of zeros.
+    """
+    checked = check_records(lines).select("uri", "line_no", "is_bad")
+    record = F.col("line_no") != F.lit(1)
     return checked.groupBy("uri").agg(
-        F.count(F.when(~F.col("is_bad"), 1)).alias("good"), F.count(F.when(F.col("is_bad"), 1)).alias("bad")
+        F.count(F.when(record & ~F.col("is_bad"), 1)).alias("good"),
+        F.count(F.when(record & F.col("is_bad"), 1)).alias("bad"),
     )
 
 

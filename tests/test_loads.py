@@ -221,7 +221,9 @@ def test_load_stream_survives_restart_and_replay(spark, side_inputs, tmp_path):
 def test_audit_keys_are_distinct_uuids(spark, data_root):
     import re
 
-    rows = jobs.key_audit_rows(spark, os.path.join(data_root, "odd")).collect()
+    tables = os.path.join(data_root, "odd")
+    rows = jobs.key_audit_rows(spark, tables).collect()
+    assert len(rows) == jobs.lines(spark, tables).select("uri").distinct().count()
     ids = [r["id"] for r in rows]
     assert len(set(ids)) == len(ids) > 0
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", i) for i in ids)
