@@ -454,3 +454,7 @@ def daily_load_volume(spark, tables_dir):
 
 def notified_size_check(spark, tables_dir):
     return note_ops.notified_size_check(arrivals(spark, tables_dir), read_table(spark, tables_dir, "rank_lines"))
+
+
+def key_share_by_day(spark, tables_dir):
+    return note_ops.key_share_by_day(arrivals(spark, tables_dir), lines(spark, tables_dir))

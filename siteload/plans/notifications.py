@@ -289,3 +289,32 @@ SELECT CAST(timezone('UTC', f.event_time) AS DATE) AS day, count(*) AS files,
        coalesce(sum(g.good), 0)::BIGINT AS good, coalesce(sum(g.bad), 0)::BIGINT AS bad
 FROM f LEFT JOIN g USING (uri) GROUP BY day
 """
+
+
+def key_share_by_day(arrivals: DataFrame, lines: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """Per UTC event date and TLD: good records of the files announced that day, and their share.
+
+    Counted as ``daily_load_volume`` counts files: every distinct finalize
+    event counts its file's good records once, so a rewritten object counts
+    again on its new date. ``share`` is ``records`` over all good records of
+    that day. Good records are aggregated per (file, key) first, so the join
+    with the events moves one row per file and key.
+    """
+    good = check_records(lines.where(F.col("line_no") != F.lit(1))).where(~F.col("is_bad"))
+    per_key = good.groupBy("uri", "TLD").agg(F.count(F.lit(1)).alias("n"))
+    events = finalize_events(arrivals, bucket).select("uri", utc_date(F.col("event_time")).alias("day"))
+    daily = events.join(per_key, "uri").groupBy("day", "TLD").agg(F.sum("n").alias("records"))
+    totals = daily.groupBy("day").agg(F.sum("records").alias("_total"))
+    return daily.join(totals, "day").select(
+        "day", "TLD", F.col("records").cast("bigint").alias("records"),
+        (F.col("records") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+KEY_SHARE_BY_DAY_SQL = f"""
+WITH f AS ({FINALIZES_SQL}),
+k AS (SELECT uri, TLD, count(*) AS n FROM ({CHECKED_RECORDS_SQL}) WHERE NOT is_bad GROUP BY uri, TLD),
+d AS (SELECT CAST(timezone('UTC', f.event_time) AS DATE) AS day, k.TLD, sum(k.n) AS records
+      FROM f JOIN k USING (uri) GROUP BY ALL)
+SELECT day, TLD, records::BIGINT AS records, (records / sum(records) OVER (PARTITION BY day))::DOUBLE AS share FROM d
+"""

@@ -54,3 +54,11 @@ def test_loaded_site_rows_equal_the_audit_count(spark, tables):
     largest = jobs.files_by_size(spark, tables, 1)[0]
     good = {r["uri"]: r["good"] for r in jobs.per_file_audit(spark, tables).collect()}
     assert site.count() == good[largest]
+
+
+def test_key_shares_sum_to_one_per_day_and_match_daily_volume(spark, tables):
+    shares = jobs.key_share_by_day(spark, tables)
+    per_day = shares.groupBy("day").agg(F.sum("share").alias("s"), F.sum("records").alias("r"))
+    assert all(abs(r["s"] - 1.0) < 1e-9 for r in per_day.collect())
+    volume = {r["day"]: r["good"] for r in jobs.daily_load_volume(spark, tables).collect()}
+    assert {r["day"]: r["r"] for r in per_day.collect()} == {d: g for d, g in volume.items() if g}

@@ -54,6 +54,7 @@ CASES = {
     "stream_final_key_counts": (jobs.stream_final_key_counts, jobs.STREAM_FINAL_KEY_COUNTS_SQL),
     "rank_movement": (jobs.rank_movement, reports.RANK_MOVEMENT_SQL),
     "notified_size_check": (jobs.notified_size_check, notifications.NOTIFIED_SIZE_CHECK_SQL),
+    "key_share_by_day": (jobs.key_share_by_day, notifications.KEY_SHARE_BY_DAY_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TEST_SCALES", "odd,sf0.01").split(",") if s]
