@@ -358,6 +358,12 @@ def stream_load_per_file(spark, tables_dir):
     return ingest_ops.audit_history(spark, targets).select("FileName", "RecordCount", "id", "LoadTimeStamp")
 
 
+def load_history_latest(spark, tables_dir):
+    """Run the load stream to the end of the notifications, then summarise its audit history per file."""
+    targets = _run_load_stream(spark, tables_dir)
+    return audit_ops.load_history_latest(ingest_ops.audit_history(spark, targets))
+
+
 def stream_final_key_counts(spark, tables_dir):
     targets = _run_load_stream(spark, tables_dir)
     if not spark.catalog.tableExists(targets.counts_table):

@@ -25,6 +25,20 @@ def key_audit_rows(rows: DataFrame) -> DataFrame:
     return rows.select(F.expr("uuid()").alias("id"), *rows.columns)
 
 
+def load_history_latest(history: DataFrame) -> DataFrame:
+    """Per file name of an audit history: how often it was loaded, when last, and the last load's count.
+
+    The last load is the one with the latest ``LoadTimeStamp``, ties broken by
+    ``id``. A partial aggregation per file name runs before the shuffle, so
+    a file loaded very often is combined map-side.
+    """
+    return history.groupBy("FileName").agg(
+        F.count(F.lit(1)).alias("loads"),
+        F.max("LoadTimeStamp").alias("last_loaded"),
+        F.max_by("RecordCount", F.struct("LoadTimeStamp", "id")).alias("last_records"),
+    )
+
+
 def canonical_rows(rows: DataFrame, names=SITE_FIELDS) -> DataFrame:
     """Render each row as sorted ``name:value`` entries joined by commas; NULL fields are left out."""
     keep = [c for c in rows.columns if c not in names]

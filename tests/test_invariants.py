@@ -62,3 +62,14 @@ def test_key_shares_sum_to_one_per_day_and_match_daily_volume(spark, tables):
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in per_day.collect())
     volume = {r["day"]: r["good"] for r in jobs.daily_load_volume(spark, tables).collect()}
     assert {r["day"]: r["r"] for r in per_day.collect()} == {d: g for d, g in volume.items() if g}
+
+
+def test_load_history_counts_every_announced_load(spark, tables):
+    history = {r["FileName"]: r for r in jobs.load_history_latest(spark, tables).collect()}
+    announced = {}
+    for r in jobs.stream_file_arrivals(spark, tables).collect():
+        if not r["uri"].endswith("/"):
+            announced[r["uri"]] = announced.get(r["uri"], 0) + 1
+    assert {u: r["loads"] for u, r in history.items()} == announced
+    good = {r["uri"]: r["good"] for r in jobs.per_file_audit(spark, tables).collect()}
+    assert all(r["last_records"] == good.get(u, 0) and r["last_loaded"] is not None for u, r in history.items())
