@@ -40,6 +40,33 @@ SELECT key, arg_max(value, line_no) AS value FROM ({PARSE_LOOKUP_SQL}) GROUP BY
 """
 
 
+# Rows per bucket of an ordering column, and the bucket cap (see order_buckets).
+ROWS_PER_ORDER_BUCKET = 200_000
+MAX_ORDER_BUCKETS = 10_000
+
+
+def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = None) -> DataFrame:
+    """Add ``_bucket``, a bucket number that grows with ``column`` (a numeric column).
+
+    Boundaries are approximate quantiles, so buckets hold similar row counts
+    however the values cluster: a burst is split over many buckets. Equal
+    values always share a bucket, so every row of an earlier bucket has a
+    strictly smaller value. The number of buckets follows the row count.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    rows_per_bucket = rows_per_bucket or ROWS_PER_ORDER_BUCKET
+    n = df.count()
+    k = max(1, min(MAX_ORDER_BUCKETS, -(-n // rows_per_bucket)))
+    if k == 1:
+        return df.withColumn("_bucket", F.lit(0.0))
+    bounds = sorted(set(df.approxQuantile(column, [i / k for i in range(1, k)], 1.0 / (10 * k))))
+    splits = [float("-inf")] + bounds + [float("inf")]
+    as_double = df.withColumn("_order_value", F.col(column).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket").transform(as_double)
+    return bucketed.drop("_order_value")
+
+
 def merge_lookup(pairs: DataFrame) -> DataFrame:
     """Reduce ``line_no, key, value`` pairs to one value per key; the later line wins."""
     return pairs.groupBy("key").agg(F.max_by("value", "line_no").alias("value"))

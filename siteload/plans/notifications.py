@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import CHECKED_RECORDS_SQL, check_records
+from siteload.operators.relational import order_buckets
 from siteload.schema import FINALIZE_EVENT, LANDING_BUCKET, URI_SCHEME
 
 
@@ -123,33 +124,7 @@ GROUP BY ALL
 """
 
 
-# Finalize notifications per bucket of receive time in the delay report, and the bucket cap.
-ROWS_PER_ORDER_BUCKET = 200_000
-MAX_ORDER_BUCKETS = 10_000
-
-
-def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_ORDER_BUCKET) -> DataFrame:
-    """Add ``_bucket``, a bucket number that grows with ``column`` (a numeric column).
-
-    Boundaries are approximate quantiles, so buckets hold similar row counts
-    however the values cluster: a burst is split over many buckets. Equal
-    values always share a bucket, so every row of an earlier bucket has a
-    strictly smaller value. The number of buckets follows the row count.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    n = df.count()
-    k = max(1, min(MAX_ORDER_BUCKETS, -(-n // rows_per_bucket)))
-    if k == 1:
-        return df.withColumn("_bucket", F.lit(0.0))
-    bounds = sorted(set(df.approxQuantile(column, [i / k for i in range(1, k)], 1.0 / (10 * k))))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    as_double = df.withColumn("_order_value", F.col(column).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket").transform(as_double)
-    return bucketed.drop("_order_value")
-
-
-def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET, rows_per_bucket: int = None) -> DataFrame:
     """Per finalize: its delay and whether an earlier-received finalize has a later event time.
 
     The "earlier-received" maximum is a prefix maximum in receive order. It is
@@ -158,9 +133,10 @@ def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> Da
     receive time (``order_buckets``); the maximum event time of every earlier
     bucket comes from a window over one row per bucket, and the running
     maximum within a row's own bucket from a window partitioned by bucket.
+    ``rows_per_bucket`` sets the bucket size (see ``order_buckets``).
     """
     events = finalize_events(arrivals, bucket).withColumn("_rx", F.unix_micros("received_at"))
-    events = order_buckets(events, "_rx")
+    events = order_buckets(events, "_rx", rows_per_bucket)
     buckets = events.groupBy("_bucket").agg(F.max("event_time").alias("_bmax"))
     earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = buckets.select("_bucket", F.max("_bmax").over(earlier_buckets).alias("_prior"))

@@ -16,7 +16,7 @@ def finalize(event_id, received, event_time, name="f.csv"):
     return (event_id, received, ("object.finalize", event_time, None), ("rank-landing-01", name, 1, None, 1, event_time))
 
 
-def test_out_of_order_matches_brute_force_across_buckets(spark, monkeypatch):
+def test_out_of_order_matches_brute_force_across_buckets(spark):
     rng = random.Random(7)
     base = datetime.datetime(2026, 2, 1)
     rows = []
@@ -25,8 +25,8 @@ def test_out_of_order_matches_brute_force_across_buckets(spark, monkeypatch):
         rows.append(finalize(str(i), received, received - datetime.timedelta(seconds=rng.randrange(600))))
     rows += rows[:20]
     df = spark.createDataFrame(rows, ARRIVALS)
-    monkeypatch.setattr(notifications, "ROWS_PER_ORDER_BUCKET", 7)
-    got = {r["event_id"]: r["out_of_order"] for r in notifications.notification_delays(df).collect()}
+    delays = notifications.notification_delays(df, rows_per_bucket=7)
+    got = {r["event_id"]: r["out_of_order"] for r in delays.collect()}
     distinct = {r[0]: r for r in rows}.values()
     expected = {
         r[0]: any(o[1] < r[1] and o[2][1] > r[2][1] for o in distinct) for r in distinct
@@ -35,6 +35,21 @@ def test_out_of_order_matches_brute_force_across_buckets(spark, monkeypatch):
     assert any(expected.values()) and not all(expected.values())
 
 
+def test_order_buckets_are_monotone_and_keep_equal_values_together(spark):
+    from siteload.operators.relational import order_buckets
+
+    rng = random.Random(3)
+    values = [rng.randrange(50) for _ in range(500)] + [7] * 200
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    rows = order_buckets(df, "v", rows_per_bucket=20).collect()
+    buckets = {}
+    for r in rows:
+        buckets.setdefault(r["v"], set()).add(r["_bucket"])
+    assert all(len(b) == 1 for b in buckets.values())
+    ordered = [next(iter(buckets[v])) for v in sorted(buckets)]
+    assert ordered == sorted(ordered) and len(set(ordered)) > 10
+
+
 def test_redelivered_and_ignored_notifications(spark):
     at = datetime.datetime(2026, 2, 1, 9)
     rows = [
