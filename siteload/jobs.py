@@ -420,6 +420,14 @@ def rank_movement(spark, tables_dir):
     return report_ops.rank_movement(lines(spark, tables_dir))
 
 
+def tld_rank_consistency(spark, tables_dir):
+    return report_ops.tld_rank_consistency(lines(spark, tables_dir))
+
+
+def repeated_domains(spark, tables_dir):
+    return report_ops.repeated_domains(lines(spark, tables_dir))
+
+
 def duplicate_files(spark, tables_dir):
     return report_ops.duplicate_files(read_table(spark, tables_dir, "rank_lines"))
 

@@ -7,7 +7,7 @@ file, and the small side inputs (lookup, deny tokens) are broadcast only after
 their size is checked.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import (
@@ -31,6 +31,7 @@ from siteload.operators.relational import (
     enrich_lookup,
     exclude_keys,
     merge_lookup,
+    order_buckets,
 )
 from siteload.schema import HEADER_LINE, KEY_FIELD, SENTINEL_FIELD, SITE_FIELDS
 
@@ -177,6 +178,79 @@ FROM c GROUP BY uri
 """
 
 
+def tld_rank_consistency(lines: DataFrame, rows_per_bucket: int = None) -> DataFrame:
+    """Good records whose ``TldRank`` is not their rank among the file's records of the same TLD.
+
+    The expected rank orders a file's good records of one TLD by
+    ``GlobalRank``: one plus the number of those records with a smaller
+    ``GlobalRank`` (equal ranks share a place, as SQL's ``rank()``). Records
+    without a ``GlobalRank`` take no place and are not reported.
+
+    A window over (file, TLD) would sort a hot key of a big file in one task.
+    Instead records are first counted per distinct (file, TLD, GlobalRank), so
+    repeated ranks collapse map-side; those distinct values are cut into
+    quantile buckets of ``GlobalRank`` (``order_buckets``). The records before
+    a value are then the records of earlier buckets (a window over one row per
+    bucket) plus the earlier values of its own bucket (a window bounded by the
+    bucket size). The expected ranks join back to the records on the full key.
+    """
+    good = good_records(lines).where(F.col("GlobalRank").isNotNull())
+    group = ["uri", KEY_FIELD]
+    values = good.groupBy(*group, "GlobalRank").agg(F.count(F.lit(1)).alias("_n"))
+    values = order_buckets(values, "GlobalRank", rows_per_bucket)
+    before = Window.unboundedPreceding, -1
+    cells = values.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_cell"))
+    by_bucket = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(*before)
+    cells = cells.select(*group, "_bucket", F.coalesce(F.sum("_cell").over(by_bucket), F.lit(0)).alias("_earlier"))
+    in_cell = Window.partitionBy(*group, "_bucket").orderBy("GlobalRank").rowsBetween(*before)
+    ranked = values.select(*group, "_bucket", "GlobalRank", F.coalesce(F.sum("_n").over(in_cell), F.lit(0)).alias("_within"))
+    expected = ranked.join(cells, [*group, "_bucket"]).select(
+        *group, "GlobalRank", (F.col("_earlier") + F.col("_within") + 1).alias("expected_tld_rank")
+    )
+    checked = good.select("uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank").join(
+        expected, [*group, "GlobalRank"]
+    )
+    return checked.where(~F.col("TldRank").eqNullSafe(F.col("expected_tld_rank"))).select(
+        "uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank", "expected_tld_rank"
+    )
+
+
+TLD_RANK_CONSISTENCY_SQL = f"""
+WITH g AS (SELECT * FROM ({TYPED_RECORDS_SQL}) WHERE NOT is_bad AND GlobalRank IS NOT NULL),
+r AS (SELECT *, rank() OVER (PARTITION BY uri, TLD ORDER BY GlobalRank) AS expected_tld_rank FROM g)
+SELECT uri, line_no, Domain, TLD, GlobalRank, TldRank, expected_tld_rank
+FROM r WHERE TldRank IS DISTINCT FROM expected_tld_rank
+"""
+
+
+def repeated_domains(lines: DataFrame) -> DataFrame:
+    """Per file, domains named on more than one good record, with how their ranks spread.
+
+    One row per (file, Domain) with at least two good records: the number of
+    records, the number of distinct non-empty ``GlobalRank`` values and the
+    smallest and largest of them. The figures are aggregates, so a domain
+    repeated a million times still yields one bounded row.
+    """
+    return (
+        good_records(lines)
+        .groupBy("uri", "Domain")
+        .agg(
+            F.count(F.lit(1)).alias("occurrences"),
+            F.count_distinct("GlobalRank").alias("distinct_global_ranks"),
+            F.min("GlobalRank").alias("min_global_rank"),
+            F.max("GlobalRank").alias("max_global_rank"),
+        )
+        .where(F.col("occurrences") >= 2)
+    )
+
+
+REPEATED_DOMAINS_SQL = f"""
+SELECT uri, Domain, count(*) AS occurrences, count(DISTINCT GlobalRank) AS distinct_global_ranks,
+       min(GlobalRank) AS min_global_rank, max(GlobalRank) AS max_global_rank
+FROM ({TYPED_RECORDS_SQL}) WHERE NOT is_bad GROUP BY uri, Domain HAVING count(*) >= 2
+"""
+
+
 # --- line-level checks -----------------------------------------------------------
 
 

@@ -55,6 +55,8 @@ CASES = {
     "rank_movement": (jobs.rank_movement, reports.RANK_MOVEMENT_SQL),
     "notified_size_check": (jobs.notified_size_check, notifications.NOTIFIED_SIZE_CHECK_SQL),
     "key_share_by_day": (jobs.key_share_by_day, notifications.KEY_SHARE_BY_DAY_SQL),
+    "tld_rank_consistency": (jobs.tld_rank_consistency, reports.TLD_RANK_CONSISTENCY_SQL),
+    "repeated_domains": (jobs.repeated_domains, reports.REPEATED_DOMAINS_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TEST_SCALES", "odd,sf0.01").split(",") if s]
