@@ -3,6 +3,7 @@
 from siteload.functions.text import (
     any_bad_integer,
     canonical_text,
+    computed_once,
     count_differing,
     integer_check,
     positional_fields,
@@ -14,6 +15,7 @@ from siteload.functions.text import (
 __all__ = [
     "any_bad_integer",
     "canonical_text",
+    "computed_once",
     "count_differing",
     "integer_check",
     "positional_fields",

@@ -61,20 +61,32 @@ def integer_check(c: Column):
     return parsed, valid
 
 
+def computed_once(c: Column) -> Column:
+    """``c`` as the output of a one-row generator, for use in ``select``.
+
+    Catalyst copies a projected expression into every expression that uses
+    it, for example into a filter pushed below the projection, and a filter
+    shares no common subexpressions, so a split line checked field by field
+    would be split once per field. A generator's output is a plain column: a
+    filter on it stays above the generator and reads the value computed once.
+    ``explode`` of a one-element array keeps every row, a NULL one included,
+    and stays inside whole-stage code generation.
+    """
+    return F.explode(F.array(c))
+
+
 def any_bad_integer(fields: Column, is_integer) -> Column:
     """Whether a field at a position flagged in ``is_integer`` fails the integer rule.
 
-    ``fields`` is read once, as the argument of a single ``zip_with``.
-    Catalyst copies a projected column into every expression that uses it,
-    for example into a filter pushed below the projection, and a filter
-    shares no common subexpressions; a check naming each field separately
-    would split the line once per field. Positions past ``is_integer`` are
-    not checked.
+    ``fields`` is read once per flagged position, so it should be a plain
+    column (see ``computed_once``), not an expression. Positions past
+    ``is_integer`` are not checked.
     """
-    mask = F.array(*[F.lit(bool(b)) for b in is_integer])
-    # zip_with pads the shorter array with NULL; a surplus field is not checked.
-    flags = F.zip_with(fields, mask, lambda x, m: F.coalesce(m, F.lit(False)) & ~integer_check(x)[1])
-    return F.array_contains(flags, True)
+    bad = F.lit(False)
+    for i, flagged in enumerate(is_integer):
+        if flagged:
+            bad = bad | ~integer_check(F.get(fields, i))[1]
+    return bad
 
 
 def canonical_text(columns) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from siteload.functions import (
     any_bad_integer,
+    computed_once,
     integer_check,
     positional_fields,
     split_fields,
@@ -173,7 +174,7 @@ def check_records(
     ``is_bad`` splits each line once.
     """
     keep = [c for c in lines.columns if c != "value"]
-    split = lines.select(*keep, "value", split_fields(F.col("value")).alias("_f"))
+    split = lines.select(*keep, "value", computed_once(split_fields(F.col("value"))).alias("_f"))
     typed = []
     for i, n in enumerate(names):
         raw = F.get(F.col("_f"), i)

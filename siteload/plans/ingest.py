@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from siteload.functions import any_bad_integer, integer_check, split_fields_trailing_trimmed
+from siteload.functions import any_bad_integer, computed_once, integer_check, split_fields_trailing_trimmed
 from siteload.operators.parsing import (
     check_records,
     drop_header_rows,
@@ -349,7 +349,7 @@ def check_plain_rows(lines: DataFrame, integer_fields=PLAIN_INTEGER_FIELDS) -> D
     a non-empty integer field that is not a signed 64-bit integer is bad.
     """
     kept = drop_header_rows(lines.select("uri", "line_no", "value"))
-    split = kept.select("uri", "line_no", "value", split_fields_trailing_trimmed(F.col("value")).alias("_f"))
+    split = kept.select("uri", "line_no", "value", computed_once(split_fields_trailing_trimmed(F.col("value"))).alias("_f"))
     typed = []
     for i, n in enumerate(SITE_FIELDS):
         raw = F.get(F.col("_f"), i)
