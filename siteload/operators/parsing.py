@@ -130,7 +130,7 @@ def drop_header_rows(df: DataFrame, sentinel: str = SENTINEL_FIELD, column: str
     if column is not None:
         field = F.col(column)
     else:
-        field = F.split_part(F.col("value"), F.lit(","), F.lit(1))
+        field = F.substring_index(F.col("value"), ",", 1)
     return df.where(~field.eqNullSafe(F.lit(sentinel)))
 
 
@@ -141,8 +141,17 @@ def lines_to_rows(lines: DataFrame, names=SITE_FIELDS) -> DataFrame:
     parsed ``GlobalRank`` whenever that is the sentinel (removing trailing
     commas never changes a non-empty first field), so no map is built for a
     dropped line.
+
+    The map of ``parse_to_map`` pairs the i-th name with the i-th field of
+    the trailing-trimmed split, and the names are distinct, so looking a name
+    up in it gives that field by position. The columns are bound by position
+    directly: the same values, without building a map and probing it twelve
+    times per line.
     """
-    return map_to_columns(parse_to_map(drop_header_rows(lines), names), names)
+    kept = drop_header_rows(lines)
+    keep = [c for c in kept.columns if c != "value"]
+    split = kept.select(*keep, split_fields_trailing_trimmed(F.col("value")).alias("_f"))
+    return split.select(*keep, *positional_fields(F.col("_f"), names))
 
 
 def record_fault(fields: Column, names=SITE_FIELDS, integer_fields=MAIN_INTEGER_FIELDS, min_fields: int = MIN_FIELDS):

@@ -273,7 +273,7 @@ def header_anomalies(lines: DataFrame) -> DataFrame:
     """Per file: whether line 1 is the exact header, later header rows, and a byte-order mark on line 1."""
     first = F.col("line_no") == F.lit(1)
     later_header = (F.col("line_no") > F.lit(1)) & (
-        F.split_part(F.col("value"), F.lit(","), F.lit(1)) == F.lit(SENTINEL_FIELD)
+        F.substring_index(F.col("value"), ",", 1) == F.lit(SENTINEL_FIELD)
     )
     return lines.groupBy("uri").agg(
         F.coalesce(F.bool_or(first & (F.col("value") == F.lit(HEADER_LINE))), F.lit(False)).alias("first_is_header"),
