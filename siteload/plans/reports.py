@@ -34,6 +34,7 @@ from siteload.operators.relational import (
     order_buckets,
 )
 from siteload.schema import HEADER_LINE, KEY_FIELD, SENTINEL_FIELD, SITE_FIELDS
+from siteload.sinks.tables import working_root
 
 
 def _token_flags(deny_lines: DataFrame) -> DataFrame:
@@ -390,22 +391,29 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_files(lines: DataFrame, max_rounds: int = 64) -> DataFrame:
+def duplicate_files(lines: DataFrame) -> DataFrame:
     """Files identical line for line to at least one other file, with their group's smallest uri.
 
     Files are grouped by line count and two independent content fingerprints;
     each member of a group is then verified line by line against the group's
     smallest uri (a join on line number, never all pairs). Members that fail
     verification (a fingerprint collision) are regrouped without that
-    representative in another round, so the result is exact.
+    representative in another round, so the result is exact. Every round
+    settles at least each group's representative, so the rounds end.
+
+    The fingerprints (one row per file) and each round's verification (one
+    row per candidate file) are checkpointed to the session's shared folder:
+    the loop tests them for emptiness and the result reads them again, and
+    without the cut every such read would scan and hash all lines anew.
     """
-    pending = _fingerprints(lines)
+    working_root(lines.sparkSession)
+    pending = _fingerprints(lines).checkpoint()
     results = None
-    for _ in range(max_rounds):
+    while True:
         candidates = _assign_representatives(pending).where(F.col("_size") >= 2).select("uri", "_rep", "lines")
         if candidates.limit(1).count() == 0:
             break
-        verified = _verify_against_representative(lines, candidates)
+        verified = _verify_against_representative(lines, candidates).checkpoint()
         matched = verified.where("_same")
         members = matched.select("uri", F.col("_rep").alias("group_uri"), "lines").unionByName(
             matched.select(F.col("_rep").alias("uri"), F.col("_rep").alias("group_uri"), "lines")

@@ -64,3 +64,32 @@ def test_repeated_domains_summarise_ranks_of_a_domain(spark):
     df = spark.createDataFrame([("objstore://b/a.csv", i + 1, v) for i, v in enumerate(lines)], LINES)
     got = {r["Domain"]: tuple(r)[2:] for r in reports.repeated_domains(df).collect()}
     assert got == {"dup.com": (3, 2, 3, 9), "norank.org": (2, 0, None, None)}
+
+
+def test_duplicate_files_stay_exact_when_fingerprints_collide(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    files = {
+        "objstore://b/a.csv": ["x", "y", "z"],
+        "objstore://b/b.csv": ["x", "y", "z"],
+        "objstore://b/c.csv": ["x", "z", "y"],
+        "objstore://b/d.csv": ["x", "z", "y"],
+        "objstore://b/e.csv": ["z", "y", "x"],
+        "objstore://b/f.csv": ["x", "y"],
+    }
+    rows = [(uri, n + 1, v) for uri, values in files.items() for n, v in enumerate(values)]
+    df = spark.createDataFrame(rows, LINES)
+
+    def colliding(lines):
+        return lines.groupBy("uri").agg(
+            F.count(F.lit(1)).alias("lines"), F.lit(0).alias("_h1"), F.lit(0).alias("_h2"), F.max("line_no").alias("_maxno")
+        )
+
+    monkeypatch.setattr(reports, "_fingerprints", colliding)
+    got = sorted(tuple(r) for r in reports.duplicate_files(df).collect())
+    assert got == [
+        ("objstore://b/a.csv", "objstore://b/a.csv", 3),
+        ("objstore://b/b.csv", "objstore://b/a.csv", 3),
+        ("objstore://b/c.csv", "objstore://b/c.csv", 3),
+        ("objstore://b/d.csv", "objstore://b/c.csv", 3),
+    ]
