@@ -1,7 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
 from siteload.functions.text import (
-    any_bad_integer,
     canonical_text,
     computed_once,
     count_differing,
@@ -13,7 +12,6 @@ from siteload.functions.text import (
 )
 
 __all__ = [
-    "any_bad_integer",
     "canonical_text",
     "computed_once",
     "count_differing",

@@ -75,20 +75,6 @@ def computed_once(c: Column) -> Column:
     return F.explode(F.array(c))
 
 
-def any_bad_integer(fields: Column, is_integer) -> Column:
-    """Whether a field at a position flagged in ``is_integer`` fails the integer rule.
-
-    ``fields`` is read once per flagged position, so it should be a plain
-    column (see ``computed_once``), not an expression. Positions past
-    ``is_integer`` are not checked.
-    """
-    bad = F.lit(False)
-    for i, flagged in enumerate(is_integer):
-        if flagged:
-            bad = bad | ~integer_check(F.get(fields, i))[1]
-    return bad
-
-
 def canonical_text(columns) -> Column:
     """Render ``name:value`` for each non-NULL column, sorted as whole strings, joined by commas.
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteload.functions import (
-    any_bad_integer,
     computed_once,
     integer_check,
     positional_fields,
@@ -179,19 +178,21 @@ def check_records(
 
     Bad records are defined by ``record_fault``. Returns the input's other
     columns, ``value``, the typed fields, ``is_bad`` and ``reason`` (NULL for
-    good records). The split line is bound once for the check, so a filter on
-    ``is_bad`` splits each line once.
+    good records). The split line and the reason are each bound once through
+    a one-row generator (``computed_once``), so a filter on ``is_bad`` splits
+    each line once and reads the reason as a column: the checks are generated
+    once per line, and the filter's code stays small enough to be compiled.
     """
     keep = [c for c in lines.columns if c != "value"]
     split = lines.select(*keep, "value", computed_once(split_fields(F.col("value"))).alias("_f"))
+    fault = record_fault(F.col("_f"), names, integer_fields, min_fields)
+    with_reason = split.select("*", computed_once(fault).alias("reason"))
     typed = []
     for i, n in enumerate(names):
         raw = F.get(F.col("_f"), i)
         typed.append(integer_check(raw)[0].alias(n) if n in integer_fields else raw.alias(n))
-    fields = F.col("_f")
-    is_bad = (F.size(fields) < F.lit(min_fields)) | any_bad_integer(fields, [n in integer_fields for n in names])
-    reason = record_fault(fields, names, integer_fields, min_fields)
-    return split.select(*keep, "value", *typed, is_bad.alias("is_bad"), reason.alias("reason"))
+    is_bad = F.col("reason").isNotNull()
+    return with_reason.select(*keep, "value", *typed, is_bad.alias("is_bad"), "reason")
 
 
 def apply_schema(lines: DataFrame, integer_fields=MAIN_INTEGER_FIELDS) -> DataFrame:

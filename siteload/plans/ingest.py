@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from siteload.functions import any_bad_integer, computed_once, integer_check, split_fields_trailing_trimmed
+from siteload.functions import computed_once, integer_check, split_fields_trailing_trimmed
 from siteload.operators.parsing import (
     check_records,
     drop_header_rows,
@@ -350,14 +350,13 @@ def check_plain_rows(lines: DataFrame, integer_fields=PLAIN_INTEGER_FIELDS) -> D
     """
     kept = drop_header_rows(lines.select("uri", "line_no", "value"))
     split = kept.select("uri", "line_no", "value", computed_once(split_fields_trailing_trimmed(F.col("value"))).alias("_f"))
+    with_reason = split.select("*", computed_once(plain_fault(F.col("_f"), SITE_FIELDS, integer_fields)).alias("reason"))
     typed = []
     for i, n in enumerate(SITE_FIELDS):
         raw = F.get(F.col("_f"), i)
         typed.append(integer_check(raw)[0].alias(n) if n in integer_fields else raw.alias(n))
-    fields = F.col("_f")
-    is_bad = (F.size(fields) == F.lit(0)) | any_bad_integer(fields, [n in integer_fields for n in SITE_FIELDS])
-    reason = plain_fault(fields, SITE_FIELDS, integer_fields)
-    return split.select("uri", "line_no", "value", *typed, is_bad.alias("is_bad"), reason.alias("reason"))
+    is_bad = F.col("reason").isNotNull()
+    return with_reason.select("uri", "line_no", "value", *typed, is_bad.alias("is_bad"), "reason")
 
 
 def ingest_plain(
