@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+SMALL_LIST = 8 << 20  #: characters in all rules of a list
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -84,6 +85,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     urls; it returns one count for each token of the rules.
     """
     spark = pages.sparkSession
+    # A rule list of a known small size goes to all executors; with a longer one the tokens are shuffled.
+    small = sum(len(rule.text) + len(rule.regex) for rule in rules) <= SMALL_LIST
+    sent = F.broadcast if small else lambda rows: rows
     answers = [f"{kind}_{what}" for kind in ("site", "pattern") for what in ("rule", "action")]
     urls = pages.select(F.col(f"`{url}`").alias("url")).where("url is not null").distinct()
     subjects = urls.select("url", _subject(F.col("url")).alias("subject"))
@@ -94,13 +98,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     seen = {}
     if wanted:
         asked = spark.createDataFrame([(token,) for token in wanted], "token string")
-        seen = {r.token: r["count"] for r in tokens.join(asked, "token").groupBy("token").count().collect()}
+        seen = {r.token: r["count"] for r in tokens.join(sent(asked), "token").groupBy("token").count().collect()}
     index = spark.createDataFrame(
         # A rule without a whole token is filed under the empty one, which every url has.
         [(min(r.tokens, key=lambda t: (seen.get(t, 0), t), default=""), *r[:3], r.kind, r.rank) for r in rules],
         "token string, text string, action string, regex string, kind string, rank int",
     )
-    fits = tokens.join(index, "token").where("subject rlike regex")
+    fits = tokens.join(sent(index), "token").where("subject rlike regex")
     best = fits.groupBy("url").agg(
         *(F.max(F.when(F.col("kind") == kind, F.struct("rank", "action", "text"))).alias(kind) for kind in ("site", "pattern"))
     )
