@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-STEPS = 1 << 20
+STEPS = 1 << 40  #: fine enough to choose a few thousand rows out of any number
 
 
 def labelled_rows(documents: DataFrame, labels: DataFrame, rows: int, text: str, key: str, label: str) -> DataFrame:

@@ -8,7 +8,9 @@ Everything runs as Spark expressions; the trained ratio table has a fixed size a
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from .labelled import STEPS
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SIDE = len(ALPHABET) + 1  # place 0: the start of a token
@@ -102,15 +104,17 @@ def likelihood_ratio(token: Column, ratios: np.ndarray) -> Column:
 def labelled_samples(documents: DataFrame, text: str = "text", rows: int = 1000) -> DataFrame:
     """Samples to train on: encoded digests as random strings, the corpus's own words joined as identifiers.
 
-    The identifiers come from at most ``rows`` documents, those whose text has the smallest hash; as many
-    digests are made. A word is a run of ASCII letters.
+    The identifiers come from about ``rows`` different texts, or all if there are fewer, chosen by a hash before any
+    text is moved; as many digests are made. A word is a run of ASCII letters.
     """
     digest, short = F.unhex(F.sha2(F.col("id").cast("string"), 256)), F.unhex(F.sha1(F.col("id").cast("string")))
     coded = F.array(
         F.base64(digest), F.regexp_replace(F.base64(digest), "[+/=]", ""), F.lower(F.hex(short)), F.upper(F.hex(short))
     )
     random = documents.sparkSession.range(rows).select(F.explode(coded).alias("text"), F.lit(True).alias("is_random"))
-    some = documents.select(F.col(f"`{text}`").alias("t")).where("t is not null").orderBy(F.xxhash64("t"), "t").limit(rows)
+    share = min(1.0, rows / max(1, documents.count()))
+    chosen = F.pmod(F.xxhash64("t"), F.lit(STEPS)) < F.lit(int(share * STEPS))
+    some = documents.select(F.col(f"`{text}`").alias("t")).where(F.col("t").isNotNull() & chosen).distinct()
     pair = F.lit("([A-Za-z]{2,})[^A-Za-z]+([A-Za-z]{2,})")
     words = F.arrays_zip(F.regexp_extract_all("t", pair, F.lit(1)).alias("one"), F.regexp_extract_all("t", pair, F.lit(2)).alias("two"))
     number = (F.length("one") * 7 + F.length("two")).cast("string")
