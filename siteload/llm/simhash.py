@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from .components import component_roots
+from .labelled import STEPS
 from .scratch import keep
 
 LEAF = 128
@@ -141,7 +142,9 @@ def near_links(prints: DataFrame, bits: int, shard_rows: int = 20_000) -> DataFr
     """
     total = prints.count()
     depth = max(0, (total // shard_rows).bit_length())
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64)
+    # Chosen by hash first, so that what is sorted for the sample stays small at any size.
+    chosen = F.pmod(F.xxhash64("fingerprint"), F.lit(STEPS)) < F.lit(int(min(1.0, 2 * SAMPLE / max(1, total)) * STEPS))
+    sample = prints.where(chosen).orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).toPandas()["fingerprint"].to_numpy(np.int64)
     tree = _upper_tree(sample.view(np.uint64), depth, iter(range(1 << 60)), np.random.default_rng(1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
