@@ -2,7 +2,7 @@
 
 The leaves of the tree are the ranks of the adjacent pairs of a word, so its root always names the leftmost
 pair of the lowest rank. A merge changes three leaves, each in logarithmic time: a word of any length is
-encoded in n log n steps. Words recur, so a worker keeps those it has met, up to a fixed number.
+encoded in n log n steps. Words recur, so a worker keeps those it has met lately.
 """
 
 from __future__ import annotations
@@ -18,27 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-KEPT_CHUNKS = 1_000_000
+from .recent import Recent
+
 NO_MERGE = 1 << 62
 #: Chunks of visible ASCII and Latin letters need none of the file's rules for rare scripts; they split into these parts.
 PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0239]+")
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[\W_]+")
 
 
-class ChunkCache(dict):
-    """Token ids of pieces of text, as little-endian 32-bit integers; computed when missing."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, chunk):
-        if len(self) >= KEPT_CHUNKS:
-            self.clear()
-        ids = self[chunk] = self.encode(chunk)
-        return ids
-
-
 class WordBpe:
     """The vocabulary and merges of a tokenizer file whose words end in a suffix."""
 
@@ -60,8 +47,7 @@ class WordBpe:
         # Byte-level vocabularies write visible Latin-1 characters as themselves, other bytes from U+0100 on.
         seen, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
         self.letters = [chr(b if b in seen else next(other)) for b in range(256)]
-        self.chunks = ChunkCache(self._encode_chunk)
-        self.words = ChunkCache(self._encode_word)
+        self.chunks, self.words = Recent(self._encode_chunk), Recent(self._encode_word)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Join adjacent pairs, the leftmost of the lowest rank first, until no pair has a merge."""

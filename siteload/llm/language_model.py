@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from .scratch import shared_folder
 
-KEPT_WORDS = 500_000
 FLUSH = 2_000_000
 END = np.uint64(xxhash.xxh64_intdigest(b""))  # no word is empty, so this hash is free for the end of a text
 #: An odd multiplier spreads pairs over the buckets; its inverse gives the pair back.
@@ -49,21 +48,10 @@ class LanguageModel(NamedTuple):
     end_spare: float  # the share of all pairs that the discounts of their second words set free
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        number = self[word] = xxhash.xxh64_intdigest(word)
-        return number
-
-
-HASHES = _Hashes()
-
-
 def _tokens(text: bytes | None) -> np.ndarray:
     """Hashes of a text's lower-cased words, and of its end."""
     words = (text or b"").lower().split()
-    return np.append(np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words)), END)
+    return np.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), END)
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:

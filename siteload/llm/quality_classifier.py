@@ -18,28 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .labelled import labelled_rows
+from .recent import Recent
 
 WORDS, SHAPES, SIDE = 1 << 14, 1 << 12, 64
 UNITS = WORDS + SHAPES + 1  # the last: a word that repeats the one before it
-KEPT_WORDS = 500_000
 CHUNK = 200_000
 SHAPE_STEPS = ((re.compile(rb"[a-z\x80-\xff]+"), b"a"), (re.compile(rb"[A-Z]+"), b"A"), (re.compile(rb"[0-9]+"), b"0"))
 
 
-class Units(dict):
-    """Numbers of a word and of its shape, as one integer; computed when missing."""
+def _unit(word: bytes) -> int:
+    """Numbers of a word and of its shape, as one integer."""
+    shape = word
+    for pattern, sign in SHAPE_STEPS:
+        shape = pattern.sub(sign, shape)
+    return (zlib.crc32(word.lower()) % WORDS) * SHAPES + zlib.crc32(shape[:40]) % SHAPES
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        shape = word
-        for pattern, sign in SHAPE_STEPS:
-            shape = pattern.sub(sign, shape)
-        both = self[word] = (zlib.crc32(word.lower()) % WORDS) * SHAPES + zlib.crc32(shape[:40]) % SHAPES
-        return both
 
-
-UNITS_OF = Units()
+UNITS_OF = Recent(_unit)
 
 
 def _units(text: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -16,25 +16,11 @@ from pyspark.sql import DataFrame, functions as F
 GRAM, BITS = 3, 16
 CHUNK = 1 << 20
 WINDOW = 8
-KEPT_WORDS = 500_000
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bytes that begin a code point and are not white space.
 IS_LETTER = ((np.arange(256) & 0xC0) != 0x80) & ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-class Hashes(dict):
-    """64-bit hashes of words, computed when missing."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        number = self[word] = xxhash.xxh64_intdigest(word)
-        return number
-
-
-HASHES = Hashes()
-
-
 def _grams(text: bytes) -> Iterator[np.ndarray]:
     """Buckets of all n-grams of a text's bytes, piece by piece."""
     data = np.frombuffer(text, np.uint8)
@@ -75,7 +61,7 @@ def _repeated_words(words: list[bytes]) -> int:
     """Words that lie in a window of 8 words that occurs twice or more."""
     if len(words) <= WINDOW:
         return 0
-    ids = np.fromiter(map(HASHES.__getitem__, words), np.uint64, len(words))
+    ids = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     size = len(ids) - WINDOW + 1
     windows = np.zeros(size, np.uint64)
     for k in range(WINDOW):
