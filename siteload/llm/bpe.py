@@ -21,9 +21,9 @@ from tokenizers import Tokenizer
 from .recent import Recent
 
 NO_MERGE = 1 << 62
-#: Chunks of visible ASCII and Latin letters need none of the file's rules for rare scripts; they split into these parts.
-PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0239]+")
-PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|[\W_]+")
+#: Texts of ASCII and Latin letters need none of the file's rules for rare scripts; they split into these parts.
+PLAIN = re.compile("[\t-\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0239]*")
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
 class WordBpe:
@@ -47,7 +47,7 @@ class WordBpe:
         # Byte-level vocabularies write visible Latin-1 characters as themselves, other bytes from U+0100 on.
         seen, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
         self.letters = [chr(b if b in seen else next(other)) for b in range(256)]
-        self.chunks, self.words = Recent(self._encode_chunk), Recent(self._encode_word)
+        self.chunks, self.words, self.parts = Recent(self._encode_chunk), Recent(self._encode_word), Recent(self._encode_part, 600_000)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Join adjacent pairs, the leftmost of the lowest rank first, until no pair has a merge."""
@@ -93,21 +93,24 @@ class WordBpe:
         return array("I", self.merge([self.ids[c] for c in letters if c in self.ids])).tobytes()
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
-        if not PLAIN.fullmatch(text):
-            return b"".join(self.words[word] for word, _ in self.split(self.normalize(text)))
-        parts = PLAIN_PARTS.findall(text.lower())
-        if not text.isascii():
-            parts = ["".join(map(self.letters.__getitem__, part.encode())) for part in parts]
-        return b"".join(map(self.words.__getitem__, parts))
+        return b"".join(self.words[word] for word, _ in self.split(self.normalize(chunk.decode())))
+
+    def _encode_part(self, part: str) -> bytes:
+        return self._encode_word("".join(map(self.letters.__getitem__, part.encode())))
+
+    def _encode_ordinary(self, text: bytes) -> bytes:
+        plain = text.decode()
+        if PLAIN.fullmatch(plain):
+            return b"".join(map(self.parts.__getitem__, PLAIN_PARTS.findall(plain.lower())))
+        return b"".join(map(self.chunks.__getitem__, text.split()))
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole UTF-8 text as little-endian 32-bit integers; special tokens are recognised."""
         if b"<|" not in text:
-            return b"".join(map(self.chunks.__getitem__, text.split()))
+            return self._encode_ordinary(text)
         parts = self.special_parts.split(text)
         return b"".join(
-            np.array(self.special[part.decode()], "<u4").tobytes() if k % 2 else b"".join(map(self.chunks.__getitem__, part.split()))
+            np.array(self.special[part.decode()], "<u4").tobytes() if k % 2 else self._encode_ordinary(part)
             for k, part in enumerate(parts)
         )
 
