@@ -302,27 +302,13 @@ def sink_replace_table(spark, tables_dir):
 
 
 def sink_append_audit(spark, tables_dir):
-    """Load every landed file in uri order and the first one again; one audit row per load.
-
-    The load order is a sort key, ``(0, uri)`` for the pass over all files and
-    ``(1, uri)`` for the repeated first file, so no window numbers the files.
-    """
+    """Load the two largest files and then the first of them again; one audit row per load."""
     targets = _targets(spark, "append-audit")
-    uris = lines(spark, tables_dir).select("uri").distinct()
-    again = uris.agg(F.min("uri").alias("uri")).where(F.col("uri").isNotNull())
-    loads = uris.select("uri", F.struct(F.lit(0).alias("round"), F.col("uri").alias("uri")).alias("seq")).unionByName(
-        again.select("uri", F.struct(F.lit(1).alias("round"), F.col("uri").alias("uri")).alias("seq"))
-    ).select(F.expr("uuid()").alias("load_id"), "uri", "seq")
-    staged = f"{targets.root}/loads-requested"
-    loads.write.parquet(staged)
-    ingest_ops.ingest_sequence(
-        spark,
-        spark.read.parquet(staged),
-        lines(spark, tables_dir),
-        lookup_lines(spark, tables_dir),
-        deny_lines(spark, tables_dir),
-        targets,
-    )
+    uris = files_by_size(spark, tables_dir, 2)
+    for uri in [*uris, *uris[:1]]:
+        ingest_ops.ingest_enriched(
+            spark, lines(spark, tables_dir), lookup_lines(spark, tables_dir), deny_lines(spark, tables_dir), uri, targets
+        )
     return ingest_ops.audit_history(spark, targets)
 
 

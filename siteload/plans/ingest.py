@@ -28,7 +28,6 @@ from siteload.operators.parsing import (
     parse_lookup,
 )
 from siteload.operators.relational import (
-    bounded_broadcast,
     deny_tokens,
     enrich_lookup,
     filtered_key_counts,
@@ -44,10 +43,12 @@ from siteload.schema import (
     typed_site_schema,
 )
 from siteload.sinks import (
-    append_new_rows,
+    all_or_none,
+    append_rows,
     path_exists_or_empty,
     publish_version,
     remove_own_folder,
+    read_history,
     replace_table,
 )
 
@@ -104,8 +105,7 @@ def _first_bad(spark: SparkSession, bad_dir: str, schema) -> str:
     row = spark.read.schema(schema).parquet(bad_dir).orderBy("uri", "line_no").first()
     if row is None:
         return "unknown record"
-    text = row["value"] if len(row["value"]) <= 200 else row["value"][:200] + "..."
-    return f"{row['uri']} line {row['line_no']} ({row['reason']}): {text!r}"
+    return f"{row['uri']} line {row['line_no']} ({row['reason']}): {row['value']!r}"
 
 
 @dataclass
@@ -156,18 +156,22 @@ def write_load(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, t
     )
 
 
-def publish_load(spark: SparkSession, written: WrittenLoad, deny_lines: DataFrame, targets: LoadTargets) -> DataFrame:
-    """Write the key counts of a written load, then repoint the site and key-count tables.
+def write_counts(spark: SparkSession, written: WrittenLoad, deny_lines: DataFrame) -> str:
+    """Write the key counts of a written load beside it; returns their folder.
 
     The counts are computed from the written site version (one column read
     back), not from the input, so the lineage is cut at the first write.
     """
-    site_schema = site_table_schema()
-    written_site = spark.read.schema(site_schema).parquet(written.good_dir)
+    written_site = spark.read.schema(site_table_schema()).parquet(written.good_dir)
     counts = filtered_key_counts(written_site.select("TLD"), deny_tokens(deny_lines))
     counts_dir = f"{written.folder}/counts"
     counts.write.parquet(counts_dir)
-    site = publish_version(spark, targets.site_table, written.good_dir, site_schema)
+    return counts_dir
+
+
+def publish_load(spark: SparkSession, site_dir: str, counts_dir: str, targets: LoadTargets) -> DataFrame:
+    """Repoint the site and key-count tables at a complete load; returns the site table."""
+    site = publish_version(spark, targets.site_table, site_dir, site_table_schema())
     publish_version(spark, targets.counts_table, counts_dir, KEY_COUNT_SCHEMA)
     return site
 
@@ -187,10 +191,11 @@ def quarantine_rows(rows: DataFrame, targets: LoadTargets) -> None:
     )
 
 
-def append_audit(spark: SparkSession, rows: DataFrame, targets: LoadTargets) -> None:
-    """Append audit rows (``id, FileName, RecordCount``) stamped now; ids already held are skipped."""
-    stamped = rows.select("id", "FileName", F.col("RecordCount").cast("bigint"), F.current_timestamp().alias("LoadTimeStamp"))
-    append_new_rows(spark, stamped, targets.audit_path)
+def append_audit(spark: SparkSession, load_id: str, file_name: str, records: int, targets: LoadTargets) -> None:
+    """Append one load's audit row, stamped now, unless the history holds its id."""
+    if audit_history(spark, targets).where(F.col("id") == load_id).isEmpty():
+        row = spark.createDataFrame([(load_id, file_name, records)], "id string, FileName string, RecordCount bigint")
+        append_rows(row.withColumn("LoadTimeStamp", F.current_timestamp()), targets.audit_path)
 
 
 def ingest_lines(
@@ -209,22 +214,23 @@ def ingest_lines(
     Each file's line 1 is dropped; records are checked, enriched with the
     merged lookup and written as the new site table; the key-count table gets
     the filtered counts; one audit row (``FileName`` = ``file_name``) is
-    appended after both tables are published.
+    appended after both tables are published. A step that fails leaves both
+    tables on their old versions and adds no audit row.
 
     ``on_error='fail'`` (default) rejects the load on any bad record or lookup
     line without a comma, publishing nothing. ``on_error='quarantine'`` keeps
-    the good records and stores the bad ones, with their reason, under
-    ``targets.quarantine_path``. ``audit_id`` makes the audit append
+    the good records and stores the bad ones and the lookup lines without a
+    comma, with their reason, under ``targets.quarantine_path``. ``audit_id`` makes the audit append
     idempotent (a replay with the same id adds nothing); by default a random
     UUID is used, so every load adds a row. ``require_lines`` fails a load
     whose input holds no line at all.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    if on_error == "fail":
-        reject = lookup_rejects(lookup_lines).orderBy("line_no").first()
-        if reject is not None:
-            raise LoadError(f"lookup line {reject['line_no']} has no comma: {reject['value']!r}")
+    rejects = lookup_rejects(lookup_lines)
+    reject = rejects.orderBy("line_no").first()
+    if on_error == "fail" and reject is not None:
+        raise LoadError(f"lookup line {reject['line_no']} has no comma: {reject['value']!r}")
 
     load_id = audit_id or str(uuid.uuid4())
     written = write_load(spark, lines, lookup_lines, targets)
@@ -236,59 +242,17 @@ def ingest_lines(
         remove_own_folder(spark, written.folder)
         raise LoadError(f"{written.bad} bad record(s) in {file_name}; first: {first}")
 
-    site = publish_load(spark, written, deny_lines, targets)
-    if written.bad:
-        bad_rows = spark.read.schema(written.quarantine_schema).parquet(written.bad_dir)
+    counts_dir = write_counts(spark, written, deny_lines)
+    if written.bad or reject is not None:
+        bad_rows = spark.read.schema(written.quarantine_schema).parquet(written.bad_dir).select(*QUARANTINE_FIELDS)
+        bad_lookup = rejects.select(F.lit("lookup").alias("uri"), "line_no", "value", F.lit("lookup line without a comma").alias("reason"))
         quarantine_rows(
-            bad_rows.select(F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS),
+            bad_rows.unionByName(bad_lookup).select(F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS),
             targets,
         )
-    audit = spark.createDataFrame([(load_id, file_name, written.good)], "id string, FileName string, RecordCount bigint")
-    append_audit(spark, audit, targets)
-    return site
-
-
-def ingest_sequence(
-    spark: SparkSession,
-    loads: DataFrame,
-    lines: DataFrame,
-    lookup_lines: DataFrame,
-    deny_lines: DataFrame,
-    targets: LoadTargets,
-) -> DataFrame:
-    """Run one enriched load per row of ``loads`` (``load_id, uri, seq``), in ``seq`` order.
-
-    Every load replaces both tables, so after the sequence they hold the last
-    load's result; loads before it would be replaced at once and are not
-    published. What each load leaves behind is produced for all loads
-    together: one aggregation gives every load's audit count and one write
-    stores every load's bad records. The last load is published first, then
-    all audit rows are appended, keyed by ``load_id`` (a replay adds nothing).
-    A uri without lines loads as an empty file. Returns the site table.
-    """
-    last = loads.orderBy(F.col("seq").desc()).select("uri").first()
-    if last is None:
-        return None
-    written = write_load(spark, lines_of(lines, last["uri"]), lookup_lines, targets)
-    site = publish_load(spark, written, deny_lines, targets)
-
-    load_uris = bounded_broadcast(loads.select("uri").distinct())
-    own_lines = lines.join(load_uris, "uri", "left_semi")
-    checked = check_records(file_records(own_lines))
-    per_file = checked.groupBy("uri").agg(F.count(F.when(~F.col("is_bad"), 1)).alias("good"))
-    bad = checked.where("is_bad").select(*QUARANTINE_FIELDS)
-    quarantine_rows(
-        bad.join(loads.select("uri", "load_id"), "uri").select(
-            "load_id", F.col("uri").alias("FileName"), *QUARANTINE_FIELDS
-        ),
-        targets,
-    )
-    audit = loads.join(per_file, "uri", "left").select(
-        F.col("load_id").alias("id"),
-        F.col("uri").alias("FileName"),
-        F.coalesce("good", F.lit(0)).alias("RecordCount"),
-    )
-    append_audit(spark, audit, targets)
+    with all_or_none(spark, targets.site_table, targets.counts_table):
+        site = publish_load(spark, written.good_dir, counts_dir, targets)
+        append_audit(spark, load_id, file_name, written.good, targets)
     return site
 
 
@@ -303,8 +267,8 @@ def pattern_regex(pattern: str) -> str:
 
 
 def lines_matching(lines: DataFrame, pattern: str) -> DataFrame:
-    """Lines of every landed file whose uri matches ``pattern``."""
-    return lines.where(F.col("uri").rlike(pattern_regex(pattern)))
+    """Lines of every landed file whose uri matches ``pattern``; its fixed start is pushed down to the scan."""
+    return lines.where(F.col("uri").startswith(pattern.partition("*")[0]) & F.col("uri").rlike(pattern_regex(pattern)))
 
 
 def ingest_enriched(spark, lines, lookup_lines, deny_lines, uri, targets, on_error="quarantine", audit_id=None):
@@ -390,8 +354,6 @@ def query_loaded_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def audit_history(spark: SparkSession, targets: LoadTargets) -> DataFrame:
-    from siteload.sinks import read_history
-
     return read_history(spark, targets.audit_path, AUDIT_SCHEMA)
 
 

@@ -1,8 +1,8 @@
 """Sinks: publish tables atomically and append audit history."""
 
 from siteload.sinks.tables import (
+    all_or_none,
     append_rows,
-    append_new_rows,
     fresh_folder,
     path_exists,
     path_exists_or_empty,
@@ -10,12 +10,13 @@ from siteload.sinks.tables import (
     read_history,
     remove_own_folder,
     replace_table,
+    version_location,
     working_root,
 )
 
 __all__ = [
+    "all_or_none",
     "append_rows",
-    "append_new_rows",
     "fresh_folder",
     "path_exists",
     "path_exists_or_empty",
@@ -23,5 +24,6 @@ __all__ = [
     "read_history",
     "remove_own_folder",
     "replace_table",
+    "version_location",
     "working_root",
 ]

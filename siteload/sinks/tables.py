@@ -10,8 +10,8 @@ Old versions are kept: the library removes only folders it made in the same
 run (an unpublished version after a rejected load).
 """
 
-import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +19,10 @@ from pyspark.sql import functions as F
 
 
 def working_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``.
-
-    On a cluster the setting is required. A local-mode session without it (a
-    single machine, as in tests) gets a fresh temporary folder, which is then
-    set on the session so every later call uses the same one.
-    """
+    """The shared folder the session names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="siteload-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")
 
 
@@ -62,6 +54,11 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _ddl(df_schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df_schema.fields)
 
@@ -69,22 +66,50 @@ def _ddl(df_schema) -> str:
 def publish_version(spark: SparkSession, table: str, location: str, schema) -> DataFrame:
     """Point catalog table ``table`` at the complete folder ``location``.
 
-    Creates the table when missing; recreates it when the schema changed. The
-    table is declared with ``schema``, so extra columns in the files are not
-    read.
+    Creates the table when missing. With a changed schema, the new table is
+    complete under another name before it takes the old one's place. The table
+    is declared with ``schema``, so extra columns in the files are not read.
     """
     name = _quote(table)
+    create = f"({_ddl(schema)}) USING parquet LOCATION {_text(location)}"
     if spark.catalog.tableExists(table):
         current = spark.table(table).schema
         if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
             spark.catalog.refreshTable(table)
             return spark.table(table)
+        new = _quote(f"{table}_{uuid.uuid4().hex}")
+        spark.sql(f"CREATE TABLE {new} {create}")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        return spark.table(table)
+    spark.sql(f"CREATE TABLE {name} {create}")
     return spark.table(table)
 
 
+def version_location(spark: SparkSession, table: str) -> str | None:
+    """The folder that ``table`` points at, or None if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where("col_name = 'Location'").first()["data_type"]
+
+
+@contextmanager
+def all_or_none(spark: SparkSession, *tables: str):
+    """Put ``tables`` back on the versions they had before if anything in the block fails."""
+    before = [(t, version_location(spark, t)) for t in tables]
+    schemas = {t: spark.table(t).schema for t, location in before if location}
+    try:
+        yield
+    except BaseException:
+        for table, location in before:
+            if location:
+                publish_version(spark, table, location, schemas[table])
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+        raise
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str) -> DataFrame:
     """Replace all rows of ``table`` by ``df``, creating the table when missing.
 
@@ -109,20 +134,6 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def append_new_rows(spark: SparkSession, df: DataFrame, path: str, key: str = "id") -> None:
-    """Append only rows whose ``key`` the history folder does not hold yet.
-
-    Makes replays idempotent when ``key`` is derived from what is being
-    replayed (a load id, a stream batch). Only the key column of the history
-    is read for the check.
-    """
-    new = df
-    if path_exists(spark, path):
-        held = spark.read.schema(df.schema).parquet(path).select(key)
-        new = df.join(held, key, "left_anti").select(*df.columns)
-    append_rows(new, path)
-
-
 def path_exists_or_empty(spark: SparkSession, path: str, schema) -> None:
     """Make sure ``path`` holds a readable Parquet folder; write an empty one of ``schema`` if missing."""
     if not path_exists(spark, path):

@@ -15,11 +15,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = None) -> DataFrame:
     """Read table ``name`` of ``tables_dir`` as a stream.
 
-    The folder is watched for files called ``NAME.parquet`` (as a file or as a
-    folder of part files), so other tables in the same folder are ignored.
+    The table may be one file or a folder of part files; the braces let the
+    same path pattern name either, and new part files are picked up.
     """
     schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{{{name}}}.parquet")

@@ -3,6 +3,7 @@
 The ranking lines, domains and descriptions below are made up for the tests.
 """
 
+import datetime
 import os
 import uuid
 
@@ -13,6 +14,7 @@ from siteload import jobs
 from siteload.plans import ingest
 from siteload.schema import HEADER_LINE
 from siteload.sinks import fresh_folder, replace_table
+from siteload.sources.tables import stream_table
 from siteload.streaming import load_per_file
 
 LINES = "uri string, line_no bigint, value string"
@@ -98,6 +100,39 @@ def test_strict_load_fails_and_leaves_everything_unchanged(spark, landed, side_i
     assert ingest.audit_history(spark, t).count() == 1
 
 
+def test_strict_load_of_a_clean_file_publishes_it(spark, landed, side_inputs):
+    t = targets(spark, "t-strict-clean")
+    assert ingest.ingest_strict(spark, landed, *side_inputs, FILE_A, t).count() == 3
+    assert [(r["FileName"], r["RecordCount"]) for r in ingest.audit_history(spark, t).collect()] == [(FILE_A, 3)]
+
+
+def test_lookup_lines_without_a_comma_are_quarantined(spark, landed, side_inputs):
+    t = targets(spark, "t-lookup-rejects")
+    lookup = spark.createDataFrame([(1, "com,Commercial"), (2, "broken"), (3, "")], SMALL)
+    ingest.ingest_enriched(spark, landed, lookup, side_inputs[1], FILE_A, t)
+    bad = spark.read.parquet(t.quarantine_path).collect()
+    assert sorted((r["uri"], r["line_no"], r["value"]) for r in bad) == [("lookup", 2, "broken"), ("lookup", 3, "")]
+
+
+@pytest.mark.parametrize("step", ["write_counts", "quarantine_rows", "publish_version", "append_audit"])
+def test_a_step_that_fails_leaves_tables_and_history_unchanged(spark, landed, side_inputs, monkeypatch, step):
+    t = targets(spark, "t-late-failure")
+    ingest.ingest_enriched(spark, landed, *side_inputs, FILE_A, t)
+    whole = getattr(ingest, step)
+
+    def fail(*args):
+        if step == "publish_version" and args[1] == t.site_table:  # the first table is repointed, the second one fails
+            return whole(*args)
+        raise OSError("disk gone")
+
+    monkeypatch.setattr(ingest, step, fail)
+    with pytest.raises(OSError):
+        ingest.ingest_enriched(spark, landed, *side_inputs, FILE_BAD, t)
+    assert spark.table(t.site_table).count() == 3
+    assert {r["TLD"]: r["Count"] for r in spark.table(t.counts_table).collect()} == {"com": 1, "au": 1}
+    assert ingest.audit_history(spark, t).count() == 1
+
+
 def test_strict_load_fails_on_a_lookup_line_without_comma(spark, landed, side_inputs):
     t = targets(spark, "t-strict-lookup")
     lookup = spark.createDataFrame([(1, "com,Commercial"), (2, "broken")], SMALL)
@@ -175,8 +210,6 @@ ARRIVALS = (
 
 
 def notification(event_id, minute, name, event_type="object.finalize", bucket="rank-landing-01"):
-    import datetime
-
     at = datetime.datetime(2026, 3, 1, 12, minute)
     return (event_id, at, (event_type, at, None), (bucket, name, 10, "text/csv", 1, at))
 
@@ -215,6 +248,42 @@ def test_load_stream_survives_restart_and_replay(spark, side_inputs, tmp_path):
     assert {r["TLD"]: r["Count"] for r in spark.table(t.counts_table).collect()} == {"com": 1}
 
 
+def test_late_notifications_are_loaded_and_the_file_received_last_stays_published(spark, side_inputs, tmp_path, monkeypatch):
+    import siteload.streaming.arrivals as arrivals
+
+    names = ["a.csv", "b.csv", "c.csv"]
+    landed = spark.createDataFrame(
+        [row for n in names for row in numbered(f"objstore://rank-landing-01/{n}", [HEADER_LINE, f"1,1,{n}.com,{n[0]}"])], LINES
+    )
+    table, t = str(tmp_path / "arrivals.parquet"), targets(spark, "t-late")
+
+    def run():
+        stream = stream_table(spark, str(tmp_path), "arrivals")
+        load_per_file(spark, stream, landed, *side_inputs, t, f"{t.root}/checkpoint").awaitTermination()
+
+    spark.createDataFrame([notification("3", 50, "c.csv")], ARRIVALS).write.parquet(table)
+    run()
+    early = [notification("1", 1, "a.csv"), notification("2", 2, "b.csv"), notification("3", 50, "c.csv")]
+    early = [(e[0], e[1] - datetime.timedelta(days=3) if e[0] != "3" else e[1], *e[2:]) for e in early]
+    spark.createDataFrame(early, ARRIVALS).write.mode("append").parquet(table)
+    load = arrivals.ingest_enriched
+
+    def stopped(*args, **named):
+        if args[4].endswith("b.csv"):
+            raise OSError("stopped half-way")
+        return load(*args, **named)
+
+    monkeypatch.setattr(arrivals, "ingest_enriched", stopped)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(arrivals, "ingest_enriched", load)
+    run()
+    rows = sorted(ingest.audit_history(spark, t).collect(), key=lambda r: r["LoadTimeStamp"])
+    assert [r["FileName"].rpartition("/")[2] for r in rows] == ["c.csv", "a.csv", "b.csv"]
+    assert len({r["LoadTimeStamp"] for r in rows}) == 3
+    assert [r["Domain"] for r in spark.table(t.site_table).collect()] == ["c.csv.com"]
+
+
 # --- laws of the jobs whose ids and load times no SQL can state ---------------------
 
 
@@ -240,8 +309,9 @@ def test_load_metadata_counts_good_records_of_the_loaded_file(spark, data_root):
 def test_append_audit_job_adds_one_row_per_load(spark, data_root):
     tables = os.path.join(data_root, "odd")
     rows = jobs.sink_append_audit(spark, tables).collect()
-    files = jobs.lines(spark, tables).select("uri").distinct().count()
-    assert len(rows) == files + 1 and len({r["id"] for r in rows}) == len(rows)
+    first, second = jobs.files_by_size(spark, tables, 2)
+    assert [r["FileName"] for r in sorted(rows, key=lambda r: r["LoadTimeStamp"])] == [first, second, first]
+    assert len({r["id"] for r in rows}) == 3
     good = {r["uri"]: r["good"] for r in jobs.per_file_audit(spark, tables).collect()}
     assert all(r["RecordCount"] == good[r["FileName"]] for r in rows)
 
