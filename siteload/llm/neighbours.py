@@ -93,11 +93,12 @@ def nearest_vectors(
     ).first()
     rows, asks = max(1, -(-known.rows // block_rows)), max(1, -(-known.asks // 1024))
     longest = known.longest or 1.0
-    place = F.xxhash64("id", "v")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Both sides of the meeting need keys of one type: equal numbers of two types are hashed to different partitions.
+    place = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
     kept = clean.where(F.size("v") == (known.wide[0] if known.wide else 0))
-    held = kept.select("id", "v", F.pmod(place, F.lit(rows)).alias("x"), each(asks).alias("y"))
-    asked = kept.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("query"), F.pmod(place, F.lit(asks)).alias("y"), each(rows).alias("x"))
+    held = kept.select("id", "v", place(rows).alias("x"), each(asks).alias("y"))
+    asked = kept.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("query"), place(asks).alias("y"), each(rows).alias("x"))
 
     def search(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -108,7 +109,7 @@ def nearest_vectors(
                 found, scores = lines.nearest(v, places.get(query, np.empty(0, np.int64)), most)
                 best = np.lexsort((ids[found], -scores))[:most]
                 out.append(pd.DataFrame({"query_id": query, "id": ids[found[best]], "v": [lines.vectors[i] for i in found[best]], "q": [v] * len(best)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "id": [], "v": [], "q": []})
+        return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "id", "v", "q"], dtype=object)
 
     kind = dict(vectors.dtypes)[key]
     met = held.groupBy("x", "y").cogroup(asked.groupBy("x", "y"))
