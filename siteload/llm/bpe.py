@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from .recent import Recent
 
 NO_MERGE = 1 << 62
+PIECE = 4 << 20  #: bytes of texts whose results a worker holds before it hands them over
 #: Texts of ASCII and Latin letters need none of the file's rules for rare scripts; they split into these parts.
 PLAIN = re.compile("[\t-\r -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0239]*")
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -136,20 +137,48 @@ def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -
     """Add ``token_ids``, a binary column of little-endian unsigned 32-bit ids, to every row.
 
     ``tokenizer`` is the path of a word BPE file that every executor can read. A null or empty text has no ids.
-    Rows, their order and other columns stay; an existing ``token_ids`` is replaced.
+    Rows and other columns stay; an existing ``token_ids`` is replaced.
     """
-    return _map_column(documents, text, "token_ids", "binary", lambda value: word_bpe(tokenizer).encode(value), pa.binary())
+    ids = _changed(lambda value: word_bpe(tokenizer).encode(value), "binary", pa.binary())
+    return documents.withColumn("token_ids", ids(F.col(f"`{text}`").cast("binary")))
 
 
 def decode_documents(documents: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded_text`` from the ids alone; null ids give an empty text, an existing column is replaced."""
-    return _map_column(documents, ids, "decoded_text", "string", lambda value: word_bpe(tokenizer).decode(value), pa.string())
+    decoded = _changed(lambda value: word_bpe(tokenizer).decode(value), "string", pa.string())
+    return documents.withColumn("decoded_text", decoded(F.col(f"`{ids}`").cast("binary")))
 
 
-def _map_column(rows: DataFrame, source: str, target: str, kind: str, change, arrow: pa.DataType) -> DataFrame:
+def round_trip(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add ``coded``, with ``token_ids`` as `encode_documents` gives them and ``decoded_text`` made from these alone.
+
+    One worker does both for a text, so its ids don't travel to a second one. Odd rows are treated alike; an existing
+    ``coded`` is replaced.
+    """
+
+    def both(value: bytes) -> dict:
+        ids = word_bpe(tokenizer).encode(value)
+        return {"token_ids": ids, "decoded_text": word_bpe(tokenizer).decode(ids)}
+
+    kind = pa.struct([("token_ids", pa.binary()), ("decoded_text", pa.string())])
+    coded = _changed(both, "token_ids binary, decoded_text string", kind)
+    return documents.withColumn("coded", coded(F.col(f"`{text}`").cast("binary")))
+
+
+def _changed(change, kind: str, arrow: pa.DataType):
+    """A function of a binary column that returns its results a few megabytes at a time, however long the texts are."""
+
     @F.arrow_udf(kind)
     def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array((change(value or b"") for value in batch.to_pylist()), arrow, size=len(batch))
-
-    return rows.withColumn(target, changed(F.col(f"`{source}`").cast("binary")))
+            done, held = [], 0
+            for value in batch:
+                data = value.as_py() or b""
+                done.append(change(data))
+                held += len(data)
+                if held >= PIECE:
+                    yield pa.array(done, arrow)
+                    done, held = [], 0
+            yield pa.array(done, arrow)
+
+    return changed

@@ -62,10 +62,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document encoded and decoded again, as counts and digests."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = bpe.decode_documents(bpe.encode_documents(documents, _tokenizer()), _tokenizer())
-    return coded.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
+    return bpe.round_trip(documents, _tokenizer()).select(
+        "doc_id", (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"), F.sha2(F.col("coded.decoded_text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -54,6 +54,8 @@ def test_secrets(documents):
 
 def test_tokens_and_back(documents, tokenizer):
     rows = bpe.decode_documents(bpe.encode_documents(documents, tokenizer), tokenizer).select("text", "token_ids", "decoded_text").collect()
+    once = bpe.round_trip(documents, tokenizer).select("text", "coded.*").collect()
+    assert sorted(map(repr, once)) == sorted(map(repr, rows))
     for r in rows:
         assert (len(r.token_ids) == 0) == (not (r.text or "").strip())
         assert r.decoded_text.replace("</w>", "").replace(" ", "")[:1000] == "".join((r.text or "").split())[:1000]
