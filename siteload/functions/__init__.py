@@ -3,7 +3,6 @@
 from siteload.functions.text import (
     canonical_text,
     computed_once,
-    count_differing,
     integer_check,
     positional_fields,
     split_fields,
@@ -14,7 +13,6 @@ from siteload.functions.text import (
 __all__ = [
     "canonical_text",
     "computed_once",
-    "count_differing",
     "integer_check",
     "positional_fields",
     "split_fields",

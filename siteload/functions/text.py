@@ -84,13 +84,3 @@ def canonical_text(columns) -> Column:
     """
     entries = F.array(*[F.concat(F.lit(n + ":"), F.col(n)) for n in columns])
     return F.array_join(F.sort_array(entries), ",")
-
-
-def count_differing(left: Column, right: Column, n: int) -> Column:
-    """How many of the first ``n`` positions of two arrays hold different values.
-
-    A missing element is NULL; NULL differs from '' and equals NULL. Each
-    array is read once, as an argument of a single ``zip_with``.
-    """
-    pairs = F.zip_with(F.slice(left, 1, n), F.slice(right, 1, n), lambda x, y: (~x.eqNullSafe(y)).cast("int"))
-    return F.aggregate(pairs, F.lit(0), lambda acc, d: acc + d)

@@ -73,7 +73,8 @@ def files_by_size(spark: SparkSession, tables_dir: str, n: int = 2) -> list:
     return [r["uri"] for r in sizes.orderBy(F.col("n").desc(), "uri").limit(n).collect()]
 
 
-def _targets(spark: SparkSession, label: str) -> ingest_ops.LoadTargets:
+def new_targets(spark: SparkSession, label: str) -> ingest_ops.LoadTargets:
+    """A fresh folder and fresh table names for one run's loads."""
     suffix = uuid.uuid4().hex[:12]
     return ingest_ops.LoadTargets(
         fresh_folder(spark, label), site_table=f"TopSites_{suffix}", counts_table=f"TLDCounts_{suffix}"
@@ -245,7 +246,7 @@ GROUP BY TLD
 
 def ingest_enriched(spark, tables_dir):
     uri = files_by_size(spark, tables_dir, 1)[0]
-    targets = _targets(spark, "ingest-enriched")
+    targets = new_targets(spark, "ingest-enriched")
     return ingest_ops.ingest_enriched(
         spark, lines(spark, tables_dir), lookup_lines(spark, tables_dir), deny_lines(spark, tables_dir), uri, targets
     )
@@ -254,7 +255,7 @@ def ingest_enriched(spark, tables_dir):
 def ingest_strict(spark, tables_dir):
     """Load the second largest file, then the largest in strict mode; a rejected load keeps the first."""
     largest, second = (files_by_size(spark, tables_dir, 2) * 2)[:2]
-    targets = _targets(spark, "ingest-strict")
+    targets = new_targets(spark, "ingest-strict")
     args = (lines(spark, tables_dir), lookup_lines(spark, tables_dir), deny_lines(spark, tables_dir))
     site = ingest_ops.ingest_enriched(spark, *args, second, targets)
     try:
@@ -265,7 +266,7 @@ def ingest_strict(spark, tables_dir):
 
 
 def ingest_pattern(spark, tables_dir):
-    targets = _targets(spark, "ingest-pattern")
+    targets = new_targets(spark, "ingest-pattern")
     return ingest_ops.ingest_pattern(
         spark,
         lines(spark, tables_dir),
@@ -294,7 +295,7 @@ def query_loaded_table(spark, tables_dir):
 def sink_replace_table(spark, tables_dir):
     """Load the second largest file, then replace the site table with the largest one's load."""
     largest, second = (files_by_size(spark, tables_dir, 2) * 2)[:2]
-    targets = _targets(spark, "replace")
+    targets = new_targets(spark, "replace")
     args = (lines(spark, tables_dir), lookup_lines(spark, tables_dir), deny_lines(spark, tables_dir))
     ingest_ops.ingest_enriched(spark, *args, second, targets)
     ingest_ops.ingest_enriched(spark, *args, largest, targets)
@@ -303,7 +304,7 @@ def sink_replace_table(spark, tables_dir):
 
 def sink_append_audit(spark, tables_dir):
     """Load the two largest files and then the first of them again; one audit row per load."""
-    targets = _targets(spark, "append-audit")
+    targets = new_targets(spark, "append-audit")
     uris = files_by_size(spark, tables_dir, 2)
     for uri in [*uris, *uris[:1]]:
         ingest_ops.ingest_enriched(
@@ -325,7 +326,7 @@ def stream_file_arrivals(spark, tables_dir):
 
 
 def _run_load_stream(spark, tables_dir):
-    targets = _targets(spark, "stream-loads")
+    targets = new_targets(spark, "stream-loads")
     query = stream_ops.load_per_file(
         spark,
         stream_table(spark, tables_dir, "arrivals"),
@@ -374,7 +375,7 @@ def quarantine_report(spark, tables_dir):
 
 def load_reconciliation(spark, tables_dir):
     return report_ops.load_reconciliation(
-        lines(spark, tables_dir), lookup_lines(spark, tables_dir), deny_lines(spark, tables_dir)
+        lines(spark, tables_dir), merge_lookup(spark, tables_dir), deny_lines(spark, tables_dir)
     )
 
 

@@ -1,9 +1,8 @@
 """Relational operators: lookup merge and enrichment, exclusion and counts.
 
-Both side inputs of the load (the lookup and the deny list) are small
-files, but their size is checked before they are broadcast: a side
-over the limit falls back to a shuffled join that AQE may still convert or
-split for skew. Counts use Spark's two-phase aggregation, so a hot key is
+The side inputs of a load (the lookup and the deny list) are joined without a
+hint: Spark broadcasts a side whose size in bytes is small enough and shuffles
+a larger one. Counts use Spark's two-phase aggregation, so a hot key is
 combined map-side before the shuffle.
 """
 
@@ -18,21 +17,7 @@ from siteload.operators.parsing import (
     flatten_tokens,
 )
 from siteload.schema import DEFAULT_DESCRIPTION, DESCRIPTION_FIELD, KEY_FIELD
-
-# Rows a side may hold to be broadcast; the lookup and deny-list files are far below it.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``side`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check is one cheap count of the small side (limited to ``max_rows + 1``
-    rows, so it never scans a large side fully). Beyond the limit the side is
-    returned unhinted and Spark plans a shuffled join instead.
-    """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
-
+from siteload.sinks import stored
 
 # One description per key, from the line with the largest line_no.
 MERGE_LOOKUP_SQL = f"""
@@ -40,31 +25,15 @@ SELECT key, arg_max(value, line_no) AS value FROM ({PARSE_LOOKUP_SQL}) GROUP BY
 """
 
 
-# Rows per bucket of an ordering column, and the bucket cap (see order_buckets).
-ROWS_PER_ORDER_BUCKET = 200_000
-MAX_ORDER_BUCKETS = 10_000
+def in_ranges(rows: DataFrame, *order: str, ranges: int = None) -> DataFrame:
+    """``rows`` dealt into ranges of the columns ``order``, with ``_range``, a number that grows with them.
 
-
-def order_buckets(df: DataFrame, column: str, rows_per_bucket: int = None) -> DataFrame:
-    """Add ``_bucket``, a bucket number that grows with ``column`` (a numeric column).
-
-    Boundaries are approximate quantiles, so buckets hold similar row counts
-    however the values cluster: a burst is split over many buckets. Equal
-    values always share a bucket, so every row of an earlier bucket has a
-    strictly smaller value. The number of buckets follows the row count.
+    Rows that are equal in all of ``order`` share a range. The result is
+    stored, so every reader sees the same ranges. There are ``ranges`` of them,
+    or as many as the session has shuffle partitions.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    rows_per_bucket = rows_per_bucket or ROWS_PER_ORDER_BUCKET
-    n = df.count()
-    k = max(1, min(MAX_ORDER_BUCKETS, -(-n // rows_per_bucket)))
-    if k == 1:
-        return df.withColumn("_bucket", F.lit(0.0))
-    bounds = sorted(set(df.approxQuantile(column, [i / k for i in range(1, k)], 1.0 / (10 * k))))
-    splits = [float("-inf")] + bounds + [float("inf")]
-    as_double = df.withColumn("_order_value", F.col(column).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket").transform(as_double)
-    return bucketed.drop("_order_value")
+    dealt = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    return stored(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
 
 
 def merge_lookup(pairs: DataFrame) -> DataFrame:
@@ -83,7 +52,6 @@ def enrich_lookup(
     key: str = KEY_FIELD,
     default: str = DEFAULT_DESCRIPTION,
     out: str = DESCRIPTION_FIELD,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Attach ``lookup.value`` of the exactly equal key; ``default`` on a miss or NULL key.
 
@@ -91,22 +59,16 @@ def enrich_lookup(
     count of ``records`` is unchanged. Column order of ``records`` is kept.
     """
     side = lookup.select(F.col("key").alias("_lk"), F.col("value").alias("_lv"))
-    joined = records.join(
-        bounded_broadcast(side, max_broadcast_rows), records[key] == F.col("_lk"), "left"
-    )
+    joined = records.join(side, records[key] == F.col("_lk"), "left")
     return joined.select(
         *[records[c] for c in records.columns], F.coalesce(F.col("_lv"), F.lit(default)).alias(out)
     )
 
 
-def exclude_keys(
-    records: DataFrame, tokens: DataFrame, key: str = KEY_FIELD, max_broadcast_rows: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def exclude_keys(records: DataFrame, tokens: DataFrame, key: str = KEY_FIELD) -> DataFrame:
     """Keep records whose key equals no token (exact match); a NULL key is kept."""
     side = tokens.select(F.col("token").alias("_tok"))
-    return records.join(
-        bounded_broadcast(side, max_broadcast_rows), records[key] == F.col("_tok"), "left_anti"
-    )
+    return records.join(side, records[key] == F.col("_tok"), "left_anti")
 
 
 def count_by_key(records: DataFrame, key: str = KEY_FIELD) -> DataFrame:

@@ -24,6 +24,7 @@ from siteload.operators.parsing import (
     check_records,
     drop_header_rows,
     file_records,
+    landed_lines,
     lookup_rejects,
     parse_lookup,
 )
@@ -51,6 +52,7 @@ from siteload.sinks import (
     read_history,
     replace_table,
 )
+from siteload.sources import read_text_file
 
 QUARANTINE_FIELDS = ["uri", "line_no", "value", "reason"]
 
@@ -289,6 +291,24 @@ def ingest_pattern(spark, lines, lookup_lines, deny_lines, pattern, targets, on_
     )
 
 
+def ingest_text_file(
+    spark: SparkSession, path: str, lookup_path: str, deny_path: str, targets: LoadTargets, on_error: str = "quarantine"
+) -> DataFrame:
+    """Load the landed text file at ``path``, with the lookup and the deny list read from text files too.
+
+    The audit row's ``FileName`` is the path, verbatim, and a bad record is
+    quarantined under it with its line number in the file. A missing file fails
+    the load; an empty one loads as no records.
+    """
+    try:
+        lines, lookup, deny = (read_text_file(spark, p) for p in (path, lookup_path, deny_path))
+    except FileNotFoundError as missing:
+        raise LoadError(f"no such file: {missing}") from missing
+    return ingest_lines(
+        spark, landed_lines(lines), lookup.select("line_no", "value"), deny.select("line_no", "value"), path, targets, on_error
+    )
+
+
 # --- the plain load ----------------------------------------------------------
 
 
@@ -367,6 +387,7 @@ __all__ = [
     "ingest_pattern",
     "ingest_plain",
     "ingest_strict",
+    "ingest_text_file",
     "lines_matching",
     "lines_of",
     "pattern_regex",

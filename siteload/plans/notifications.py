@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import CHECKED_RECORDS_SQL, check_records
-from siteload.operators.relational import order_buckets
+from siteload.operators.relational import in_ranges
 from siteload.schema import FINALIZE_EVENT, LANDING_BUCKET, URI_SCHEME
 
 
@@ -124,33 +124,32 @@ GROUP BY ALL
 """
 
 
-def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET, rows_per_bucket: int = None) -> DataFrame:
+def notification_delays(arrivals: DataFrame, bucket: str = LANDING_BUCKET, ranges: int = None) -> DataFrame:
     """Per finalize: its delay and whether an earlier-received finalize has a later event time.
 
-    The "earlier-received" maximum is a prefix maximum in receive order. It is
-    computed in two levels so no single task sees all notifications, nor a
-    burst of them: notifications are cut into buckets of similar size by
-    receive time (``order_buckets``); the maximum event time of every earlier
-    bucket comes from a window over one row per bucket, and the running
-    maximum within a row's own bucket from a window partitioned by bucket.
-    ``rows_per_bucket`` sets the bucket size (see ``order_buckets``).
+    The latest event time received before a moment is a running maximum in
+    receive order. Notifications are first reduced to one row per receive
+    time, and these are dealt into ``ranges`` of it: the maximum of all earlier
+    ranges comes from one row per range, the rest from within the range. So
+    neither the whole stream nor a burst of notifications lands in one task.
     """
-    events = finalize_events(arrivals, bucket).withColumn("_rx", F.unix_micros("received_at"))
-    events = order_buckets(events, "_rx", rows_per_bucket)
-    buckets = events.groupBy("_bucket").agg(F.max("event_time").alias("_bmax"))
-    earlier_buckets = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = buckets.select("_bucket", F.max("_bmax").over(earlier_buckets).alias("_prior"))
-    within = Window.partitionBy("_bucket").orderBy("_rx").rangeBetween(Window.unboundedPreceding, -1)
-    ranked = events.withColumn("_within", F.max("event_time").over(within)).join(F.broadcast(prior), "_bucket")
-    later_before = F.greatest(F.col("_prior"), F.col("_within"))
-    delay = (F.col("_rx") - F.unix_micros("event_time")).cast("double") / F.lit(1e6)
-    return ranked.select(
+    events = finalize_events(arrivals, bucket)
+    times = in_ranges(events.groupBy("received_at").agg(F.max("event_time").alias("_latest")), "received_at", ranges=ranges)
+    latest = lambda column, window: F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = times.groupBy("_range").agg(F.max("_latest").alias("_most"))
+    earlier = earlier.select("_range", latest("_most", Window.orderBy("_range")).alias("_prior"))
+    within = latest("_latest", Window.partitionBy("_range").orderBy("received_at"))
+    before = times.withColumn("_within", within).join(earlier, "_range")
+    before = before.select("received_at", F.greatest("_prior", "_within").alias("_before"))
+    delay = (F.unix_micros("received_at") - F.unix_micros("event_time")).cast("double") / F.lit(1e6)
+    # A notification without a receive time has no place in the order; it stays in the report.
+    return events.join(before, "received_at", "left").select(
         "event_id",
         "uri",
         "event_time",
         "received_at",
         delay.alias("delay_seconds"),
-        F.coalesce(later_before > F.col("event_time"), F.lit(False)).alias("out_of_order"),
+        F.coalesce(F.col("_before") > F.col("event_time"), F.lit(False)).alias("out_of_order"),
     )
 
 

@@ -3,8 +3,7 @@
 Each report is one declarative plan over the lines table. Aggregations are
 staged so that a hot file or a hot key is combined map-side before any
 shuffle: per-file figures are first aggregated per (file, key) and then per
-file, and the small side inputs (lookup, deny tokens) are broadcast only after
-their size is checked.
+file.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,25 +20,24 @@ from siteload.operators.parsing import (
     good_records,
     parse_lookup,
 )
-from siteload.functions import count_differing, split_fields, split_fields_trailing_trimmed
+from siteload.functions import split_fields, split_fields_trailing_trimmed
 from siteload.operators.relational import (
     CHECKED_RECORDS_SQL,
     _TOKENS_SQL,
-    bounded_broadcast,
     count_by_key,
     deny_tokens,
     enrich_lookup,
     exclude_keys,
+    in_ranges,
     merge_lookup,
-    order_buckets,
 )
 from siteload.schema import HEADER_LINE, KEY_FIELD, SENTINEL_FIELD, SITE_FIELDS
-from siteload.sinks.tables import working_root
+from siteload.sinks import stored
 
 
 def _token_flags(deny_lines: DataFrame) -> DataFrame:
-    """Distinct deny tokens with a marker column, checked for size and broadcast."""
-    return bounded_broadcast(deny_tokens(deny_lines).select(F.col("token").alias("_tok"), F.lit(True).alias("_excluded")))
+    """Distinct deny tokens with a marker column."""
+    return deny_tokens(deny_lines).select(F.col("token").alias("_tok"), F.lit(True).alias("_excluded"))
 
 
 def _flag_excluded(records: DataFrame, deny_lines: DataFrame, key: str = KEY_FIELD) -> DataFrame:
@@ -109,29 +107,24 @@ def quarantine_report(lines: DataFrame) -> DataFrame:
     return checked.where("is_bad").select("uri", "line_no", "value", "reason")
 
 
-def load_reconciliation(lines: DataFrame, lookup_lines: DataFrame, deny_lines: DataFrame) -> DataFrame:
+def load_reconciliation(lines: DataFrame, lookup: DataFrame, deny_lines: DataFrame) -> DataFrame:
     """Per file: enriched site rows, audit count, published counts and excluded records must agree.
 
-    ``site_rows`` counts the rows of the enrichment join (a lookup with a
-    repeated key would inflate it), ``audit_count`` the good records,
-    ``counted`` the records that survive the exclusion; ``ok`` requires
-    ``audit_count = site_rows = counted + excluded``.
+    ``audit_count`` is the number of good records; ``site_rows`` counts the rows
+    of the enrichment join (a ``lookup`` with a repeated key inflates it),
+    ``counted`` those of them that survive the exclusion. ``ok`` requires
+    ``audit_count = site_rows = counted + excluded``. Records are counted once
+    per file and key; only those counts meet the lookup and the deny list.
     """
-    checked = check_records(lines).select("uri", "line_no", KEY_FIELD, "is_bad")
     good = (F.col("line_no") != F.lit(1)) & ~F.col("is_bad")
-    base = checked.withColumn("_good", good)
-    enriched = enrich_lookup(base, merge_lookup(parse_lookup(lookup_lines)))
-    flagged = _flag_excluded(enriched, deny_lines)
-    per_key = flagged.groupBy("uri", KEY_FIELD).agg(
-        F.count(F.when(F.col("_good"), 1)).alias("site_rows"),
-        F.count(F.when(F.col("_good") & ~F.col("excluded"), 1)).alias("counted"),
-        F.count(F.when(F.col("_good") & F.col("excluded"), 1)).alias("excluded"),
-    )
-    audit = checked.groupBy("uri").agg(F.count(F.when(good, 1)).alias("audit_count"))
-    per_file = per_key.groupBy("uri").agg(
-        F.sum("site_rows").alias("site_rows"), F.sum("counted").alias("counted"), F.sum("excluded").alias("excluded")
+    per_key = check_records(lines).groupBy("uri", KEY_FIELD).agg(F.count(F.when(good, 1)).alias("_n"))
+    flagged = _flag_excluded(enrich_lookup(per_key, lookup), deny_lines)
+    site = flagged.groupBy("uri").agg(
+        F.sum("_n").alias("site_rows"),
+        F.sum(F.when(F.col("excluded"), 0).otherwise(F.col("_n"))).alias("counted"),
+        F.sum(F.when(F.col("excluded"), F.col("_n")).otherwise(0)).alias("excluded"),
     )
-    out = per_file.join(audit, "uri")
+    out = site.join(per_key.groupBy("uri").agg(F.sum("_n").alias("audit_count")), "uri")
     ok = (F.col("audit_count") == F.col("site_rows")) & (F.col("site_rows") == F.col("counted") + F.col("excluded"))
     return out.select("uri", "site_rows", "audit_count", "counted", "excluded", ok.alias("ok"))
 
@@ -179,7 +172,7 @@ FROM c GROUP BY uri
 """
 
 
-def tld_rank_consistency(lines: DataFrame, rows_per_bucket: int = None) -> DataFrame:
+def tld_rank_consistency(lines: DataFrame, ranges: int = None) -> DataFrame:
     """Good records whose ``TldRank`` is not their rank among the file's records of the same TLD.
 
     The expected rank orders a file's good records of one TLD by
@@ -188,32 +181,25 @@ def tld_rank_consistency(lines: DataFrame, rows_per_bucket: int = None) -> DataF
     without a ``GlobalRank`` take no place and are not reported.
 
     A window over (file, TLD) would sort a hot key of a big file in one task.
-    Instead records are first counted per distinct (file, TLD, GlobalRank), so
-    repeated ranks collapse map-side; those distinct values are cut into
-    quantile buckets of ``GlobalRank`` (``order_buckets``). The records before
-    a value are then the records of earlier buckets (a window over one row per
-    bucket) plus the earlier values of its own bucket (a window bounded by the
-    bucket size). The expected ranks join back to the records on the full key.
+    Instead the parsed records are stored once, dealt into ``ranges`` of their
+    order. The records before a rank are those of earlier ranges (a running
+    total of one row per range) and the earlier ones of its own range.
     """
-    good = good_records(lines).where(F.col("GlobalRank").isNotNull())
-    group = ["uri", KEY_FIELD]
-    values = good.groupBy(*group, "GlobalRank").agg(F.count(F.lit(1)).alias("_n"))
-    values = order_buckets(values, "GlobalRank", rows_per_bucket)
-    before = Window.unboundedPreceding, -1
-    cells = values.groupBy(*group, "_bucket").agg(F.sum("_n").alias("_cell"))
-    by_bucket = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(*before)
-    cells = cells.select(*group, "_bucket", F.coalesce(F.sum("_cell").over(by_bucket), F.lit(0)).alias("_earlier"))
-    in_cell = Window.partitionBy(*group, "_bucket").orderBy("GlobalRank").rowsBetween(*before)
-    ranked = values.select(*group, "_bucket", "GlobalRank", F.coalesce(F.sum("_n").over(in_cell), F.lit(0)).alias("_within"))
-    expected = ranked.join(cells, [*group, "_bucket"]).select(
-        *group, "GlobalRank", (F.col("_earlier") + F.col("_within") + 1).alias("expected_tld_rank")
-    )
-    checked = good.select("uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank").join(
-        expected, [*group, "GlobalRank"]
-    )
-    return checked.where(~F.col("TldRank").eqNullSafe(F.col("expected_tld_rank"))).select(
-        "uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank", "expected_tld_rank"
-    )
+    group, before = ["uri", KEY_FIELD], (Window.unboundedPreceding, -1)
+    columns = ["uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank"]
+    good = good_records(lines).where(F.col("GlobalRank").isNotNull()).select(*columns)
+    good = in_ranges(good, *group, "GlobalRank", "line_no", ranges=ranges)
+    # One rank can fill several ranges; it belongs to the first, which every smaller rank reaches at most.
+    values = good.groupBy(*group, "GlobalRank").agg(F.count(F.lit(1)).alias("_n"), F.min("_range").alias("_range"))
+    total = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(*before)), F.lit(0))
+    cells = values.groupBy(*group, "_range").agg(F.sum("_n").alias("_cell"))
+    cells = cells.select(*group, "_range", total("_cell", Window.partitionBy(*group).orderBy("_range")).alias("_earlier"))
+    within = total("_n", Window.partitionBy(*group, "_range").orderBy("GlobalRank"))
+    ranked = values.select(*group, "_range", "GlobalRank", within.alias("_within")).join(cells, [*group, "_range"])
+    expected = ranked.select(*group, "GlobalRank", (F.col("_earlier") + F.col("_within") + 1).alias("expected_tld_rank"))
+    checked = good.join(expected, [*group, "GlobalRank"])
+    wrong = checked.where(~F.col("TldRank").eqNullSafe(F.col("expected_tld_rank")))
+    return wrong.select("uri", "line_no", "Domain", KEY_FIELD, "GlobalRank", "TldRank", "expected_tld_rank")
 
 
 TLD_RANK_CONSISTENCY_SQL = f"""
@@ -256,9 +242,16 @@ FROM ({TYPED_RECORDS_SQL}) WHERE NOT is_bad GROUP BY uri, Domain HAVING count(*)
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Values repeated within one file: occurrences and the first line number."""
+    """Values repeated within one file: occurrences and the first line number.
+
+    Most lines are unique, so hashes are counted first; only lines whose hash
+    occurs twice in their file are grouped by their full text.
+    """
+    hashed = lines.select("uri", "line_no", "value", F.xxhash64("value").alias("_h"))
+    twice = hashed.groupBy("uri", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("uri", "_h")
     return (
-        lines.groupBy("uri", "value")
+        hashed.join(stored(twice, "repeated-hashes"), ["uri", "_h"], "left_semi")
+        .groupBy("uri", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line"))
         .where(F.col("occurrences") >= 2)
     )
@@ -301,7 +294,8 @@ def parser_disagreement(lines: DataFrame, names=SITE_FIELDS) -> DataFrame:
     parsed = lines.select(
         "uri", "line_no", split_fields(F.col("value")).alias("_p"), split_fields_trailing_trimmed(F.col("value")).alias("_m")
     )
-    differing = count_differing(F.col("_p"), F.col("_m"), len(names))
+    # The second parse is the first one less its trailing empty fields, so they differ where only one has a field.
+    differing = F.least(F.size("_p"), F.lit(len(names))) - F.least(F.size("_m"), F.lit(len(names)))
     return parsed.select("uri", "line_no", differing.cast("int").alias("differing")).where(F.col("differing") > 0)
 
 
@@ -323,7 +317,7 @@ SELECT uri, line_no, CAST({_DIFFERS} AS INTEGER) AS differing FROM x WHERE {_DIF
 
 def lookup_misses(lines: DataFrame, lookup_lines: DataFrame) -> DataFrame:
     """Keys of good records with no exactly equal lookup key: records and files per key."""
-    keys = bounded_broadcast(merge_lookup(parse_lookup(lookup_lines)).select(F.col("key").alias("_lk")))
+    keys = merge_lookup(parse_lookup(lookup_lines)).select(F.col("key").alias("_lk"))
     good = good_records(lines).select("uri", KEY_FIELD)
     missed = good.join(keys, good[KEY_FIELD] == F.col("_lk"), "left_anti")
     per_file = missed.groupBy(KEY_FIELD, "uri").agg(F.count(F.lit(1)).alias("n"))
@@ -363,7 +357,7 @@ FROM ({PARSE_LOOKUP_SQL}) GROUP BY key HAVING count(*) >= 2
 def exclusion_impact(lines: DataFrame, deny_lines: DataFrame) -> DataFrame:
     """Per distinct deny token: how often it is listed and how many good records it removes."""
     tokens = flatten_tokens(deny_lines).groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
-    listed = bounded_broadcast(tokens.select(F.col("token").alias("_tok")))
+    listed = tokens.select(F.col("token").alias("_tok"))
     good = good_records(lines).select(KEY_FIELD)
     hits = good.join(listed, good[KEY_FIELD] == F.col("_tok"), "left_semi")
     removed = count_by_key(hits).select(F.col(KEY_FIELD).alias("token"), F.col("Count").alias("removed"))
@@ -402,25 +396,25 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     settles at least each group's representative, so the rounds end.
 
     The fingerprints (one row per file) and each round's verification (one
-    row per candidate file) are checkpointed to the session's shared folder:
-    the loop tests them for emptiness and the result reads them again, and
-    without the cut every such read would scan and hash all lines anew.
+    row per candidate file) are stored: the loop tests them for emptiness and
+    the result reads them again, and without the cut every such read would
+    scan and hash all lines anew.
     """
-    working_root(lines.sparkSession)
-    pending = _fingerprints(lines).checkpoint()
+    pending = stored(_fingerprints(lines), "fingerprints")
     results = None
     while True:
-        candidates = _assign_representatives(pending).where(F.col("_size") >= 2).select("uri", "_rep", "lines")
-        if candidates.limit(1).count() == 0:
+        groups = _assign_representatives(pending).where(F.col("_size") >= 2).select("uri", "_rep", "lines")
+        candidates = stored(groups, "same-fingerprints")
+        if candidates.isEmpty():
             break
-        verified = _verify_against_representative(lines, candidates).checkpoint()
+        verified = stored(_verify_against_representative(lines, candidates), "compared-files")
         matched = verified.where("_same")
         members = matched.select("uri", F.col("_rep").alias("group_uri"), "lines").unionByName(
             matched.select(F.col("_rep").alias("uri"), F.col("_rep").alias("group_uri"), "lines")
         ).distinct()
         results = members if results is None else results.unionByName(members)
         failed = verified.where(~F.col("_same")).select("uri")
-        if failed.limit(1).count() == 0:
+        if failed.isEmpty():
             break
         pending = pending.join(failed, "uri", "left_semi")
     if results is None:
@@ -437,8 +431,8 @@ def _assign_representatives(prints: DataFrame) -> DataFrame:
 def _verify_against_representative(lines: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each non-representative candidate, whether every line equals the representative's line."""
     others = candidates.where(F.col("uri") != F.col("_rep"))
-    members = bounded_broadcast(others.select("uri", "_rep"))
-    reps = bounded_broadcast(others.select(F.col("_rep").alias("_r")).distinct())
+    members = others.select("uri", "_rep")
+    reps = others.select(F.col("_rep").alias("_r")).distinct()
     mine = lines.join(members, "uri").select("uri", "_rep", "line_no", "value")
     theirs = lines.join(reps, lines["uri"] == F.col("_r")).select(
         F.col("_r"), F.col("line_no").alias("_rno"), F.col("value").alias("_rvalue")

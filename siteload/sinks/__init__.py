@@ -10,6 +10,7 @@ from siteload.sinks.tables import (
     read_history,
     remove_own_folder,
     replace_table,
+    stored,
     version_location,
     working_root,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "read_history",
     "remove_own_folder",
     "replace_table",
+    "stored",
     "version_location",
     "working_root",
 ]

@@ -32,6 +32,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{working_root(spark)}/siteload/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    What follows neither computes it again nor depends on the executors that
+    did, and Spark knows its size in bytes when it plans a join with it.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

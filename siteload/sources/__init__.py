@@ -1,6 +1,14 @@
 """Sources: the landed-line tables and folders of landed text files."""
 
 from siteload.sources.tables import read_table, stream_table
-from siteload.sources.text import filesystem_for, list_landed_files, scan_lines, scan_skip_header
+from siteload.sources.text import filesystem_for, list_landed_files, read_text_file, scan_lines, scan_skip_header
 
-__all__ = ["filesystem_for", "list_landed_files", "read_table", "scan_lines", "scan_skip_header", "stream_table"]
+__all__ = [
+    "filesystem_for",
+    "list_landed_files",
+    "read_table",
+    "read_text_file",
+    "scan_lines",
+    "scan_skip_header",
+    "stream_table",
+]

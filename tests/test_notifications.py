@@ -25,7 +25,7 @@ def test_out_of_order_matches_brute_force_across_buckets(spark):
         rows.append(finalize(str(i), received, received - datetime.timedelta(seconds=rng.randrange(600))))
     rows += rows[:20]
     df = spark.createDataFrame(rows, ARRIVALS)
-    delays = notifications.notification_delays(df, rows_per_bucket=7)
+    delays = notifications.notification_delays(df, ranges=40)
     got = {r["event_id"]: r["out_of_order"] for r in delays.collect()}
     distinct = {r[0]: r for r in rows}.values()
     expected = {
@@ -35,18 +35,18 @@ def test_out_of_order_matches_brute_force_across_buckets(spark):
     assert any(expected.values()) and not all(expected.values())
 
 
-def test_order_buckets_are_monotone_and_keep_equal_values_together(spark):
-    from siteload.operators.relational import order_buckets
+def test_ranges_grow_with_the_values_and_keep_equal_ones_together(spark):
+    from siteload.operators.relational import in_ranges
 
     rng = random.Random(3)
     values = [rng.randrange(50) for _ in range(500)] + [7] * 200
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
-    rows = order_buckets(df, "v", rows_per_bucket=20).collect()
-    buckets = {}
-    for r in rows:
-        buckets.setdefault(r["v"], set()).add(r["_bucket"])
-    assert all(len(b) == 1 for b in buckets.values())
-    ordered = [next(iter(buckets[v])) for v in sorted(buckets)]
+    ranges = {}
+    for r in in_ranges(df, "v", ranges=30).collect():
+        ranges.setdefault(r["v"], []).append(r["_range"])
+    assert sum(map(len, ranges.values())) == len(values)
+    assert all(len(set(b)) == 1 for b in ranges.values())
+    ordered = [ranges[v][0] for v in sorted(ranges)]
     assert ordered == sorted(ordered) and len(set(ordered)) > 10
 
 

@@ -18,7 +18,7 @@ def lines_of(spark, *values, uri="objstore://b/f.csv"):
 
 
 def test_positional_parse_gives_twelve_named_strings(spark):
-    line = "1,1,google.com,com,487267,3086039,google.com,com,1,1,487043,3085178"
+    line = "1,1,first-site.zon,zon,4100,52000,first-site.zon,zon,2,1,4050,51000"
     row = parsing.parse_positional(lines_of(spark, line)).first()
     assert [row[n] for n in SITE_FIELDS] == line.split(",")
     assert all(isinstance(row[n], str) for n in SITE_FIELDS)

@@ -34,7 +34,7 @@ def test_tld_rank_consistency_matches_brute_force_across_buckets(spark):
         lines.append("not,a,record")
         rows += [(uri, n + 1, v) for n, v in enumerate(lines)]
     df = spark.createDataFrame(rows, LINES)
-    got = {(r["uri"], r["Domain"]): (r["TldRank"], r["expected_tld_rank"]) for r in reports.tld_rank_consistency(df, rows_per_bucket=9).collect()}
+    got = {(r["uri"], r["Domain"]): (r["TldRank"], r["expected_tld_rank"]) for r in reports.tld_rank_consistency(df, ranges=90).collect()}
 
     expected = {}
     for uri in ("objstore://b/a.csv", "objstore://b/b.csv"):
@@ -93,3 +93,14 @@ def test_duplicate_files_stay_exact_when_fingerprints_collide(spark, monkeypatch
         ("objstore://b/c.csv", "objstore://b/c.csv", 3),
         ("objstore://b/d.csv", "objstore://b/c.csv", 3),
     ]
+
+
+def test_reconciliation_notices_a_lookup_that_multiplies_rows(spark):
+    lines = [HEADER_LINE, record(1, 1, "a.com", "com"), record(2, 2, "b.com", "com"), record(3, 1, "c.au", "au")]
+    df = spark.createDataFrame([("objstore://b/a.csv", i + 1, v) for i, v in enumerate(lines)], LINES)
+    deny = spark.createDataFrame([(1, "au")], "line_no bigint, value string")
+    once = spark.createDataFrame([("com", "Commercial")], "key string, value string")
+    row = reports.load_reconciliation(df, once, deny).first()
+    assert tuple(row)[1:] == (3, 3, 2, 1, True)
+    row = reports.load_reconciliation(df, once.union(once), deny).first()
+    assert tuple(row)[1:] == (5, 3, 4, 1, False)
