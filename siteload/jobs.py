@@ -26,6 +26,7 @@ from siteload.operators import relational as rel_ops
 from siteload.plans import ingest as ingest_ops
 from siteload.plans import notifications as note_ops
 from siteload.plans import reports as report_ops
+from siteload.plans import sites as site_ops
 from siteload.schema import (
     DEFAULT_DESCRIPTION,
     DESCRIPTION_FIELD,
@@ -419,18 +420,41 @@ def duplicate_files(spark, tables_dir):
     return report_ops.duplicate_files(read_table(spark, tables_dir, "rank_lines"))
 
 
+# --- sites across exports ----------------------------------------------------------------------------
+
+
+def export_changes(spark, tables_dir):
+    return site_ops.export_changes(arrivals(spark, tables_dir), lines(spark, tables_dir))
+
+
+def listing_periods(spark, tables_dir):
+    return site_ops.listing_periods(arrivals(spark, tables_dir), lines(spark, tables_dir))
+
+
+def stable_ranking(spark, tables_dir):
+    return site_ops.stable_ranking(read_table(spark, tables_dir, "rank_lines"), lines(spark, tables_dir))
+
+
 # --- reports over notifications ---------------------------------------------------------------------
 
 
-def redelivered_notifications(spark, tables_dir):
-    """Notifications are read as a stream and stored as delivered; copies are then counted."""
+def _streamed_notifications(spark, tables_dir):
+    """All notifications as delivered, read as a stream to its end and stored."""
     root = fresh_folder(spark, "notifications")
     query = stream_ops.land_notifications(
         stream_table(spark, tables_dir, "arrivals"), f"{root}/log", f"{root}/checkpoint"
     )
     query.awaitTermination()
     schema = arrivals(spark, tables_dir).schema
-    return note_ops.redelivered_notifications(read_history(spark, f"{root}/log", schema))
+    return read_history(spark, f"{root}/log", schema)
+
+
+def redelivered_notifications(spark, tables_dir):
+    return note_ops.redelivered_notifications(_streamed_notifications(spark, tables_dir))
+
+
+def landing_inventory(spark, tables_dir):
+    return note_ops.landing_inventory(_streamed_notifications(spark, tables_dir))
 
 
 def overwritten_objects(spark, tables_dir):

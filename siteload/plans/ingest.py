@@ -3,8 +3,8 @@
 A load makes one pass over its input lines. Every record is parsed, checked
 and enriched in one narrow stage and written once, partitioned by validity:
 good records go to the new site-table version, bad ones, with their reason, to
-the quarantine part of the same folder. Counts observed during that write
-decide whether the load may be published. The key counts are computed from the
+the quarantine part of the same folder. The rows written there decide
+whether the load may be published. The key counts are computed from the
 written site version (one column read back), so the input is never scanned a
 second time and the lineage is cut at the write.
 
@@ -16,7 +16,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteload.functions import computed_once, integer_check, split_fields_trailing_trimmed
@@ -118,44 +118,23 @@ class WrittenLoad:
     good_dir: str
     bad_dir: str
     quarantine_schema: object
-    lines: int
-    records: int
+    good: int
     bad: int
 
-    @property
-    def good(self) -> int:
-        return self.records - self.bad
-
 
 def write_load(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, targets: LoadTargets) -> WrittenLoad:
     """Check and enrich the records of ``lines`` and write them, good and bad apart, in one pass.
 
-    Each file's line 1 is dropped. Line, record and bad-record counts are
-    observed during the write, so validation can never be optimised away and
-    the input is read once.
+    Each file's line 1 is dropped. The input is read once; both kinds are
+    counted from what was written, which reads no column.
     """
     folder = f"{targets.root}/loads/{uuid.uuid4().hex}"
-    line_stats = Observation("lines")
-    record_stats = Observation("records")
-    observed_lines = lines.observe(line_stats, F.count(F.lit(1)).alias("lines"))
-    checked = check_records(file_records(observed_lines))
+    checked = check_records(file_records(lines))
     enriched = enrich_lookup(checked, merge_lookup(parse_lookup(lookup_lines)))
-    observed = enriched.observe(
-        record_stats,
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("is_bad"), 1)).alias("bad"),
-    )
     site_cols = SITE_FIELDS + [DESCRIPTION_FIELD]
-    good_dir, bad_dir, q_schema = _split_write(spark, observed, site_cols, site_table_schema(), folder)
-    return WrittenLoad(
-        folder,
-        good_dir,
-        bad_dir,
-        q_schema,
-        line_stats.get.get("lines", 0) or 0,
-        record_stats.get.get("records", 0) or 0,
-        record_stats.get.get("bad", 0) or 0,
-    )
+    good_dir, bad_dir, q_schema = _split_write(spark, enriched, site_cols, site_table_schema(), folder)
+    good, bad = (spark.read.schema(kind).parquet(part).count() for kind, part in ((site_table_schema(), good_dir), (q_schema, bad_dir)))
+    return WrittenLoad(folder, good_dir, bad_dir, q_schema, good, bad)
 
 
 def write_counts(spark: SparkSession, written: WrittenLoad, deny_lines: DataFrame) -> str:
@@ -236,7 +215,7 @@ def ingest_lines(
 
     load_id = audit_id or str(uuid.uuid4())
     written = write_load(spark, lines, lookup_lines, targets)
-    if require_lines and written.lines == 0:
+    if require_lines and not written.good and not written.bad and lines.isEmpty():
         remove_own_folder(spark, written.folder)
         raise LoadError(f"no landed file matches {file_name!r}")
     if on_error == "fail" and written.bad:

@@ -185,6 +185,38 @@ FROM l FULL JOIN a ON l.uri = a.uri
 """
 
 
+def landing_inventory(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
+    """The state of every object of ``bucket``: ``live``, ``archived`` or ``deleted``, with its size and last change.
+
+    Only notifications of an object's largest generation decide, so deleting an
+    older version leaves a rewritten object live. Every figure is a maximum:
+    order, delays and repeated deliveries play no part.
+    """
+    known = (F.col("data.bucket") == F.lit(bucket)) & F.col("data.name").isNotNull() & F.col("data.generation").isNotNull()
+    # The later a state stands in this order, the more it outweighs the others.
+    kind = F.col("context.event_type")
+    state = F.when(kind == "object.delete", 2).when(kind == "object.archive", 1).otherwise(0)
+    versions = arrivals.where(known).groupBy(
+        object_uri(F.col("data.bucket"), F.col("data.name")).alias("uri"), F.col("data.generation").alias("generation")
+    ).agg(F.max(state).alias("_state"), F.max("data.size").alias("size"), F.max("context.timestamp").alias("changed"))
+    newest = versions.groupBy("uri").agg(F.max(F.struct("generation", "_state", "size", "changed")).alias("_v"))
+    names = F.array(F.lit("live"), F.lit("archived"), F.lit("deleted"))
+    return newest.select("uri", "_v.generation", F.get(names, F.col("_v._state")).alias("state"), "_v.size", "_v.changed")
+
+
+LANDING_INVENTORY_SQL = f"""
+WITH e AS (SELECT DISTINCT event_id, '{URI_SCHEME}' || data.bucket || '/' || data.name AS uri, data.generation AS generation,
+                  context.event_type AS kind, data.size AS size, context.timestamp AS event_time
+           FROM arrivals WHERE data.bucket = '{LANDING_BUCKET}' AND data.name IS NOT NULL AND data.generation IS NOT NULL),
+n AS (SELECT * FROM e WHERE generation = (SELECT max(generation) FROM e o WHERE o.uri = e.uri))
+SELECT uri, generation,
+       CASE WHEN coalesce(bool_or(kind = 'object.delete'), false) THEN 'deleted'
+            WHEN coalesce(bool_or(kind = 'object.archive'), false) THEN 'archived' ELSE 'live' END AS state,
+       max(size) AS size, max(event_time) AS changed
+FROM n GROUP BY uri, generation
+"""
+
+
 def notified_size_check(arrivals: DataFrame, rank_lines: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Per finalize, the object size it announced against the bytes of the file's landed lines.
 

@@ -6,7 +6,7 @@ import pytest
 
 from siteload import jobs
 from siteload.operators import audit, parsing, relational
-from siteload.plans import notifications, reports
+from siteload.plans import notifications, reports, sites
 from tests.compare import duck, rows_of, same_multiset
 
 CASES = {
@@ -57,6 +57,10 @@ CASES = {
     "key_share_by_day": (jobs.key_share_by_day, notifications.KEY_SHARE_BY_DAY_SQL),
     "tld_rank_consistency": (jobs.tld_rank_consistency, reports.TLD_RANK_CONSISTENCY_SQL),
     "repeated_domains": (jobs.repeated_domains, reports.REPEATED_DOMAINS_SQL),
+    "landing_inventory": (jobs.landing_inventory, notifications.LANDING_INVENTORY_SQL),
+    "export_changes": (jobs.export_changes, sites.EXPORT_CHANGES_SQL),
+    "listing_periods": (jobs.listing_periods, sites.LISTING_PERIODS_SQL),
+    "stable_ranking": (jobs.stable_ranking, sites.STABLE_RANKING_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TEST_SCALES", "odd,sf0.01").split(",") if s]
