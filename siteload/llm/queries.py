@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from . import bpe, language_model, neighbours, packing, quality_classifier, quality_rules, secret_scan, sharding, simhash, url_filter
-from .labelled import labelled_rows
 
 SITE_RULES = [
     url_filter.site_rule("allow", "org/"), url_filter.site_rule("block", "example.org/es/"),
@@ -100,8 +99,9 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _target_ratios(documents: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Ratios of documents labelled as good, at most about 20,000, to all documents."""
-    trusted = labelled_rows(documents, labels.where("quality = 1"), 20_000, "text", "doc_id", "quality")
+    """Ratios of all documents labelled as good to all documents."""
+    # Only the labels' keys are held in memory: sorting both sides would sort, and often spill, all texts.
+    trusted = documents.join(labels.where("quality = 1").hint("shuffle_hash"), "doc_id", "left_semi")
     return quality_rules.likelihood_ratios(quality_rules.gram_counts(trusted), quality_rules.gram_counts(documents))
 
 

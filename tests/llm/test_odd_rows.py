@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteload.llm import (
-    bpe, language_model, neighbours, packing, quality_classifier, quality_rules, secret_scan, sharding, simhash, url_filter,
+    bpe, language_model, neighbours, packing, quality_classifier, quality_rules, queries, secret_scan, sharding, simhash,
+    url_filter,
 )
 
 COPY = "one two three four five six seven eight nine ten eleven twelve"
@@ -90,6 +91,12 @@ def test_quality_rules(documents):
     assert all(r.rules.base_failed and not r.rules.kept for r in rows)
 
 
+def test_every_good_document_is_a_target(spark):
+    documents = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    labels = documents.select("doc_id", F.lit(1).alias("quality"))
+    assert not queries._target_ratios(documents, labels).any()
+
+
 @pytest.mark.parametrize("merged", ["true", "false"])
 def test_neighbours_over_several_blocks(spark, merged):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
