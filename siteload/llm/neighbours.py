@@ -29,10 +29,18 @@ def _usable(vector: Column) -> Column:
 
 
 class SortedLines:
-    """Vectors of one block, sorted by their projections on random lines."""
+    """Vectors of one block, sorted by their projections on random lines.
+
+    Equal vectors have one place there, so that all of them are found together. A matrix product may give equal rows
+    results that differ in the last bits.
+    """
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 5):
-        self.vectors, self.longest = vectors, longest
+        self.place, different = pd.factorize(np.array([v.tobytes() for v in vectors + 0.0], object))  # -0.0 becomes 0.0
+        self.copies = np.bincount(self.place)
+        self.rows = np.split(np.argsort(self.place, kind="stable"), np.cumsum(self.copies)[:-1])
+        self.vectors = vectors = np.frombuffer(b"".join(different)).reshape(len(different), -1)
+        self.longest = longest
         # One more coordinate gives all vectors the same length: the largest inner product is then the least distance.
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
         self.lines = np.random.default_rng(seed).normal(size=(LINES, vectors.shape[1] + 1))
@@ -41,16 +49,16 @@ class SortedLines:
         self.sorted = np.take_along_axis(shadows, self.order, axis=1)
 
     def nearest(self, query: np.ndarray, own: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of about the ``most`` nearest, without those at the positions ``own``."""
+        """Positions and inner products of the ``most`` nearest and all that equal the last, without the positions ``own``."""
         length = float(np.linalg.norm(query))
         shadow = self.lines[:, :-1] @ query * (self.longest / length)
         size, least = len(self.vectors), math.ceil(COLLISIONS * LINES)
-        hits, checked = np.zeros(size, np.int16), np.zeros(size, bool)
-        checked[own] = True
-        found, scores = np.empty(0, np.int64), np.empty(0)
+        copies = self.copies - np.bincount(self.place[own], minlength=size)
+        hits, checked = np.zeros(size, np.int16), copies == 0
+        found, scores, last = np.empty(0, np.int64), np.empty(0), -np.inf
         low = high = np.array([np.searchsorted(row, x) for row, x in zip(self.sorted, shadow)])
         radius = 0.5 * self.longest
-        while len(found) < size - len(own):
+        while not checked.all():
             reach = HALF_WIDTH * radius
             wider = [(np.searchsorted(row, x - reach), np.searchsorted(row, x + reach, "right")) for row, x in zip(self.sorted, shadow)]
             for order, a, b, (c, d) in zip(self.order, low, high, wider):
@@ -59,13 +67,18 @@ class SortedLines:
             low, high = np.array(wider).T
             new = np.flatnonzero((hits >= least) & ~checked)
             checked[new] = True
-            found, scores = np.append(found, new), np.append(scores, self.vectors[new] @ query)
-            if len(found) >= most:
-                last = np.partition(scores, -most)[-most] / length * self.longest
-                if 2 * (self.longest**2 - last) <= radius**2:
+            # Added up in order, a score depends on the two vectors alone and compares with those of other blocks.
+            found, scores = np.append(found, new), np.append(scores, np.cumsum(self.vectors[new] * query, axis=1)[:, -1])
+            each = np.repeat(scores, np.minimum(copies[found], most))
+            if len(each) >= most:
+                last = np.partition(each, -most)[-most]
+                if 2 * (self.longest**2 - last / length * self.longest) <= radius**2:
                     break
             radius *= GROWTH
-        return found, scores
+        near = scores >= last
+        rows = np.concatenate([np.empty(0, np.int64), *(self.rows[i] for i in found[near])])
+        others = ~np.isin(rows, own)
+        return rows[others], np.repeat(scores[near], self.copies[found[near]])[others]
 
 
 def nearest_vectors(
@@ -108,13 +121,11 @@ def nearest_vectors(
             for query, v in zip(asking["query_id"], asking["query"]):
                 found, scores = lines.nearest(v, places.get(query, np.empty(0, np.int64)), most)
                 best = np.lexsort((ids[found], -scores))[:most]
-                out.append(pd.DataFrame({"query_id": query, "id": ids[found[best]], "v": [lines.vectors[i] for i in found[best]], "q": [v] * len(best)}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "id", "v", "q"], dtype=object)
+                out.append(pd.DataFrame({"query_id": query, "id": ids[found[best]], "score": scores[best]}))
+        return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "id", "score"], dtype=object)
 
     kind = dict(vectors.dtypes)[key]
     met = held.groupBy("x", "y").cogroup(asked.groupBy("x", "y"))
-    near = met.applyInPandas(search, f"query_id {kind}, id {kind}, v array<double>, q array<double>")
-    product = F.aggregate(F.zip_with("v", "q", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
-    scored = near.select("query_id", "id", product.alias("score"))
+    scored = met.applyInPandas(search, f"query_id {kind}, id {kind}, score double")
     nth = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return scored.withColumn("rank", nth).where(F.col("rank") <= most).select("query_id", "rank", F.col("id").alias(key), "score")

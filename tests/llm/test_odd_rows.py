@@ -112,6 +112,14 @@ def test_neighbours_over_several_blocks(spark, merged):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_equal_neighbours_go_to_the_smaller_keys(spark):
+    different = np.random.default_rng(4).normal(size=(10, 61))
+    ids = np.random.default_rng(5).permutation(400).tolist()
+    table = spark.createDataFrame([(i, different[i % 10].tolist()) for i in ids], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") < 100).groupBy("query_id").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+    assert {r.query_id: r.ids for r in found.collect()} == {q: [i for i in range(q % 10, 400, 10) if i != q][:20] for q in range(100)}
+
+
 def test_near_duplicates(documents):
     kept = [r.text for r in simhash.drop_near_duplicates(documents).collect()]
     assert sum(not (t or "").strip() for t in kept) == sum(t == COPY for t in kept) == bool(kept)
