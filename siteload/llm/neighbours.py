@@ -87,8 +87,8 @@ def nearest_vectors(
     """The ``most`` vectors with the largest inner product for each row that ``queries`` chooses.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the inner product of the original vectors in
-    double precision; equal scores go to the smaller key. Vectors that are null, zero, of another length than the
-    first, or that hold a null or a non-finite number take no part, nor do rows without a key. Rows of a query's own
+    double precision; equal scores go to the smaller key. Vectors that are null, zero, of another length than most,
+    or that hold a null or a non-finite number take no part, nor do rows without a key. Rows of a query's own
     key are no candidates; a row that is repeated exactly counts once. All rows and all queries are dealt into blocks
     that meet pairwise, each pair in a task of its own. Few vectors, or too few near ones, widen the windows until all
     are found.
@@ -100,16 +100,13 @@ def nearest_vectors(
         "vectors",
     )
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    known = clean.agg(
-        F.count("*").alias("rows"), F.coalesce(F.sum(F.col("asks").cast("int")), F.lit(0)).alias("asks"), F.max(length).alias("longest"),
-        F.max(F.struct(F.size("v"))).alias("wide"),
-    ).first()
-    rows, asks = max(1, -(-known.rows // block_rows)), max(1, -(-known.asks // 1024))
-    longest = known.longest or 1.0
+    by_size = clean.groupBy(F.size("v").alias("size")).agg(F.count("*").alias("rows"), F.sum(F.col("asks").cast("int")), F.max(length))
+    size, known, asking, longest = by_size.orderBy(F.desc("rows"), "size").first() or (0, 0, 0, 0.0)
+    rows, asks, longest = max(1, -(-known // block_rows)), max(1, -(-asking // 1024)), longest or 1.0
     # Both sides of the meeting need keys of one type: equal numbers of two types are hashed to different partitions.
     place = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
-    kept = clean.where(F.size("v") == (known.wide[0] if known.wide else 0))
+    kept = clean.where(F.size("v") == size)
     held = kept.select("id", "v", place(rows).alias("x"), each(asks).alias("y"))
     asked = kept.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("query"), place(asks).alias("y"), each(rows).alias("x"))
 

@@ -120,6 +120,12 @@ def test_equal_neighbours_go_to_the_smaller_keys(spark):
     assert {r.query_id: r.ids for r in found.collect()} == {q: [i for i in range(q % 10, 400, 10) if i != q][:20] for q in range(100)}
 
 
+def test_a_longer_vector_leaves_the_others_in(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0]), (3, [9.0, 9.0, 9.0]), (4, [9.0])]
+    found = neighbours.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found.collect()) == [(1, 2, 3.0), (2, 1, 2.0)]
+
+
 def test_near_duplicates(documents):
     kept = [r.text for r in simhash.drop_near_duplicates(documents).collect()]
     assert sum(not (t or "").strip() for t in kept) == sum(t == COPY for t in kept) == bool(kept)
