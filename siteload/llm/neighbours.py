@@ -22,7 +22,7 @@ HALF_WIDTH, COLLISIONS = 1.36, 0.75
 GROWTH = 1.12
 
 
-def _usable(vector: Column) -> Column:
+def usable(vector: Column) -> Column:
     values = vector.cast("array<double>")
     fine = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     return vector.isNotNull() & fine & F.exists(values, lambda x: x != 0)
@@ -95,7 +95,7 @@ def nearest_vectors(
     """
     own = F.col(f"`{vector}`").cast("array<double>")
     clean = keep(
-        vectors.where(F.col(f"`{key}`").isNotNull() & _usable(F.col(f"`{vector}`")))
+        vectors.where(F.col(f"`{key}`").isNotNull() & usable(F.col(f"`{vector}`")))
         .select(F.col(f"`{key}`").alias("id"), own.alias("v"), F.coalesce(queries, F.lit(False)).alias("asks")).distinct(),
         "vectors",
     )

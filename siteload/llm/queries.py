@@ -10,7 +10,7 @@ import os
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import bpe, language_model, neighbours, packing, quality_classifier, quality_rules, secret_scan, sharding, simhash, url_filter
+from . import bpe, language_model, neighbours, packing, quality_classifier, quality_rules, secret_scan, sharding, simhash, url_filter, vector_dedup
 
 SITE_RULES = [
     url_filter.site_rule("allow", "org/"), url_filter.site_rule("block", "example.org/es/"),
@@ -131,6 +131,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents, _tokenizer())
 
 
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies each vector has, and the group that these links put it in; one of each group is kept."""
+    linked = vector_dedup.link_near_duplicates(_table(spark, tables_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good ones."""
     model = quality_classifier.train(docs, _table(spark, tables_dir, "labels"))
