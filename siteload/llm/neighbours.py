@@ -22,10 +22,14 @@ HALF_WIDTH, COLLISIONS = 1.36, 0.75
 GROWTH = 1.12
 
 
+def finite(vector: Column) -> Column:
+    """Whether there is a vector and all of its numbers are known and finite."""
+    fine = F.forall(vector.cast("array<double>"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return vector.isNotNull() & fine
+
+
 def usable(vector: Column) -> Column:
-    values = vector.cast("array<double>")
-    fine = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return vector.isNotNull() & fine & F.exists(values, lambda x: x != 0)
+    return finite(vector) & F.exists(vector.cast("array<double>"), lambda x: x != 0)
 
 
 class SortedLines:
