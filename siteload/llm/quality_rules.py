@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 GRAM, BITS = 3, 16
 CHUNK = 1 << 20
+ADDERS = 64  #: tasks that add up the counts of all others
 WINDOW = 8
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Bytes that begin a code point and are not white space.
@@ -41,14 +42,21 @@ def gram_counts(documents: DataFrame, text: str = "text") -> np.ndarray:
             for value in batch.column(0):
                 for grams in _grams(value.as_py() or b""):
                     sums += np.bincount(grams, minlength=1 << BITS)
-        seen = np.flatnonzero(sums)
-        yield pa.record_batch({"gram": pa.array(seen, pa.int64()), "n": pa.array(sums[seen], pa.int64())})
-
-    found = documents.select(F.col(f"`{text}`").cast("binary")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n"))
-    counts = np.zeros(1 << BITS)
-    for gram, n in found.collect():
-        counts[gram] = n
-    return counts
+        yield pa.record_batch({"counts": pa.array([sums.tobytes()])})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << BITS, np.int64)
+        for batch in batches:
+            for value in batch.column(0):
+                sums += np.frombuffer(value.as_py(), np.int64)
+        yield pa.record_batch({"counts": pa.array([sums.tobytes()])})
+
+    # One row of all counts from each task; they are added up in two levels, so that no task reads them all.
+    found = documents.select(F.col(f"`{text}`").cast("binary")).mapInArrow(count, "counts binary")
+    for parts in (ADDERS, 1):
+        found = found.repartition(parts).mapInArrow(add, "counts binary")
+    total = found.first()
+    return np.frombuffer(total.counts, np.int64).astype(float) if total else np.zeros(1 << BITS)
 
 
 def likelihood_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
