@@ -48,7 +48,8 @@ class WordBpe:
         # Byte-level vocabularies write visible Latin-1 characters as themselves, other bytes from U+0100 on.
         seen, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
         self.letters = [chr(b if b in seen else next(other)) for b in range(256)]
-        self.chunks, self.words, self.parts = Recent(self._encode_chunk), Recent(self._encode_word), Recent(self._encode_part, 600_000)
+        self.chunks, self.words = Recent(self._encode_chunk), Recent(self._encode_word)
+        self.plain, self.parts = Recent(self._encode_plain, 600_000), Recent(self._encode_part)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Join adjacent pairs, the leftmost of the lowest rank first, until no pair has a merge."""
@@ -99,10 +100,15 @@ class WordBpe:
     def _encode_part(self, part: str) -> bytes:
         return self._encode_word("".join(map(self.letters.__getitem__, part.encode())))
 
+    def _encode_plain(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self._encode_word(word)
+        return b"".join(map(self.parts.__getitem__, PLAIN_PARTS.findall(word)))
+
     def _encode_ordinary(self, text: bytes) -> bytes:
         plain = text.decode()
         if PLAIN.fullmatch(plain):
-            return b"".join(map(self.parts.__getitem__, PLAIN_PARTS.findall(plain.lower())))
+            return b"".join(map(self.plain.__getitem__, plain.lower().split()))
         return b"".join(map(self.chunks.__getitem__, text.split()))
 
     def encode(self, text: bytes) -> bytes:
@@ -115,6 +121,11 @@ class WordBpe:
             for k, part in enumerate(parts)
         )
 
+    def forget(self) -> None:
+        """Free the memory of words met lately."""
+        for memory in (self.chunks, self.words, self.plain, self.parts):
+            memory.clear()
+
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, special ones too, joined by spaces, as the file names no decoder."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -129,7 +140,7 @@ class LibraryBpe(WordBpe):
 
 @lru_cache(maxsize=1)
 def word_bpe(path: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
-    """One encoder for each worker process, kept between its tasks."""
+    """One encoder for each worker process. Tasks share its vocabulary; each frees the words it met."""
     return kind(path)
 
 
@@ -139,13 +150,13 @@ def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -
     ``tokenizer`` is the path of a word BPE file that every executor can read. A null or empty text has no ids.
     Rows and other columns stay; an existing ``token_ids`` is replaced.
     """
-    ids = _changed(lambda value: word_bpe(tokenizer).encode(value), "binary", pa.binary())
+    ids = _changed(tokenizer, lambda bpe, value: bpe.encode(value), "binary", pa.binary())
     return documents.withColumn("token_ids", ids(F.col(f"`{text}`").cast("binary")))
 
 
 def decode_documents(documents: DataFrame, tokenizer: str, ids: str = "token_ids") -> DataFrame:
     """Add ``decoded_text`` from the ids alone; null ids give an empty text, an existing column is replaced."""
-    decoded = _changed(lambda value: word_bpe(tokenizer).decode(value), "string", pa.string())
+    decoded = _changed(tokenizer, lambda bpe, value: bpe.decode(value), "string", pa.string())
     return documents.withColumn("decoded_text", decoded(F.col(f"`{ids}`").cast("binary")))
 
 
@@ -156,29 +167,31 @@ def round_trip(documents: DataFrame, tokenizer: str, text: str = "text") -> Data
     ``coded`` is replaced.
     """
 
-    def both(value: bytes) -> dict:
-        ids = word_bpe(tokenizer).encode(value)
-        return {"token_ids": ids, "decoded_text": word_bpe(tokenizer).decode(ids)}
+    def both(bpe: WordBpe, value: bytes) -> dict:
+        ids = bpe.encode(value)
+        return {"token_ids": ids, "decoded_text": bpe.decode(ids)}
 
     kind = pa.struct([("token_ids", pa.binary()), ("decoded_text", pa.string())])
-    coded = _changed(both, "token_ids binary, decoded_text string", kind)
+    coded = _changed(tokenizer, both, "token_ids binary, decoded_text string", kind)
     return documents.withColumn("coded", coded(F.col(f"`{text}`").cast("binary")))
 
 
-def _changed(change, kind: str, arrow: pa.DataType):
+def _changed(tokenizer: str, change, kind: str, arrow: pa.DataType):
     """A function of a binary column that returns its results a few megabytes at a time, however long the texts are."""
 
     @F.arrow_udf(kind)
     def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = word_bpe(tokenizer)
         for batch in batches:
             done, held = [], 0
             for value in batch:
                 data = value.as_py() or b""
-                done.append(change(data))
+                done.append(change(bpe, data))
                 held += len(data)
                 if held >= PIECE:
                     yield pa.array(done, arrow)
                     done, held = [], 0
             yield pa.array(done, arrow)
+        bpe.forget()
 
     return changed

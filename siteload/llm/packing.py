@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .bpe import LibraryBpe, word_bpe
+from .bpe import PIECE, LibraryBpe, word_bpe
 from .scratch import keep
 
 
@@ -71,38 +71,53 @@ def _places(plan: list[tuple[Counter, int]]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "first", "bin", "offset", "each"]).sort_values(["length", "first"])
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, room: int = 4096, end: int = 1, text: str = "text") -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer: str, room: int = 4096, end: int = 1, text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence of at most ``room`` tokens.
 
     A document is its token ids and the id ``end``; only longer ones are cut, into pieces of ``room`` tokens. Adds
-    ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` to the document's other columns;
-    the text itself is left out and columns of these names are replaced. A null or empty text is one piece with the
-    end alone, repeated rows are packed each, an empty table gives an empty one. Numbers of sequences have no gaps.
+    ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and ``offset`` to the document's other columns, and
+    ``ids``, the piece's tokens as little-endian unsigned 32-bit integers, if ``with_ids`` is set: the pieces of a
+    sequence, in order of their offsets, are what a model trains on. The text itself is left out and columns of these
+    names are replaced. A null or empty text is one piece with the end alone, repeated rows are packed each, an empty
+    table gives an empty one. Numbers of sequences have no gaps.
     """
-    added = ("piece", "start", "length", "ids_crc32")
+    added = ["piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])]
+    fields = [("piece", pa.int32()), *((n, pa.int64()) for n in ("start", "length", "ids_crc32", "nth")), ("task", pa.int32())]
+    kind = "piece:int,start:bigint,length:bigint,ids_crc32:bigint,nth:bigint,task:int"
+    if with_ids:
+        fields, kind = [*fields, ("ids", pa.binary())], f"{kind},ids:binary"
 
-    @F.arrow_udf("array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,nth:bigint,task:int>>")
+    @F.arrow_udf(f"array<struct<{kind}>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, seen, task = word_bpe(tokenizer, LibraryBpe).encode, Counter(), TaskContext.get().partitionId()
-        last = np.array(end, "<u4").tobytes()
-        fields = [("piece", pa.int32()), *((n, pa.int64()) for n in ("start", "length", "ids_crc32", "nth")), ("task", pa.int32())]
+        bpe, seen, task = word_bpe(tokenizer, LibraryBpe), Counter(), TaskContext.get().partitionId()
+        last, arrow = np.array(end, "<u4").tobytes(), pa.list_(pa.struct(fields))
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for value in batch:
-                ids, pieces = encode(value.as_py() or b"") + last, []
+                ids, pieces = bpe.encode(value.as_py() or b"") + last, []
                 for k, at in enumerate(range(0, len(ids), 4 * room)):
                     part = ids[at : at + 4 * room]
                     length = len(part) // 4
                     pieces.append({"piece": k, "start": at // 4, "length": length, "ids_crc32": zlib.crc32(part), "nth": seen[length], "task": task})
+                    if with_ids:
+                        pieces[-1]["ids"] = part
                     seen[length] += 1
                 rows.append(pieces)
-            yield pa.array(rows, pa.list_(pa.struct(fields)))
-
-    rest = [F.col(f"`{c}`") for c in documents.columns if c not in (*added, text, "sequence_id", "offset", "_pieces")]
+                held += len(ids)
+                if held >= PIECE:
+                    yield pa.array(rows, arrow)
+                    rows, held = [], 0
+            yield pa.array(rows, arrow)
+        bpe.forget()
+
+    rest = [c for c in documents.columns if c not in (*added, text, "sequence_id", "offset")]
+    row = F.struct(*(F.col(f"`{c}`") for c in rest)) if rest else F.lit(None)
     # Kept, so that the numbers of the pieces within their task stay what the plan was made from.
-    cuts = documents.select(*rest, cut(F.col(f"`{text}`").cast("binary")).alias("_pieces"))
-    pieces = keep(cuts.select(*rest, F.explode("_pieces").alias("_p")), "pieces")
-    by_task = pieces.groupBy("_p.task", "_p.length").count()
+    cuts = documents.select(row.alias("row"), cut(F.col(f"`{text}`").cast("binary")).alias("pieces"))
+    pieces = keep(cuts.select("row", F.explode("pieces").alias("p")), "pieces")
+    by_task = pieces.groupBy("p.task", "p.length").count()
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = _places(plan_bins(counts, room))
     runs = {length: run.to_numpy() for length, run in places.groupby("length")}
@@ -117,7 +132,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, room: int = 4096, end:
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    before = by_task.select(F.col("task").alias("_task"), F.col("length").alias("_length"), F.coalesce(earlier, F.lit(0)).alias("_before"))
-    numbered = pieces.join(before, (F.col("_p.task") == F.col("_task")) & (F.col("_p.length") == F.col("_length")))
-    placed = numbered.withColumn("_at", place("_p.length", F.col("_p.nth") + F.col("_before")))
-    return placed.select(*rest, *(F.col(f"_p.{c}").alias(c) for c in added), "_at.sequence_id", "_at.offset")
+    before = by_task.select("task", "length", F.coalesce(earlier, F.lit(0)).alias("before"))
+    numbered = pieces.join(before, (F.col("p.task") == F.col("task")) & (F.col("p.length") == F.col("length")))
+    placed = numbered.withColumn("at", place("p.length", F.col("p.nth") + F.col("before")))
+    own = [F.col("row").getField(c).alias(c) for c in rest]
+    return placed.select(*own, *(F.col(f"p.{c}").alias(c) for c in added), "at.sequence_id", "at.offset")

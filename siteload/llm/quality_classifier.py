@@ -126,6 +126,7 @@ def train(
                         order = np.argsort(ids, kind="stable")
                         seen, first = np.unique(ids[order], return_index=True)
                         sums[seen] += np.add.reduceat(near[order], first, axis=0)
+        UNITS_OF.clear()  # the process lives on and serves other operators
         yield pa.record_batch({"sums": pa.array([sums.astype(np.float32).tobytes()])})
 
     # A fixed number of parts, so that the driver adds up as many fixed-size tables at any size of the input.
@@ -169,5 +170,6 @@ def score_documents(documents: DataFrame, model: QualityModel, text: str = "text
         for batch in batches:
             pooled = [model.pooled(value.as_py() or b"") for value in batch]
             yield pa.array(model.probability(np.array(pooled)) if pooled else [], pa.float64())
+        UNITS_OF.clear()  # the process lives on and serves other operators
 
     return documents.withColumn("quality_score", score(F.col(f"`{text}`").cast("binary")))

@@ -162,5 +162,5 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents in their places in training sequences."""
-    return packing.pack_documents(docs, _tokenizer())
+    """The pieces of all documents with their token ids, in their places in training sequences."""
+    return packing.pack_documents(docs, _tokenizer(), with_ids=True)

@@ -8,18 +8,15 @@ MOST = 300_000
 
 
 class Recent(dict):
-    """Values that ``compute`` gives for keys, kept for those in recent use: ``most`` at a time, whatever comes."""
+    """Values that ``compute`` gives for keys, ``most`` at a time: a full memory is emptied, and fills again with what recurs."""
 
     def __init__(self, compute: Callable, most: int = MOST):
         super().__init__()
-        self.compute, self.half, self.older = compute, max(1, most // 2), {}
+        self.compute, self.most = compute, most
 
     def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.half:
-            self.older = dict(self)
+        value = self.compute(key)
+        if len(self) >= self.most:
             self.clear()
         self[key] = value
         return value

@@ -31,21 +31,23 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def _running_totals(lengths: Column) -> Column:
-    """Sums of all items up to each one. Blocks keep it near linear: adding to an array copies it."""
-    zero = F.lit(0).cast("long")
-    grow = lambda done, x: F.array_append(done, F.element_at(done, -1) + x)
+def _running(items: Column, start: Column, step) -> Column:
+    """``start`` and what ``step`` makes of it with each item in turn, one value before each item and one behind the last.
+
+    ``step`` is associative, such as a sum. Blocks keep this near linear: adding to an array copies it.
+    """
+    grow = lambda done, x: F.array_append(done, step(F.element_at(done, -1), x))
 
     def in_blocks(items: Column) -> Column:
         first = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
-        totals = F.transform(first, lambda i: F.aggregate(F.slice(items, i, BLOCK), zero, lambda a, x: a + x))
+        totals = F.transform(first, lambda i: F.aggregate(F.slice(items, i, BLOCK), start, step))
         block = lambda before, i, k: F.slice(F.aggregate(F.slice(items, i, BLOCK), F.array(F.get(before, k)), grow), 2, BLOCK)
         return _let(
-            F.aggregate(totals, F.array(zero), grow),
-            lambda before: F.flatten(F.transform(first, lambda i, k: block(before, i, k))),
+            F.aggregate(totals, F.array(start), grow),
+            lambda before: F.concat(F.array(start), F.flatten(F.transform(first, lambda i, k: block(before, i, k)))),
         )
 
-    return _let(lengths, in_blocks)
+    return _let(items, in_blocks)
 
 
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, keep) -> Column:
@@ -63,9 +65,10 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, keep)
             (end - F.length(hit)).alias("start"), F.lit(order).alias("kind_order"), F.lit(kind).alias("kind"), end.alias("end")
         )
         choose = lambda ends: F.transform(
-            f["hits"], lambda hit, i: F.when(keep(F.get(f["secrets"], i)), span(hit, F.get(ends, i)))
+            f["hits"], lambda hit, i: F.when(keep(F.get(f["secrets"], i)), span(hit, F.get(ends, i + 1)))
         )
-        return F.filter(_let(_running_totals(lengths), choose), lambda s: s.isNotNull())
+        ends = _running(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
+        return F.filter(_let(ends, choose), lambda s: s.isNotNull())
 
     return F.when(text.rlike(pattern), _let(found, spans).cast(SPAN)).otherwise(F.array().cast(SPAN))
 
@@ -145,17 +148,23 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text", t
 def redact(documents: DataFrame, text: str = "text") -> DataFrame:
     """Replace each span of ``secrets`` in the text by ``[SECRET]``; overlapping spans become one."""
     secrets, whole = F.col("secrets"), F.col(f"`{text}`")
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        before = F.substring(whole, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        new = F.array_append(F.array_append(state["parts"], before), F.lit("[SECRET]"))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], new).otherwise(state["parts"]).alias("parts")
-        )
-
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(whole, (state["at"] + 1).cast("int"), F.length(whole)))
-    return documents.withColumn(text, F.when(F.size(secrets) == 0, whole).otherwise(F.aggregate(secrets, start, step, rest)))
+    # Four bytes for each code point: a part is then copied from its place, without reading what lies before it.
+    wide = lambda part: F.encode(part, "UTF-32")
+
+    def part(data: Column, start: Column, end: Column) -> Column:
+        # The letter in front keeps a byte-order mark at the start from being dropped.
+        cut = F.substring(data, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        return F.substr(F.decode(F.concat(wide(F.lit("x")), cut), "UTF-32"), F.lit(2))
+
+    def replaced(both: Column) -> Column:
+        data, done = both["data"], both["done"]
+        before = F.transform(secrets, lambda s, i: F.when(s["start"] >= F.get(done, i), F.concat(part(data, F.get(done, i), s["start"]), F.lit("[SECRET]"))))
+        rest = part(data, F.element_at(done, -1), F.octet_length(data) / 4)
+        return F.concat(F.array_join(before, ""), rest)
+
+    ends = _running(F.transform(secrets, lambda s: s["end"]), F.lit(0).cast("long"), lambda a, x: F.greatest(a, x))
+    both = F.struct(wide(whole).alias("data"), ends.alias("done"))
+    return documents.withColumn(text, F.when(F.size(secrets) == 0, whole).otherwise(_let(both, replaced)))
 
 
 def span_text(secrets: Column) -> Column:

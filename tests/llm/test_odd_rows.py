@@ -18,7 +18,8 @@ COPY = "one two three four five six seven eight nine ten eleven twelve"
 LONG = "word another " * 100_000 + "\N{GRINNING FACE} end"
 TEXTS = [None, "", "   \n", COPY, COPY, LONG, "token = abcdef123456"]
 #: Names that operators add or use themselves.
-CLASHING = ("secrets", "rules", "lm", "token_ids", "shard", "slot", "piece", "quality_score", "site_rule", "t", "a", "part", "label")
+CLASHING = ("secrets", "rules", "lm", "token_ids", "shard", "slot", "piece", "quality_score", "site_rule", "t", "a", "part", "label",
+            "p", "at", "row", "pieces", "_p", "_task", "_length", "_at")
 
 
 @pytest.fixture(scope="module", params=["rows", "empty"])
