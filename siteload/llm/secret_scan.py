@@ -24,6 +24,17 @@ PATTERNS = (
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 SPAN = "array<struct<start:bigint,kind_order:int,kind:string,end:bigint>>"
 BLOCK = 512
+LEAST_DIFFERENT = 6  #: characters; separator lines have fewer
+#: Words that names in programs and addresses are often made of.
+NAME_WORDS = (
+    "account action address array author base batch body buffer build button cache change check child class client code "
+    "color column comment config content control count current data date default detail device document download edit "
+    "element email error event example field file filter first folder format function global group handler header height "
+    "history home image import index input instance item join key language last layout length level library limit line "
+    "list local login manager map member memory message method model module month name network node number object option "
+    "order output page parent password path payment picture plugin position post price private product profile project "
+    "public query range rate record region remote report request resource response result role schema screen script"
+).split()
 
 
 def _let(value: Column, use) -> Column:
@@ -104,36 +115,48 @@ def likelihood_ratio(token: Column, ratios: np.ndarray) -> Column:
     return F.aggregate(codes, start, step, lambda state: state["sum"]) / F.length(token)
 
 
-def labelled_samples(documents: DataFrame, text: str = "text", rows: int = 1000) -> DataFrame:
-    """Samples to train on: encoded digests as random strings, the corpus's own words joined as identifiers.
+def _name_forms(words: list[Column], number: Column) -> Column:
+    """The ways in which words become a name: snake_case, CamelCase, a path, one with a date, and others."""
+    small = [F.lower(w) for w in words]
+    date = F.date_format(F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(number, F.lit(15_000)).cast("int")), "yyyy/MM/dd")
+    return F.array(
+        F.concat_ws("_", *small), F.upper(F.concat_ws("_", *small)), F.concat(*(F.initcap(w) for w in words)),
+        F.concat(small[0], *(F.initcap(w) for w in words[1:])), F.concat_ws("-", *small, F.pmod(number, F.lit(1000))),
+        F.concat_ws("/", *small), F.concat_ws("/", date, F.concat_ws("-", *small)),
+        F.substring(F.regexp_replace(F.sha2(number.cast("string"), 256), "[a-f]", ""), 1, 30),
+    )
+
 
-    The identifiers come from about ``rows`` different texts, or all if there are fewer, chosen by a hash before any
-    text is moved; as many digests are made. A word is a run of ASCII letters.
+def labelled_samples(documents: DataFrame, text: str = "text", rows: int = 10_000, texts: int = 100) -> DataFrame:
+    """Samples to train on: encoded digests as random strings, and names, paths and numbers as ordinary ones.
+
+    ``rows`` names are made of `NAME_WORDS`, and further ones of the words of about ``texts`` different texts, or all if
+    there are fewer, chosen by a hash before any text is moved. As many digests are made as names. A word is a run of
+    ASCII letters.
     """
     digest, short = F.unhex(F.sha2(F.col("id").cast("string"), 256)), F.unhex(F.sha1(F.col("id").cast("string")))
     coded = F.array(
         F.base64(digest), F.regexp_replace(F.base64(digest), "[+/=]", ""), F.lower(F.hex(short)), F.upper(F.hex(short))
     )
-    random = documents.sparkSession.range(rows).select(F.explode(coded).alias("text"), F.lit(True).alias("is_random"))
-    share = min(1.0, rows / max(1, documents.count()))
+    numbers = documents.sparkSession.range(rows)
+    random = numbers.select(F.explode(coded).alias("text"), F.lit(True).alias("is_random"))
+    word = lambda k: F.element_at(F.lit(NAME_WORDS), (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(len(NAME_WORDS))) + 1).cast("int"))
+    names = numbers.select(F.explode(_name_forms([word(k) for k in range(4)], F.xxhash64("id"))).alias("text"), F.lit(False).alias("is_random"))
+    share = min(1.0, texts / max(1, documents.count()))
     chosen = F.pmod(F.xxhash64("t"), F.lit(STEPS)) < F.lit(int(share * STEPS))
     some = documents.select(F.col(f"`{text}`").alias("t")).where(F.col("t").isNotNull() & chosen).distinct()
     pair = F.lit("([A-Za-z]{2,})[^A-Za-z]+([A-Za-z]{2,})")
     words = F.arrays_zip(F.regexp_extract_all("t", pair, F.lit(1)).alias("one"), F.regexp_extract_all("t", pair, F.lit(2)).alias("two"))
-    number = (F.length("one") * 7 + F.length("two")).cast("string")
-    forms = F.array(
-        F.lower(F.concat_ws("_", "one", "two")), F.concat(F.initcap("one"), F.initcap("two")),
-        F.upper(F.concat_ws("_", "one", "two")), F.lower(F.concat_ws("-", "one", "two", number)),
-    )
+    forms = _name_forms([F.col("one"), F.col("two")], F.xxhash64("one", "two"))
     ordinary = some.select(F.inline(words)).select(F.explode(forms).alias("text"), F.lit(False).alias("is_random"))
-    return random.unionByName(ordinary)
+    return random.unionByName(names).unionByName(ordinary)
 
 
-def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text", threshold: float = 0.35) -> DataFrame:
+def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text", threshold: float = 1.25) -> DataFrame:
     """Add ``secrets``: an array of (start, kind_order, kind, end), in code points, end exclusive, by start and kind.
 
-    ``random`` marks tokens of 20 or more characters whose mean log-likelihood ratio exceeds ``threshold``; a
-    secret that a pattern finds too is listed under both kinds. A null or empty text has an empty array, repeated
+    ``random`` marks tokens of 20 or more characters, `LEAST_DIFFERENT` of them different, whose mean log-likelihood
+    ratio exceeds ``threshold``; a secret that a pattern finds too is listed under both kinds. A null or empty text has an empty array, repeated
     rows get equal ones, an empty table gives an empty one; a column named ``secrets`` is replaced.
     """
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -141,7 +164,9 @@ def find_secrets(documents: DataFrame, ratios: np.ndarray, text: str = "text", t
         _spans(whole, order, kind, pattern, group, lambda secret, n=least: F.length(secret) >= n)
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
     ]
-    found.append(_spans(whole, len(PATTERNS), "random", CANDIDATE, 0, lambda token: likelihood_ratio(token, ratios) > threshold))
+    varied = lambda token: F.size(F.array_distinct(F.split(token, ""))) >= LEAST_DIFFERENT
+    drawn = lambda token: varied(token) & (likelihood_ratio(token, ratios) > threshold)
+    found.append(_spans(whole, len(PATTERNS), "random", CANDIDATE, 0, drawn))
     return documents.withColumn("secrets", F.array_sort(F.concat(*found)))
 
 
