@@ -11,7 +11,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,8 +47,8 @@ class WordBpe:
         # Byte-level vocabularies write visible Latin-1 characters as themselves, other bytes from U+0100 on.
         seen, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
         self.letters = [chr(b if b in seen else next(other)) for b in range(256)]
-        self.chunks, self.words = Recent(self._encode_chunk), Recent(self._encode_word)
-        self.plain, self.parts = Recent(self._encode_plain, 600_000), Recent(self._encode_part)
+        self.memories = [Recent(f) for f in (self._encode_chunk, self._encode_word, self._encode_plain, self._encode_part)]
+        self.chunks, self.words, self.plain, self.parts = self.memories
 
     def merge(self, ids: list[int]) -> list[int]:
         """Join adjacent pairs, the leftmost of the lowest rank first, until no pair has a merge."""
@@ -122,8 +121,8 @@ class WordBpe:
         )
 
     def forget(self) -> None:
-        """Free the memory of words met lately."""
-        for memory in (self.chunks, self.words, self.plain, self.parts):
+        """Free the words met lately, as a task does at its end: its process lives on and serves other operators."""
+        for memory in self.memories:
             memory.clear()
 
     def decode(self, ids: bytes) -> str:
@@ -138,12 +137,6 @@ class LibraryBpe(WordBpe):
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
 
-@lru_cache(maxsize=1)
-def word_bpe(path: str, kind: type[WordBpe] = WordBpe) -> WordBpe:
-    """One encoder for each worker process. Tasks share its vocabulary; each frees the words it met."""
-    return kind(path)
-
-
 def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, a binary column of little-endian unsigned 32-bit ids, to every row.
 
@@ -181,7 +174,7 @@ def _changed(tokenizer: str, change, kind: str, arrow: pa.DataType):
 
     @F.arrow_udf(kind)
     def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = word_bpe(tokenizer)
+        bpe = WordBpe(tokenizer)
         for batch in batches:
             done, held = [], 0
             for value in batch:

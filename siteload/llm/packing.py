@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .bpe import PIECE, LibraryBpe, word_bpe
+from .bpe import PIECE, LibraryBpe
 from .scratch import keep
 
 
@@ -91,7 +91,7 @@ def pack_documents(
 
     @F.arrow_udf(f"array<struct<{kind}>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, seen, task = word_bpe(tokenizer, LibraryBpe), Counter(), TaskContext.get().partitionId()
+        bpe, seen, task = LibraryBpe(tokenizer), Counter(), TaskContext.get().partitionId()
         last, arrow = np.array(end, "<u4").tobytes(), pa.list_(pa.struct(fields))
         for batch in batches:
             rows, held = [], 0
@@ -114,8 +114,9 @@ def pack_documents(
 
     rest = [c for c in documents.columns if c not in (*added, text, "sequence_id", "offset")]
     row = F.struct(*(F.col(f"`{c}`") for c in rest)) if rest else F.lit(None)
-    # Kept, so that the numbers of the pieces within their task stay what the plan was made from.
-    cuts = documents.select(row.alias("row"), cut(F.col(f"`{text}`").cast("binary")).alias("pieces"))
+    # Kept, so that the numbers of the pieces within their task stay what the plan was made from. They depend on the
+    # task, and Spark must know it: it would else cut every text twice, first to filter out those without pieces.
+    cuts = documents.select(row.alias("row"), cut.asNondeterministic()(F.col(f"`{text}`").cast("binary")).alias("pieces"))
     pieces = keep(cuts.select("row", F.explode("pieces").alias("p")), "pieces")
     by_task = pieces.groupBy("p.task", "p.length").count()
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}

@@ -175,7 +175,7 @@ def _member_links(open_pairs: DataFrame, dealt: DataFrame, balls: DataFrame, thr
 
     side = lambda name: blocks.select(F.col("ball").alias(name), F.col("members").alias(f"members_{name}"))
     met = open_pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
-    return met.select("a", "b", F.explode(count("members_a", "members_b")).alias("m")).select("a", "b", "m.uid", "m.n")
+    return met.select("a", "b", F.explode_outer(count("members_a", "members_b")).alias("m")).select("a", "b", "m.uid", "m.n").where("uid is not null")
 
 
 def link_near_duplicates(
