@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from siteload.operators import audit as audit_ops
 from siteload.operators import parsing as parse_ops
 from siteload.operators import relational as rel_ops
+from siteload.plans import history as history_ops
 from siteload.plans import ingest as ingest_ops
+from siteload.plans import lookalikes as lookalike_ops
 from siteload.plans import notifications as note_ops
 from siteload.plans import reports as report_ops
 from siteload.plans import sites as site_ops
@@ -435,6 +437,41 @@ def stable_ranking(spark, tables_dir):
     return site_ops.stable_ranking(read_table(spark, tables_dir, "rank_lines"), lines(spark, tables_dir))
 
 
+def lookalike_sites(spark, tables_dir):
+    return lookalike_ops.lookalike_sites(lines(spark, tables_dir))
+
+
+# --- site tables over all exports --------------------------------------------------------------------
+
+
+def _load_all_exports(spark, tables_dir, label, with_lookup=False):
+    """Load every announced export into new site tables; returns their folder."""
+    root = fresh_folder(spark, label)
+    exports = site_ops.landed_exports(arrivals(spark, tables_dir))
+    lookup = lookup_lines(spark, tables_dir) if with_lookup else None
+    history_ops.load_exports(spark, lines(spark, tables_dir), exports, root, lookup)
+    return root
+
+
+def site_history(spark, tables_dir):
+    """All good records of all announced exports, by landing day."""
+    return history_ops.site_history(spark, _load_all_exports(spark, tables_dir, "site-history", with_lookup=True))
+
+
+def current_sites(spark, tables_dir):
+    """Each site's newest values over all announced exports."""
+    return history_ops.current_sites(spark, _load_all_exports(spark, tables_dir, "current-sites"))
+
+
+def withdraw_export(spark, tables_dir):
+    """The current sites after the largest announced export was loaded with all others and withdrawn again."""
+    root = _load_all_exports(spark, tables_dir, "withdraw-export", with_lookup=True)
+    largest = history_ops.loaded_files(spark, root).orderBy(F.desc(F.col("good") + F.col("bad")), "uri").first()
+    if largest:
+        history_ops.withdraw_export(spark, largest["uri"], root)
+    return history_ops.current_sites(spark, root)
+
+
 # --- reports over notifications ---------------------------------------------------------------------
 
 

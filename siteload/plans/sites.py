@@ -21,15 +21,20 @@ from siteload.sinks import stored
 SCORE_OF_FIRST = 1_000_000_000_000
 
 
-def listings(lines: DataFrame) -> DataFrame:
-    """One row per file and site it lists: ``uri, site, GlobalRank, TLD``.
+def site_listings(records: DataFrame, *values: str) -> DataFrame:
+    """One row per file and site that the good ``records`` list: ``uri, site, GlobalRank`` and the record's ``values``.
 
     A site is the domain without surrounding spaces, A-Z in lower case.
     """
     site = F.translate(F.trim("Domain"), ascii_uppercase, ascii_lowercase)
-    listed = good_records(lines).withColumn("site", site).where((F.col("GlobalRank") >= 1) & (F.col("site") != ""))
-    best = listed.groupBy("uri", "site").agg(F.min(F.struct("GlobalRank", "line_no", KEY_FIELD)).alias("_best"))
-    return best.select("uri", "site", "_best.GlobalRank", f"_best.{KEY_FIELD}")
+    listed = records.withColumn("site", site).where((F.col("GlobalRank") >= 1) & (F.col("site") != ""))
+    best = listed.groupBy("uri", "site").agg(F.min(F.struct("GlobalRank", "line_no", *values)).alias("_best"))
+    return best.select("uri", "site", "_best.GlobalRank", *(f"_best.{v}" for v in values))
+
+
+def listings(lines: DataFrame) -> DataFrame:
+    """The listings of all landed files: ``uri, site, GlobalRank, TLD``."""
+    return site_listings(good_records(lines), KEY_FIELD)
 
 
 LISTINGS_SQL = f"""
