@@ -35,7 +35,7 @@ def test_all_pairs_agree(spark, letters):
 
 def test_names_of_many_characters(spark, monkeypatch):
     monkeypatch.setattr(lookalikes, "PIECE", 1000)
-    long = "".join(random.Random(1).choice("abc") for _ in range(30_000))
+    long = "".join(random.Random(1).choices("abc", k=30_000))
     k = next(i for i in range(20_000, 30_000) if long[i] != long[i + 1])
     names = [long, long[:100] + long[101:], long[:k] + long[k + 1] + long[k] + long[k + 2 :], long + "c", "x" + long + "x", "short"]
     found = lookalikes.lookalikes(spark.createDataFrame([(n, i) for i, n in enumerate(names)], "site string, best_rank long"))
