@@ -14,6 +14,7 @@ the audit row is appended last, so an audit row always marks a published load.
 
 import re
 import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,7 @@ class WrittenLoad:
     quarantine_schema: object
     good: int
     bad: int
+    counts_dir: str = None
 
 
 def write_load(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, targets: LoadTargets) -> WrittenLoad:
@@ -133,7 +135,9 @@ def write_load(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, t
     enriched = enrich_lookup(checked, merge_lookup(parse_lookup(lookup_lines)))
     site_cols = SITE_FIELDS + [DESCRIPTION_FIELD]
     good_dir, bad_dir, q_schema = _split_write(spark, enriched, site_cols, site_table_schema(), folder)
-    good, bad = (spark.read.schema(kind).parquet(part).count() for kind, part in ((site_table_schema(), good_dir), (q_schema, bad_dir)))
+    # Only the name of each row's folder is read.
+    written = spark.read.schema("is_bad boolean").parquet(folder)
+    good, bad = written.agg(F.count(F.when(~F.col("is_bad"), 1)), F.count(F.when(F.col("is_bad"), 1))).first()
     return WrittenLoad(folder, good_dir, bad_dir, q_schema, good, bad)
 
 
@@ -172,14 +176,14 @@ def quarantine_rows(rows: DataFrame, targets: LoadTargets) -> None:
     )
 
 
-def append_audit(spark: SparkSession, load_id: str, file_name: str, records: int, targets: LoadTargets) -> None:
-    """Append one load's audit row, stamped now, unless the history holds its id."""
-    if audit_history(spark, targets).where(F.col("id") == load_id).isEmpty():
+def append_audit(spark: SparkSession, load_id: str, file_name: str, records: int, targets: LoadTargets, new: bool = False) -> None:
+    """Append one load's audit row, stamped now, unless the history holds its id; a ``new`` id isn't looked up."""
+    if new or audit_history(spark, targets).where(F.col("id") == load_id).isEmpty():
         row = spark.createDataFrame([(load_id, file_name, records)], "id string, FileName string, RecordCount bigint")
         append_rows(row.withColumn("LoadTimeStamp", F.current_timestamp()), targets.audit_path)
 
 
-def ingest_lines(
+def load_lines(
     spark: SparkSession,
     lines: DataFrame,
     lookup_lines: DataFrame,
@@ -189,7 +193,9 @@ def ingest_lines(
     on_error: str = "fail",
     audit_id: str = None,
     require_lines: bool = False,
-) -> DataFrame:
+    publish: bool = True,
+    new_id: bool = False,
+) -> WrittenLoad:
     """Run the enriched load over ``lines`` (``uri, line_no, value``, CR already removed).
 
     Each file's line 1 is dropped; records are checked, enriched with the
@@ -204,7 +210,9 @@ def ingest_lines(
     comma, with their reason, under ``targets.quarantine_path``. ``audit_id`` makes the audit append
     idempotent (a replay with the same id adds nothing); by default a random
     UUID is used, so every load adds a row. ``require_lines`` fails a load
-    whose input holds no line at all.
+    whose input holds no line at all. Without ``publish``, the load is written
+    and audited, but both tables stay as they are. ``new_id`` says that no
+    audit row has this ``audit_id`` yet.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -223,7 +231,7 @@ def ingest_lines(
         remove_own_folder(spark, written.folder)
         raise LoadError(f"{written.bad} bad record(s) in {file_name}; first: {first}")
 
-    counts_dir = write_counts(spark, written, deny_lines)
+    written.counts_dir = write_counts(spark, written, deny_lines)
     if written.bad or reject is not None:
         bad_rows = spark.read.schema(written.quarantine_schema).parquet(written.bad_dir).select(*QUARANTINE_FIELDS)
         bad_lookup = rejects.select(F.lit("lookup").alias("uri"), "line_no", "value", F.lit("lookup line without a comma").alias("reason"))
@@ -231,10 +239,17 @@ def ingest_lines(
             bad_rows.unionByName(bad_lookup).select(F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS),
             targets,
         )
-    with all_or_none(spark, targets.site_table, targets.counts_table):
-        site = publish_load(spark, written.good_dir, counts_dir, targets)
-        append_audit(spark, load_id, file_name, written.good, targets)
-    return site
+    with all_or_none(spark, targets.site_table, targets.counts_table) if publish else nullcontext():
+        if publish:
+            publish_load(spark, written.good_dir, written.counts_dir, targets)
+        append_audit(spark, load_id, file_name, written.good, targets, new_id or audit_id is None)
+    return written
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, deny_lines: DataFrame, file_name: str, targets: LoadTargets, *rules, **more):
+    """As ``load_lines``, published; returns the site table."""
+    load_lines(spark, lines, lookup_lines, deny_lines, file_name, targets, *rules, **more)
+    return spark.table(targets.site_table)
 
 
 def lines_of(lines: DataFrame, uri: str) -> DataFrame:
@@ -367,6 +382,7 @@ __all__ = [
     "ingest_plain",
     "ingest_strict",
     "ingest_text_file",
+    "load_lines",
     "lines_matching",
     "lines_of",
     "pattern_regex",

@@ -266,17 +266,17 @@ def test_late_notifications_are_loaded_and_the_file_received_last_stays_publishe
     early = [notification("1", 1, "a.csv"), notification("2", 2, "b.csv"), notification("3", 50, "c.csv")]
     early = [(e[0], e[1] - datetime.timedelta(days=3) if e[0] != "3" else e[1], *e[2:]) for e in early]
     spark.createDataFrame(early, ARRIVALS).write.mode("append").parquet(table)
-    load = arrivals.ingest_enriched
+    load = arrivals.load_lines
 
     def stopped(*args, **named):
         if args[4].endswith("b.csv"):
             raise OSError("stopped half-way")
         return load(*args, **named)
 
-    monkeypatch.setattr(arrivals, "ingest_enriched", stopped)
+    monkeypatch.setattr(arrivals, "load_lines", stopped)
     with pytest.raises(Exception):
         run()
-    monkeypatch.setattr(arrivals, "ingest_enriched", load)
+    monkeypatch.setattr(arrivals, "load_lines", load)
     run()
     rows = sorted(ingest.audit_history(spark, t).collect(), key=lambda r: r["LoadTimeStamp"])
     assert [r["FileName"].rpartition("/")[2] for r in rows] == ["c.csv", "a.csv", "b.csv"]
