@@ -21,6 +21,20 @@ def test_lines_are_numbered_across_ranges(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(path, i + 1, v) for i, v in enumerate(values)]
 
 
+@pytest.mark.parametrize("mark", ["", "\ufeff"])
+def test_lines_are_numbered_across_splits(spark, tmp_path, mark):
+    values = [mark + "first", *(f"line {i}" + "x" * (i % 40) for i in range(1000)), "", "carriage\rreturn", "last"]
+    path = write(tmp_path / "_day {1}", "odd [1]*? 50%20 \\ä.csv", "\n".join(values))
+    write(tmp_path / "_day {1}", "odd 1 50%20 ä.csv", "another file")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = read_text_file(spark, path).orderBy("line_no").collect()
+        assert read_text_file(spark, path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r) for r in rows] == [(path, i + 1, v) for i, v in enumerate(values)]
+
+
 def test_an_empty_file_has_no_lines_and_a_missing_one_fails(spark, tmp_path):
     assert read_text_file(spark, write(tmp_path, "empty.csv", "")).isEmpty()
     with pytest.raises(FileNotFoundError):
