@@ -491,7 +491,10 @@ def redelivered_notifications(spark, tables_dir):
 
 
 def landing_inventory(spark, tables_dir):
-    return note_ops.landing_inventory(_streamed_notifications(spark, tables_dir))
+    """The state of every object of the landing bucket, kept by a stream of its notifications."""
+    root = fresh_folder(spark, "inventory")
+    stream_ops.keep_inventory(stream_table(spark, tables_dir, "arrivals"), f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    return stream_ops.kept_inventory(spark, f"{root}/log")
 
 
 def overwritten_objects(spark, tables_dir):

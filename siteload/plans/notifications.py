@@ -190,18 +190,22 @@ def landing_inventory(arrivals: DataFrame, bucket: str = LANDING_BUCKET) -> Data
 
     Only notifications of an object's largest generation decide, so deleting an
     older version leaves a rewritten object live. Every figure is a maximum:
-    order, delays and repeated deliveries play no part.
+    order, delays and repeated deliveries play no part. ``arrivals`` may be a
+    stream; its state then is one row per object.
     """
     known = (F.col("data.bucket") == F.lit(bucket)) & F.col("data.name").isNotNull() & F.col("data.generation").isNotNull()
     # The later a state stands in this order, the more it outweighs the others.
-    kind = F.col("context.event_type")
+    names, kind = ("live", "archived", "deleted"), F.col("context.event_type")
     state = F.when(kind == "object.delete", 2).when(kind == "object.archive", 1).otherwise(0)
-    versions = arrivals.where(known).groupBy(
-        object_uri(F.col("data.bucket"), F.col("data.name")).alias("uri"), F.col("data.generation").alias("generation")
-    ).agg(F.max(state).alias("_state"), F.max("data.size").alias("size"), F.max("context.timestamp").alias("changed"))
-    newest = versions.groupBy("uri").agg(F.max(F.struct("generation", "_state", "size", "changed")).alias("_v"))
-    names = F.array(F.lit("live"), F.lit("archived"), F.lit("deleted"))
-    return newest.select("uri", "_v.generation", F.get(names, F.col("_v._state")).alias("state"), "_v.size", "_v.changed")
+    # With the generation in front, the largest of each pair belongs to the largest generation.
+    newest = lambda value: F.max(F.struct(F.col("data.generation").alias("generation"), value.alias("value")))
+    objects = arrivals.where(known).groupBy(object_uri(F.col("data.bucket"), F.col("data.name")).alias("uri")).agg(
+        newest(state).alias("_state"), newest(F.col("data.size")).alias("_size"), newest(F.col("context.timestamp")).alias("_changed")
+    )
+    return objects.select(
+        "uri", "_state.generation", F.get(F.array(*map(F.lit, names)), F.col("_state.value")).alias("state"),
+        F.col("_size.value").alias("size"), F.col("_changed.value").alias("changed"),
+    )
 
 
 LANDING_INVENTORY_SQL = f"""

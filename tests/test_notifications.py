@@ -68,3 +68,27 @@ def test_redelivered_and_ignored_notifications(spark):
         ("object.finalize", "rank-landing-qa", False): 1,
         ("object.finalize", "rank-landing-01", True): 1,
     }
+
+
+def test_inventory_is_kept_between_runs(spark, tmp_path):
+    from siteload.streaming.arrivals import keep_inventory, kept_inventory
+
+    at = lambda day: datetime.datetime(2026, 2, day)
+    event = lambda i, day, kind, name, generation, size=None: (
+        str(i), at(day), (f"object.{kind}", at(day), None), ("rank-landing-01", name, size, None, generation, at(day))
+    )
+    incoming, log = tmp_path / "arrivals", str(tmp_path / "log")
+
+    def run(part, *events):
+        spark.createDataFrame(list(events), ARRIVALS).write.parquet(str(incoming / part))
+        schema = spark.read.parquet(str(incoming / part)).schema
+        query = keep_inventory(spark.readStream.schema(schema).parquet(f"{incoming}/*"), log, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        state = {r.uri.rpartition("/")[2]: (r.generation, r.state, r.size, r.changed.day) for r in kept_inventory(spark, log).collect()}
+        return state, sum(p.numInputRows for p in query.recentProgress)
+
+    first = event(1, 3, "finalize", "a", 7, 10), event(2, 4, "archive", "b", 5), event(2, 4, "archive", "b", 5), event(3, 5, "finalize", "c", 1, 3)
+    assert run("part-1", *first) == ({"a": (7, "live", 10, 3), "b": (5, "archived", None, 4), "c": (1, "live", 3, 5)}, 4)
+    # A deletion of an older version, a late first notification, and a rewritten object.
+    later = event(4, 9, "delete", "a", 6), event(5, 1, "finalize", "b", 5, 8), event(6, 9, "finalize", "c", 2)
+    assert run("part-2", *later) == ({"a": (7, "live", 10, 3), "b": (5, "archived", 8, 4), "c": (2, "live", None, 9)}, 3)
