@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from siteload.operators import audit as audit_ops
 from siteload.operators import parsing as parse_ops
 from siteload.operators import relational as rel_ops
+from siteload.plans import changes as change_ops
 from siteload.plans import history as history_ops
 from siteload.plans import ingest as ingest_ops
 from siteload.plans import lookalikes as lookalike_ops
@@ -232,6 +233,15 @@ QUERY_LOADED_TABLE_SQL = f"SELECT count(*) AS n FROM ({INGEST_PLAIN_SQL})"
 # Files a load stream must process.
 STREAM_FILE_ARRIVALS_SQL = note_ops.ANNOUNCED_FILES_SQL
 
+# Rows that the largest file's load has more or fewer copies of than the runner-up's.
+TABLE_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT * EXCLUDE (v), count(*) FILTER (v = 0) AS before, count(*) FILTER (v = 1) AS after
+  FROM (SELECT *, 0 AS v FROM ({_enriched_rows_sql(f"r.uri = ({SECOND_FILE_SQL})")})
+        UNION ALL SELECT *, 1 AS v FROM ({INGEST_ENRICHED_SQL})) GROUP BY ALL)
+WHERE before <> after
+"""
+
 # Key counts left by the load stream: those of the last announced file that is not a folder.
 STREAM_FINAL_KEY_COUNTS_SQL = f"""
 WITH last AS (SELECT uri FROM ({note_ops.FINALIZES_SQL}) WHERE NOT suffix(uri, '/')
@@ -441,6 +451,20 @@ def lookalike_sites(spark, tables_dir):
     return lookalike_ops.lookalike_sites(lines(spark, tables_dir))
 
 
+def suffix_descriptions(spark, tables_dir):
+    return site_ops.suffix_descriptions(lines(spark, tables_dir), merge_lookup(spark, tables_dir))
+
+
+def table_changes(spark, tables_dir):
+    """What changed in the site table between the loads of the second largest file and the largest."""
+    largest, second = (files_by_size(spark, tables_dir, 2) * 2)[:2]
+    versions = []
+    for uri in (second, largest):
+        good = parse_ops.good_records(ingest_ops.lines_of(lines(spark, tables_dir), uri)).select(*SITE_FIELDS)
+        versions.append(rel_ops.enrich_lookup(good, merge_lookup(spark, tables_dir)))
+    return change_ops.table_changes(*versions)
+
+
 # --- site tables over all exports --------------------------------------------------------------------
 
 
@@ -472,6 +496,11 @@ def withdraw_export(spark, tables_dir):
     return history_ops.current_sites(spark, root)
 
 
+def distinct_sites_by_period(spark, tables_dir):
+    """For each day and TLD, about how many different sites were listed in the 28 days up to it."""
+    return history_ops.distinct_sites(spark, _load_all_exports(spark, tables_dir, "distinct-sites"))
+
+
 # --- reports over notifications ---------------------------------------------------------------------
 
 

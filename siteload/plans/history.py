@@ -188,6 +188,41 @@ def withdraw_export(spark: SparkSession, uri: str, root: str) -> None:
         _commit(spark, root, gone)
 
 
+# --- distinct sites over any span of days --------------------------------------
+
+SKETCH_SIZE = 14  #: log2 of a full sketch's registers; estimates are off by 0.8% on average
+_SUMMARY_DDL = "uri string, load_id string, day date, TLD string, sketch binary"
+
+
+def _summaries(spark: SparkSession, root: str) -> DataFrame:
+    """A sketch of the listed sites for each loaded file and TLD; those of new loads are made from the history and kept."""
+    loads = loaded_files(spark, root).where("load_id is not null").select("uri", "load_id")
+    known = read_history(spark, f"{root}/summaries", _SUMMARY_DDL)
+    new = stored(loads.join(known.select("uri", "load_id").distinct(), ["uri", "load_id"], "left_anti"), "new-loads")
+    if not new.isEmpty():
+        rows = _rows(spark, root, new).where("not is_bad")
+        sites = site_listings(rows, "TLD", "load_id", "day").groupBy("uri", "load_id", "day", "TLD")
+        # A load without listings is noted too, so that it isn't read again.
+        made = new.join(sites.agg(F.hll_sketch_agg("site", F.lit(SKETCH_SIZE)).alias("sketch")), ["uri", "load_id"], "left")
+        append_rows(made, f"{root}/summaries")
+    kept = read_history(spark, f"{root}/summaries", _SUMMARY_DDL).join(loads, ["uri", "load_id"], "left_semi")
+    return kept.where("sketch is not null")
+
+
+def distinct_sites(spark: SparkSession, root: str, days: int = 28) -> DataFrame:
+    """For each day and TLD, about how many different sites the exports of the ``days`` days up to it list.
+
+    Sketches of single files are merged, so no line is read again for another number of days, and a site that many
+    exports list counts once. Every day from the first to the last export with listings has its rows.
+    """
+    daily = _summaries(spark, root).groupBy("day", "TLD").agg(F.hll_union_agg("sketch").alias("sketch"))
+    daily = stored(daily, "daily-sketches")
+    last = daily.agg(F.max("day")).first()[0]
+    until = F.least(F.date_add("day", days - 1), F.lit(last).cast("date"))
+    spread = daily.select(F.explode(F.sequence("day", until)).alias("day"), "TLD", "sketch")
+    return spread.groupBy("day", "TLD").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("sites"))
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 # The history table after all announced exports were loaded.
@@ -212,3 +247,10 @@ FROM l QUALIFY row_number() OVER (PARTITION BY site ORDER BY landed DESC, uri DE
 
 
 CURRENT_SITES_SQL = current_sites_sql()
+
+# The exact numbers of distinct sites that the estimates stand for.
+DISTINCT_SITES_SQL = f"""
+WITH l AS (SELECT l.site, l.TLD, CAST(timezone('UTC', e.landed) AS DATE) AS day FROM ({LISTINGS_SQL}) l JOIN ({LANDED_EXPORTS_SQL}) e USING (uri)),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM l)
+SELECT d.day, l.TLD, count(DISTINCT l.site)::DOUBLE AS sites FROM d JOIN l ON l.day BETWEEN d.day - 27 AND d.day GROUP BY d.day, l.TLD
+"""

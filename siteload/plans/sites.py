@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteload.operators.parsing import TYPED_RECORDS_SQL, good_records
-from siteload.operators.relational import in_ranges
+from siteload.operators.relational import MERGE_LOOKUP_SQL, in_ranges
 from siteload.plans.notifications import FINALIZES_SQL, finalize_events
 from siteload.plans.reports import DUPLICATE_FILES_SQL, duplicate_files
-from siteload.schema import KEY_FIELD
+from siteload.schema import DEFAULT_DESCRIPTION, KEY_FIELD
 from siteload.sinks import stored
 
 SCORE_OF_FIRST = 1_000_000_000_000
@@ -174,3 +174,28 @@ s AS (SELECT site, sum({SCORE_OF_FIRST} // GlobalRank)::BIGINT AS score, count(*
       FROM l WHERE uri NOT IN (SELECT uri FROM d WHERE uri <> group_uri) GROUP BY site)
 SELECT row_number() OVER (ORDER BY score DESC, site) AS position, site, score, files, best_rank FROM s
 """
+
+
+def suffix_descriptions(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Each listed site with the longest suffix of its name that is a key of ``lookup`` (``key, value``).
+
+    A suffix is the whole site or what follows one of its dots, so a key fits whole labels only. No suffix has more labels
+    than the longest key, which bounds those that are tried, however long a site's name is.
+    """
+    labels = lambda name: F.size(F.split(name, r"\.", -1))
+    sites = listings(lines).select("site").distinct()
+    most = lookup.agg(F.max(labels(F.col("key")))).first()[0] or 1
+    numbers = F.explode(F.sequence(F.lit(1), F.least(F.lit(most), labels(F.col("site")))))
+    tried = sites.select("site", numbers.alias("_n")).selectExpr("site", "substring_index(site, '.', -_n) AS suffix")
+    found = tried.where("suffix <> ''").join(lookup.select(F.col("key").alias("suffix"), "value"), "suffix")
+    longest = found.groupBy("site").agg(F.max(F.struct(F.length("suffix").alias("n"), "suffix", "value")).alias("_best"))
+    description = F.when(F.col("_best").isNull(), F.lit(DEFAULT_DESCRIPTION)).otherwise(F.col("_best.value"))
+    return sites.join(longest, "site", "left").select("site", "_best.suffix", description.alias("description"))
+
+
+SUFFIX_DESCRIPTIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT site FROM ({LISTINGS_SQL})), m AS ({MERGE_LOOKUP_SQL})
+SELECT s.site, arg_max(m.key, length(m.key)) AS suffix,
+       CASE WHEN count(m.key) = 0 THEN '{DEFAULT_DESCRIPTION}' ELSE arg_max(m.value, length(m.key)) END AS description
+FROM s LEFT JOIN m ON m.key <> '' AND (s.site = m.key OR suffix(s.site, '.' || m.key)) GROUP BY s.site
+"""

@@ -129,3 +129,23 @@ def test_no_exports(spark):
     history.load_exports(spark, *(t.limit(0) for t in export(spark, ("a", 0, ["one"]))), root)
     history.withdraw_export(spark, "a", root)
     assert both(spark, root) == ([], [])
+
+
+def test_distinct_sites_over_spans_of_days(spark, tables, given):
+    lines, exports, uris = given
+    found = jobs.distinct_sites_by_period(spark, tables)
+    names, expected = duck(tables, history.DISTINCT_SITES_SQL)
+    assert found.columns == names
+    exact, estimated = ({(day, tld): n for day, tld, n in rows} for rows in (expected, rows_of(found)))
+    assert exact.keys() == estimated.keys()
+    assert all(abs(estimated[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_further_spans_read_no_rows_again(spark, monkeypatch):
+    root, many = fresh_folder(spark, "history"), [f"site{i}" for i in range(3000)]
+    history.load_exports(spark, *export(spark, ("a", 0, many), ("b", 2, [*many[:1500], "new"]), ("c", 5, ["new"])), root)
+    sites = lambda days: {r.day.day: round(r.sites / 1000, 1) for r in history.distinct_sites(spark, root, days).where("TLD = 'com'").collect()}
+    assert sites(2) == {1: 3.0, 2: 3.0, 3: 1.5, 4: 1.5, 6: 0.0}
+    monkeypatch.setattr(history, "_rows", None)
+    assert sites(1) == {1: 3.0, 3: 1.5, 6: 0.0}
+    assert sites(100) == dict.fromkeys(range(1, 7), 3.0)

@@ -57,6 +57,8 @@ CASES = {
     "key_share_by_day": (jobs.key_share_by_day, notifications.KEY_SHARE_BY_DAY_SQL),
     "tld_rank_consistency": (jobs.tld_rank_consistency, reports.TLD_RANK_CONSISTENCY_SQL),
     "repeated_domains": (jobs.repeated_domains, reports.REPEATED_DOMAINS_SQL),
+    "suffix_descriptions": (jobs.suffix_descriptions, sites.SUFFIX_DESCRIPTIONS_SQL),
+    "table_changes": (jobs.table_changes, jobs.TABLE_CHANGES_SQL),
     "landing_inventory": (jobs.landing_inventory, notifications.LANDING_INVENTORY_SQL),
     "export_changes": (jobs.export_changes, sites.EXPORT_CHANGES_SQL),
     "listing_periods": (jobs.listing_periods, sites.LISTING_PERIODS_SQL),
