@@ -1,10 +1,23 @@
-"""Structured Streaming: announced files and one load per announced file."""
+"""Structured Streaming: announced and noticed files, their inventory, and one load per announced file."""
 
 from siteload.streaming.arrivals import (
     announced_files,
+    keep_inventory,
+    kept_inventory,
     land_notifications,
     load_per_file,
+    watch_folder,
+    watched_files,
     write_announced_files,
 )
 
-__all__ = ["announced_files", "land_notifications", "load_per_file", "write_announced_files"]
+__all__ = [
+    "announced_files",
+    "keep_inventory",
+    "kept_inventory",
+    "land_notifications",
+    "load_per_file",
+    "watch_folder",
+    "watched_files",
+    "write_announced_files",
+]

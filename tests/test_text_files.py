@@ -71,3 +71,23 @@ def test_folder_scans_keep_marks_and_hidden_names(spark, tmp_path):
     ])
     rest = sorted(tuple(r) for r in scan_skip_header(spark, str(tmp_path)).collect())
     assert rest == sorted([("_hidden.csv", "h2"), (marked, "m2"), (marked, ""), ("plain.csv", "p2")])
+
+
+def test_watched_folder_gives_each_file_once(spark, tmp_path):
+    from siteload.streaming.arrivals import watch_folder, watched_files
+
+    folder, log = tmp_path / "landing", str(tmp_path / "log")
+
+    def run():
+        watch_folder(spark, str(folder), log, str(tmp_path / "checkpoint")).awaitTermination()
+        return sorted((r.uri.removeprefix("objstore://"), r.size) for r in watched_files(spark, log).collect())
+
+    write(folder / "b" / "_day 1", "_a [1]%20+ä.csv", "ä\n")
+    write(folder / "b", "empty", "")
+    (folder / "b" / "no files").mkdir()
+    first = [("b/_day 1/_a [1]%20+ä.csv", 3), ("b/empty", 0)]
+    assert run() == first
+    assert run() == first
+    write(folder / "b" / "_day 1", ".later.CSV", "123")
+    write(folder, "top", "1")
+    assert run() == sorted([*first, ("b/_day 1/.later.CSV", 3), ("top", 1)])
