@@ -52,14 +52,17 @@ class SortedLines:
         self.order = np.argsort(shadows, axis=1, kind="stable").astype(np.int32)
         self.sorted = np.take_along_axis(shadows, self.order, axis=1)
 
-    def nearest(self, query: np.ndarray, own: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the ``most`` nearest and all that equal the last, without the positions ``own``."""
+    def nearest(self, query: np.ndarray, own: np.ndarray, most: int, last: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and inner products of the ``most`` nearest and all that equal the last, without the positions ``own``.
+
+        Only scores of ``last`` or more are wanted, so the windows need not grow beyond those.
+        """
         length = float(np.linalg.norm(query))
         shadow = self.lines[:, :-1] @ query * (self.longest / length)
         size, least = len(self.vectors), math.ceil(COLLISIONS * LINES)
         copies = self.copies - np.bincount(self.place[own], minlength=size)
         hits, checked = np.zeros(size, np.int16), copies == 0
-        found, scores, last = np.empty(0, np.int64), np.empty(0), -np.inf
+        found, scores = np.empty(0, np.int64), np.empty(0)
         low = high = np.array([np.searchsorted(row, x) for row, x in zip(self.sorted, shadow)])
         radius = 0.5 * self.longest
         while not checked.all():
@@ -75,9 +78,9 @@ class SortedLines:
             found, scores = np.append(found, new), np.append(scores, np.cumsum(self.vectors[new] * query, axis=1)[:, -1])
             each = np.repeat(scores, np.minimum(copies[found], most))
             if len(each) >= most:
-                last = np.partition(each, -most)[-most]
-                if 2 * (self.longest**2 - last / length * self.longest) <= radius**2:
-                    break
+                last = max(last, np.partition(each, -most)[-most])
+            if last > -np.inf and 2 * (self.longest**2 - last / length * self.longest) <= radius**2:
+                break
             radius *= GROWTH
         near = scores >= last
         rows = np.concatenate([np.empty(0, np.int64), *(self.rows[i] for i in found[near])])
@@ -86,16 +89,17 @@ class SortedLines:
 
 
 def nearest_vectors(
-    vectors: DataFrame, queries: Column, most: int = 20, key: str = "vec_id", vector: str = "embedding", block_rows: int = 16_384
+    vectors: DataFrame, queries: Column, most: int = 20, key: str = "vec_id", vector: str = "embedding", block_rows: int = 65_536
 ) -> DataFrame:
     """The ``most`` vectors with the largest inner product for each row that ``queries`` chooses.
 
     Returns ``query_id``, ``rank`` (from 1), ``key`` and ``score``, the inner product of the original vectors in
     double precision; equal scores go to the smaller key. Vectors that are null, zero, of another length than most,
     or that hold a null or a non-finite number take no part, nor do rows without a key. Rows of a query's own
-    key are no candidates; a row that is repeated exactly counts once. All rows and all queries are dealt into blocks
-    that meet pairwise, each pair in a task of its own. Few vectors, or too few near ones, widen the windows until all
-    are found.
+    key are no candidates; a row that is repeated exactly counts once. All rows are dealt into blocks, and a query
+    searches its own block first. The last score found there bounds what it looks for in the others, where it mostly
+    reads the first windows only. Each pair of a block and a group of queries is a task of its own. Few vectors, or too
+    few near ones, widen the windows until all are found.
     """
     own = F.col(f"`{vector}`").cast("array<double>")
     clean = keep(
@@ -111,22 +115,36 @@ def nearest_vectors(
     place = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
     kept = clean.where(F.size("v") == size)
-    held = kept.select("id", "v", place(rows).alias("x"), each(asks).alias("y"))
-    asked = kept.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("query"), place(asks).alias("y"), each(rows).alias("x"))
+    held = kept.select("id", "v", place(rows).alias("x"))
+    asked = kept.where("asks").select(F.col("id").alias("query_id"), F.col("v").alias("query"), place(asks).alias("y"), place(rows).alias("home"))
 
     def search(block: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(block) and len(asking):
             ids, lines = block["id"].to_numpy(), SortedLines(np.stack(block["v"].to_numpy()), longest)
             places = pd.Series(np.arange(len(ids))).groupby(ids).indices
-            for query, v in zip(asking["query_id"], asking["query"]):
-                found, scores = lines.nearest(v, places.get(query, np.empty(0, np.int64)), most)
+            for query, v, last in zip(asking["query_id"], asking["query"], asking["last"]):
+                found, scores = lines.nearest(v, places.get(query, np.empty(0, np.int64)), most, last)
                 best = np.lexsort((ids[found], -scores))[:most]
                 out.append(pd.DataFrame({"query_id": query, "id": ids[found[best]], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame(columns=["query_id", "id", "score"], dtype=object)
 
     kind = dict(vectors.dtypes)[key]
-    met = held.groupBy("x", "y").cogroup(asked.groupBy("x", "y"))
-    scored = met.applyInPandas(search, f"query_id {kind}, id {kind}, score double")
+
+    def met(asking: DataFrame) -> DataFrame:
+        """What the queries find in the blocks ``x`` that they are sent to."""
+        blocks = held.withColumn("y", each(asks)).groupBy("x", "y")
+        return blocks.cogroup(asking.groupBy("x", "y")).applyInPandas(search, f"query_id {kind}, id {kind}, score double")
+
+    lowest = F.lit(float("-inf"))
+    scored = met(asked.withColumn("x", F.col("home")).withColumn("last", lowest))
+    if rows > 1:
+        scored = keep(scored, "home-neighbours")
+        # A key with several vectors asks for all of them; fewer than ``most`` found at home bound nothing.
+        several = asked.groupBy("query_id").count().where("count > 1").select("query_id", F.lit(True).alias("several"))
+        bounds = scored.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n")).join(several, "query_id", "left")
+        bounds = bounds.select("query_id", F.when((F.col("n") >= most) & F.col("several").isNull(), F.col("least")).alias("least"))
+        others = asked.join(bounds, "query_id", "left").withColumn("last", F.coalesce("least", lowest)).drop("least")
+        scored = scored.unionByName(met(others.withColumn("x", each(rows)).where("x != home")))
     nth = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return scored.withColumn("rank", nth).where(F.col("rank") <= most).select("query_id", "rank", F.col("id").alias(key), "score")
