@@ -11,13 +11,14 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from .recent import Recent
+from .recent import MOST, Recent
 
 NO_MERGE = 1 << 62
 PIECE = 4 << 20  #: bytes of texts whose results a worker holds before it hands them over
@@ -29,6 +30,8 @@ PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 class WordBpe:
     """The vocabulary and merges of a tokenizer file whose words end in a suffix."""
 
+    remembered = 2 * MOST
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -47,8 +50,8 @@ class WordBpe:
         # Byte-level vocabularies write visible Latin-1 characters as themselves, other bytes from U+0100 on.
         seen, other = {*range(33, 127), *range(161, 173), *range(174, 256)}, iter(range(256, 512))
         self.letters = [chr(b if b in seen else next(other)) for b in range(256)]
-        self.memories = [Recent(f) for f in (self._encode_chunk, self._encode_word, self._encode_plain, self._encode_part)]
-        self.chunks, self.words, self.plain, self.parts = self.memories
+        self.chunks, self.words = Recent(self._encode_chunk), Recent(self._encode_word)
+        self.plain, self.parts = Recent(self._encode_plain, self.remembered), Recent(self._encode_part)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Join adjacent pairs, the leftmost of the lowest rank first, until no pair has a merge."""
@@ -121,8 +124,8 @@ class WordBpe:
         )
 
     def forget(self) -> None:
-        """Free the words met lately, as a task does at its end: its process lives on and serves other operators."""
-        for memory in self.memories:
+        """Free the words met lately, as a task may at its end: its process lives on and serves other operators."""
+        for memory in (self.chunks, self.words, self.plain, self.parts):
             memory.clear()
 
     def decode(self, ids: bytes) -> str:
@@ -131,12 +134,20 @@ class WordBpe:
 
 
 class LibraryBpe(WordBpe):
-    """The same ids, with the merges of each new word found by the tokenizers library."""
+    """The same ids, with the merges of each new word found by the tokenizers library, so that fewer need be remembered."""
+
+    remembered = MOST
 
     def _encode_word(self, word: str) -> bytes:
         return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_bpe(path: str) -> WordBpe:
+    """One encoder for each worker process. Merging a new word is dear, so those met by one task serve the next ones."""
+    return WordBpe(path)
+
+
 def encode_documents(documents: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, a binary column of little-endian unsigned 32-bit ids, to every row.
 
@@ -174,7 +185,7 @@ def _changed(tokenizer: str, change, kind: str, arrow: pa.DataType):
 
     @F.arrow_udf(kind)
     def changed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = WordBpe(tokenizer)
+        bpe = _word_bpe(tokenizer)
         for batch in batches:
             done, held = [], 0
             for value in batch:
@@ -185,6 +196,5 @@ def _changed(tokenizer: str, change, kind: str, arrow: pa.DataType):
                     yield pa.array(done, arrow)
                     done, held = [], 0
             yield pa.array(done, arrow)
-        bpe.forget()
 
     return changed
