@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from siteload.operators.parsing import (
     CHECKED_RECORDS_SQL,
     FLATTEN_TOKENS_SQL,
-    LANDED_LINES_SQL,
     PARSE_LOOKUP_SQL,
     flatten_tokens,
 )

@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def working_root(spark: SparkSession) -> str:
