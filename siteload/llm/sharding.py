@@ -7,6 +7,7 @@ one refines only the gaps that still hold a target. Then every row is exchanged
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -78,10 +79,11 @@ def find_cuts(keyed: DataFrame, parts: int, tolerance: float) -> list[Cut]:
         for (part, n, low, high), key in zip(counted, [*probes, END]):
             total, seen = total + part, seen + n
             cuts.append((Cut(key, total, seen), n, low, high))
+        reached = [cut.size for cut, *_ in cuts]
         for t in targets:
             if t in done:
                 continue
-            at = next(i for i, (cut, *_) in enumerate(cuts) if cut.size >= t)
+            at = bisect_left(reached, t)
             above, n, low, high = cuts[at]
             under = cuts[at - 1][0] if at else first
             near = min(under, above, key=lambda cut: abs(cut.size - t))
