@@ -30,8 +30,10 @@ from siteload.operators.parsing import (
     parse_lookup,
 )
 from siteload.operators.relational import (
+    count_by_key,
     deny_tokens,
     enrich_lookup,
+    exclude_keys,
     filtered_key_counts,
     merge_lookup,
 )
@@ -39,6 +41,7 @@ from siteload.schema import (
     AUDIT_SCHEMA,
     DESCRIPTION_FIELD,
     KEY_COUNT_SCHEMA,
+    KEY_FIELD,
     PLAIN_INTEGER_FIELDS,
     SITE_FIELDS,
     site_table_schema,
@@ -47,11 +50,13 @@ from siteload.schema import (
 from siteload.sinks import (
     all_or_none,
     append_rows,
+    make_folder,
     path_exists_or_empty,
     publish_version,
     remove_own_folder,
     read_history,
     replace_table,
+    set_location,
 )
 from siteload.sources import read_text_file
 
@@ -85,17 +90,23 @@ class LoadTargets:
             self.quarantine_path = f"{self.root}/Quarantine"
 
 
-def _split_write(spark: SparkSession, checked: DataFrame, good_cols, good_schema, folder: str):
-    """Write good rows (``good_cols``) and bad rows (quarantine fields) in one pass.
-
-    Returns the folders of the two parts; an empty part is written with its schema.
-    """
+def _good_and_bad(checked: DataFrame, good_cols, *kept: str) -> DataFrame:
+    """Rows that hold ``good_cols`` for a good record and the quarantine fields for a bad one; both hold ``kept``."""
     bad = F.col("is_bad")
-    out = checked.select(
+    return checked.select(
+        *kept,
         *[F.when(~bad, F.col(c)).alias(c) for c in good_cols],
         *[F.when(bad, F.col(c)).alias(c) for c in QUARANTINE_FIELDS],
         bad.alias("is_bad"),
     )
+
+
+def _split_write(spark: SparkSession, checked: DataFrame, good_cols, good_schema, folder: str):
+    """Write good rows (``good_cols``) and bad rows (quarantine fields) in one pass.
+
+    Returns the folders of the two parts; an empty part is written with its schema.
+    """
+    out = _good_and_bad(checked, good_cols)
     out.write.partitionBy("is_bad").parquet(folder)
     good_dir, bad_dir = f"{folder}/is_bad=false", f"{folder}/is_bad=true"
     path_exists_or_empty(spark, good_dir, good_schema)
@@ -154,6 +165,45 @@ def write_counts(spark: SparkSession, written: WrittenLoad, deny_lines: DataFram
     return counts_dir
 
 
+def write_loads(
+    spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame, deny_lines: DataFrame, loads: DataFrame, targets: LoadTargets
+) -> DataFrame:
+    """Write many loads (``load_id, uri``) as ``write_load`` and ``write_counts`` do one, in one pass over ``lines``.
+
+    Each load gets its own site version, key counts and quarantined records. Returns ``loads`` with ``site`` and
+    ``counts``, the folders to publish, and ``good``, the number of good records. A load without good records has two
+    empty folders.
+    """
+    folder = f"{targets.root}/loads/{uuid.uuid4().hex}"
+    part = F.sha1("load_id").alias("part")  # a folder's name, whatever the id holds
+    # In ranges, a long file is many tasks' work and a short one stays in one piece.
+    of_load = file_records(lines).join(loads.select("uri", part), "uri").repartitionByRange("part", "line_no")
+    checked = enrich_lookup(check_records(of_load), merge_lookup(parse_lookup(lookup_lines)))
+    rows = _good_and_bad(checked, SITE_FIELDS + [DESCRIPTION_FIELD], "part")
+    rows.write.partitionBy("is_bad", "part").parquet(f"{folder}/rows")
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    good = written.where(~F.col("is_bad"))
+    counts = count_by_key(exclude_keys(good.select("part", KEY_FIELD), deny_tokens(deny_lines)), ["part", KEY_FIELD])
+    counts.repartition("part").write.partitionBy("part").parquet(f"{folder}/counts")
+
+    named = loads.select("load_id", F.col("uri").alias("FileName"), part)
+    bad = written.where("is_bad").select("part", *QUARANTINE_FIELDS).join(named, "part").drop("part")
+    quarantine_rows(bad.unionByName(_rejected_lookup(lookup_lines).crossJoin(named.drop("part"))), targets)
+
+    numbers = good.groupBy("part").agg(F.count("*").alias("good"))
+    site, count = (F.concat(F.lit(f"{folder}/{kind}/part="), "part") for kind in ("rows/is_bad=false", "counts"))
+    known = loads.withColumn("part", part).join(numbers, "part", "left")
+    return known.select(*loads.columns, site.alias("site"), count.alias("counts"), F.coalesce("good", F.lit(0)).alias("good"))
+
+
+def _rejected_lookup(lookup_lines: DataFrame) -> DataFrame:
+    """Lookup lines without a comma, as quarantined records."""
+    return lookup_rejects(lookup_lines).select(
+        F.lit("lookup").alias("uri"), "line_no", "value", F.lit("lookup line without a comma").alias("reason")
+    )
+
+
 def publish_load(spark: SparkSession, site_dir: str, counts_dir: str, targets: LoadTargets) -> DataFrame:
     """Repoint the site and key-count tables at a complete load; returns the site table."""
     site = publish_version(spark, targets.site_table, site_dir, site_table_schema())
@@ -161,6 +211,25 @@ def publish_load(spark: SparkSession, site_dir: str, counts_dir: str, targets: L
     return site
 
 
+def publish_next(spark: SparkSession, load, targets: LoadTargets, shown=None) -> None:
+    """Let both tables show ``load``, a row with its folders ``site`` and ``counts``, in place of ``shown``.
+
+    Both tables move or none. Without ``shown`` they may not exist yet.
+    """
+    for folder in (load.site, load.counts):
+        make_folder(spark, folder)  # a load without rows wrote none
+    if shown is None:
+        with all_or_none(spark, targets.site_table, targets.counts_table):
+            publish_load(spark, load.site, load.counts, targets)
+        return
+    set_location(spark, targets.site_table, load.site)
+    try:
+        set_location(spark, targets.counts_table, load.counts)
+    except BaseException:
+        set_location(spark, targets.site_table, shown.site)
+        raise
+
+
 def quarantine_rows(rows: DataFrame, targets: LoadTargets) -> None:
     """Store bad records (``load_id, FileName`` and the quarantine fields) by load.
 
@@ -194,7 +263,8 @@ def load_lines(
     audit_id: str = None,
     require_lines: bool = False,
     publish: bool = True,
-    new_id: bool = False,
+    written=None,
+    shown=None,
 ) -> WrittenLoad:
     """Run the enriched load over ``lines`` (``uri, line_no, value``, CR already removed).
 
@@ -210,10 +280,14 @@ def load_lines(
     comma, with their reason, under ``targets.quarantine_path``. ``audit_id`` makes the audit append
     idempotent (a replay with the same id adds nothing); by default a random
     UUID is used, so every load adds a row. ``require_lines`` fails a load
-    whose input holds no line at all. Without ``publish``, the load is written
-    and audited, but both tables stay as they are. ``new_id`` says that no
-    audit row has this ``audit_id`` yet.
+    whose input holds no line at all. Without ``publish``, both tables stay as
+    they are. A load that ``write_loads`` has ``written`` is only published, in
+    place of the load ``shown``; the caller audits it with the others.
     """
+    if written is not None:
+        if publish:
+            publish_next(spark, written, targets, shown)
+        return written
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     rejects = lookup_rejects(lookup_lines)
@@ -234,7 +308,7 @@ def load_lines(
     written.counts_dir = write_counts(spark, written, deny_lines)
     if written.bad or reject is not None:
         bad_rows = spark.read.schema(written.quarantine_schema).parquet(written.bad_dir).select(*QUARANTINE_FIELDS)
-        bad_lookup = rejects.select(F.lit("lookup").alias("uri"), "line_no", "value", F.lit("lookup line without a comma").alias("reason"))
+        bad_lookup = _rejected_lookup(lookup_lines)
         quarantine_rows(
             bad_rows.unionByName(bad_lookup).select(F.lit(load_id).alias("load_id"), F.lit(file_name).alias("FileName"), *QUARANTINE_FIELDS),
             targets,
@@ -242,7 +316,7 @@ def load_lines(
     with all_or_none(spark, targets.site_table, targets.counts_table) if publish else nullcontext():
         if publish:
             publish_load(spark, written.good_dir, written.counts_dir, targets)
-        append_audit(spark, load_id, file_name, written.good, targets, new_id or audit_id is None)
+        append_audit(spark, load_id, file_name, written.good, targets, audit_id is None)
     return written
 
 
@@ -252,6 +326,12 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, lookup_lines: DataFrame,
     return spark.table(targets.site_table)
 
 
+def append_audits(spark: SparkSession, rows: list, targets: LoadTargets) -> None:
+    """Append the audit rows of many loads, as the history holds them, but for those whose id it has."""
+    known = audit_history(spark, targets).select("id")
+    append_rows(spark.createDataFrame(rows, AUDIT_SCHEMA).join(known, "id", "left_anti"), targets.audit_path)
+
+
 def lines_of(lines: DataFrame, uri: str) -> DataFrame:
     """Lines of one landed file."""
     return lines.where(F.col("uri") == F.lit(uri))
