@@ -27,3 +27,9 @@ def drained(spark, tmp_path_factory):
 
 def test_the_number_of_jobs_does_not_grow_with_the_files_announced(spark, drained):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(drained[1].runId))) < 5 * len(NAMES)
+
+
+def test_the_tables_end_as_the_file_received_last(spark, drained):
+    t = drained[0]
+    assert [tuple(r) for r in spark.table(t.counts_table).collect()] == [("k11", 1)]
+    assert sorted(r["Domain"] for r in spark.table(t.site_table).collect()) == ["f11.csv.com", "x.com"]
