@@ -1,8 +1,10 @@
 """A stream batch that announces many files, drained once."""
 
 import pytest
+from pyspark.sql import functions as F
 from test_loads import ARRIVALS, HEADER_LINE, LINES, SMALL, notification, numbered, targets
 
+from siteload.plans import ingest
 from siteload.sources import stream_table
 from siteload.streaming import load_per_file
 
@@ -33,3 +35,15 @@ def test_the_tables_end_as_the_file_received_last(spark, drained):
     t = drained[0]
     assert [tuple(r) for r in spark.table(t.counts_table).collect()] == [("k11", 1)]
     assert sorted(r["Domain"] for r in spark.table(t.site_table).collect()) == ["f11.csv.com", "x.com"]
+
+
+def test_each_load_is_audited_in_turn_and_keeps_its_own_bad_records(spark, drained):
+    t = drained[0]
+    audits = ingest.audit_history(spark, t).orderBy("LoadTimeStamp").collect()
+    received = [*NAMES[:11], "none.csv", NAMES[0], NAMES[11]]
+    assert [(r["FileName"], r["RecordCount"]) for r in audits] == [(BUCKET + n, 0 if n == "none.csv" else 2) for n in received]
+    assert [r["id"] for r in audits] == [f"load-{i}" for i in range(14)]
+    bad = spark.read.parquet(t.quarantine_path).groupBy("load_id").agg(F.sort_array(F.collect_list("value")).alias("values")).collect()
+    assert {r["load_id"]: r["values"] for r in bad} == {
+        f"load-{i}": sorted(["broken"] + ([] if n == "none.csv" else [f"x{NAMES.index(n)}"])) for i, n in enumerate(received)
+    }
