@@ -216,10 +216,14 @@ def repeated_domains(lines: DataFrame) -> DataFrame:
     One row per (file, Domain) with at least two good records: the number of
     records, the number of distinct non-empty ``GlobalRank`` values and the
     smallest and largest of them. The figures are aggregates, so a domain
-    repeated a million times still yields one bounded row.
+    repeated a million times still yields one bounded row. Most domains occur
+    once, so hashes are counted first, and only the records whose hash occurs
+    twice are grouped by their names.
     """
+    records = stored(good_records(lines).select("uri", "Domain", "GlobalRank", F.xxhash64("uri", "Domain").alias("_h")), "domains")
+    twice = records.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
     return (
-        good_records(lines)
+        records.join(stored(twice, "repeated-hashes"), "_h", "left_semi")
         .groupBy("uri", "Domain")
         .agg(
             F.count(F.lit(1)).alias("occurrences"),

@@ -104,3 +104,12 @@ def test_reconciliation_notices_a_lookup_that_multiplies_rows(spark):
     assert tuple(row)[1:] == (3, 3, 2, 1, True)
     row = reports.load_reconciliation(df, once.union(once), deny).first()
     assert tuple(row)[1:] == (5, 3, 4, 1, False)
+
+
+def test_only_domains_named_again_are_grouped_by_name(spark, capsys):
+    values = ["header", "1,1,a.com,com", "2,2,b.com,com", "7,3,a.com,com", "7,3,a.com,com"]
+    lines = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)] + [("g", 2, values[1])], "uri string, line_no long, value string")
+    found = reports.repeated_domains(lines)
+    assert [tuple(r) for r in found.collect()] == [("f", "a.com", 3, 2, 1, 7)]
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
