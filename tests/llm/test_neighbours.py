@@ -22,3 +22,13 @@ def test_blocks_together_find_the_nearest(spark):
         assert all(abs(score - scores[i]) < 1e-9 for _, i, score in rows)
         hits += len({i for _, i, _ in rows} & set(np.lexsort((np.arange(3000), -np.round(scores, 9)))[:20].tolist()))
     assert hits >= 0.95 * 20 * len(found)
+
+
+def test_few_vectors_are_left_to_verify_once_the_score_wanted_is_known():
+    vectors = np.random.default_rng(7).normal(size=(8000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    scores = np.sort(vectors[:40] @ vectors.T)[:, ::-1]
+    met = neighbours.Lines(vectors, 1.0).colliding(vectors[:40], scores[:, 20])
+    near = vectors[:40] @ vectors.T >= scores[:, 20:21]
+    assert met[near].mean() >= 0.95
+    assert met.mean() <= 0.15
