@@ -91,11 +91,17 @@ class LoadTargets:
 
 
 def _good_and_bad(checked: DataFrame, good_cols, *kept: str) -> DataFrame:
-    """Rows that hold ``good_cols`` for a good record and the quarantine fields for a bad one; both hold ``kept``."""
+    """Rows that hold ``good_cols``, and for a bad record the quarantine fields too; all hold ``kept``.
+
+    Bad records are written apart and read by their quarantine fields only, so
+    what they hold in ``good_cols`` is left as it is. Emptying it would take a
+    condition for each column, and with these the code that Spark generates for
+    a line grows past what the JVM compiles.
+    """
     bad = F.col("is_bad")
     return checked.select(
         *kept,
-        *[F.when(~bad, F.col(c)).alias(c) for c in good_cols],
+        *good_cols,
         *[F.when(bad, F.col(c)).alias(c) for c in QUARANTINE_FIELDS],
         bad.alias("is_bad"),
     )

@@ -1,10 +1,17 @@
 """A stream batch that announces many files, drained once."""
 
+import contextlib
+import io
+import re
+
 import pytest
 from pyspark.sql import functions as F
 from test_loads import ARRIVALS, HEADER_LINE, LINES, SMALL, notification, numbered, targets
 
+from siteload.operators.parsing import check_records
+from siteload.operators.relational import enrich_lookup
 from siteload.plans import ingest
+from siteload.schema import DESCRIPTION_FIELD, SITE_FIELDS
 from siteload.sources import stream_table
 from siteload.streaming import load_per_file
 
@@ -47,3 +54,19 @@ def test_each_load_is_audited_in_turn_and_keeps_its_own_bad_records(spark, drain
     assert {r["load_id"]: r["values"] for r in bad} == {
         f"load-{i}": sorted(["broken"] + ([] if n == "none.csv" else [f"x{NAMES.index(n)}"])) for i, n in enumerate(received)
     }
+
+
+def test_the_code_generated_for_a_written_line_is_small_enough_to_be_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes for good, which takes several times as long."""
+    lines = spark.createDataFrame(numbered(BUCKET + "f.csv", ["1,1,a.com,com"]), LINES).withColumn("part", F.col("uri"))
+    lookup = F.broadcast(spark.createDataFrame([("com", "Commercial")], "key string, value string"))
+    rows = ingest._good_and_bad(enrich_lookup(check_records(lines), lookup), SITE_FIELDS + [DESCRIPTION_FIELD], "part")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            rows.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) < 8000
