@@ -191,11 +191,14 @@ def write_loads(
 
     good = written.where(~F.col("is_bad"))
     counts = count_by_key(exclude_keys(good.select("part", KEY_FIELD), deny_tokens(deny_lines)), ["part", KEY_FIELD])
-    counts.repartition("part").write.partitionBy("part").parquet(f"{folder}/counts")
+    # Each load has a folder of its own to make: the time goes by folders, not by bytes, so the number of tasks is set here.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts.repartition(tasks, "part").write.partitionBy("part").parquet(f"{folder}/counts")
 
     named = loads.select("load_id", F.col("uri").alias("FileName"), part)
     bad = written.where("is_bad").select("part", *QUARANTINE_FIELDS).join(named, "part").drop("part")
-    quarantine_rows(bad.unionByName(_rejected_lookup(lookup_lines).crossJoin(named.drop("part"))), targets)
+    rejected = _rejected_lookup(lookup_lines).crossJoin(named.drop("part")).repartition(tasks, "load_id")
+    quarantine_rows(bad.unionByName(rejected), targets)
 
     numbers = good.groupBy("part").agg(F.count("*").alias("good"))
     site, count = (F.concat(F.lit(f"{folder}/{kind}/part="), "part") for kind in ("rows/is_bad=false", "counts"))

@@ -56,6 +56,19 @@ def test_each_load_is_audited_in_turn_and_keeps_its_own_bad_records(spark, drain
     }
 
 
+def writing_tasks(rows):
+    """The numbers of the tasks that wrote the files of ``rows``, as Spark names them."""
+    files = rows.select(F.regexp_extract(F.input_file_name(), r"/part-(\d+)-[^/]*$", 1).alias("task"))
+    return {r["task"] for r in files.distinct().collect()}
+
+
+def test_the_folders_of_a_batch_are_written_by_several_tasks(spark, drained):
+    t = drained[0]
+    counts = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(f"{t.root}/loads/*/counts")
+    assert len(writing_tasks(counts)) > 1
+    assert len(writing_tasks(spark.read.parquet(t.quarantine_path).where("uri = 'lookup'"))) > 1
+
+
 def test_the_code_generated_for_a_written_line_is_small_enough_to_be_compiled(spark):
     """The JVM interprets methods of more than 8,000 bytes for good, which takes several times as long."""
     lines = spark.createDataFrame(numbered(BUCKET + "f.csv", ["1,1,a.com,com"]), LINES).withColumn("part", F.col("uri"))
